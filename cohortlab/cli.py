@@ -13,6 +13,7 @@ from cohortlab.functions.draws import DEFAULT_SEED
 from cohortlab.models.forest import RandomForest
 from cohortlab.models.knn import NearestNeighbours
 from cohortlab.models.svm import SupportVectors
+from cohortlab.operators import graph_audits
 from cohortlab.operators.clustering import FuzzySettings
 from cohortlab.operators.factors import FEWEST_FACTORS
 from cohortlab.operators.graph import Graph
@@ -136,6 +137,19 @@ def ontology(spark: SparkSession, options: Namespace) -> None:
     _deliver(report.orderBy("section", "entity"), options.output, "ontology_report.csv")
 
 
+def audit_graph(spark: SparkSession, options: Namespace) -> None:
+    """Check a graph's facts against its declarations."""
+    graph = Graph.of(*map(spark.read.parquet, (options.input, *options.schema)))
+    options.output.write_csvs(
+        {
+            "domain_range_violations.csv": graph_audits.domain_range_violations(graph),
+            "literal_violations.csv": graph_audits.literal_violations(graph),
+            "relation_violations.csv": graph_audits.relation_violations(graph),
+            "disjointness_violations.csv": graph_audits.disjointness_violations(graph),
+        }
+    )
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job over a folder of tables, resuming from where it stopped."""
     tables, output = options.input, options.output
@@ -204,6 +218,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(answer_means, many_files)
     add(load_rdf, many_files).add_argument("--store", nargs="+", metavar="TABLE", help="statements to merge with")
     add(ontology, many_files).add_argument("--namespace", default=SCREENING, help="IRI prefix of the graph's terms")
+    command = add(audit_graph, "a Parquet table of statements")
+    command.add_argument("--schema", nargs="+", default=(), metavar="TABLE", help="further tables, with declarations")
     command = add(stream, "a folder of Parquet tables")
     command.add_argument("--job", choices=STREAM_JOBS, required=True)
     command.add_argument("--every", help='interval such as "1 minute" (default: catch up, then stop)')

@@ -154,6 +154,7 @@ def _deepened(cell_map: CellMap, rows: DataFrame, rates: np.ndarray) -> CellMap:
     for leaf, stored in sorted(branches):
         branch = np.frombuffer(stored, _NODE).copy()
         branch["low"][branch["low"] > 0] += n_nodes - 1
+        branch["size"][0] = cell_map.nodes["size"][leaf]
         parts[0][leaf] = branch[0]
         parts.append(branch[1:])
         n_nodes += len(branch) - 1

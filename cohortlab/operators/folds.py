@@ -21,7 +21,7 @@ FIT_KEY = ("run_id", "fold")
 def _keyed(rows: DataFrame) -> DataFrame:
     """Rows of many data sets bring their own ``run_id``; those of a single one get the same."""
     run_id = F.col("run_id") if "run_id" in rows.columns else F.lit(SOLE_RUN).cast("bigint")
-    return materialize(rows.select(run_id.alias("run_id"), "id", "features", "label"))
+    return rows.select(run_id.alias("run_id"), "id", "features", "label")
 
 
 @dataclass(frozen=True)
@@ -37,14 +37,18 @@ class Folds:
     seed: int
 
     @classmethod
-    def deal(cls, rows: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> Self:
-        """Shuffle rows with ``id``, ``features`` and ``label`` into folds. 0 folds gives only the whole set."""
-        return cls.of_ranked(materialize(shuffle_classes(_keyed(rows), "fold", ["run_id"], seed)), n_folds, seed)
+    def deal(cls, rows: DataFrame, n_folds: int, seed: int = DEFAULT_SEED, refit: bool = True) -> Self:
+        """Shuffle rows with ``id``, ``features`` and ``label`` into folds.
+
+        With ``refit`` the whole set is oversampled too, for a final model. 0 folds gives only that.
+        """
+        ranked = materialize(shuffle_classes(_keyed(rows), "fold", ["run_id"], seed))
+        return cls.of_ranked(ranked, n_folds, seed, refit)
 
     @classmethod
-    def of_ranked(cls, rows: DataFrame, n_folds: int, seed: int) -> Self:
+    def of_ranked(cls, rows: DataFrame, n_folds: int, seed: int, refit: bool = True) -> Self:
         """Fold stored rows that already have a ``run_id`` and a random ``class_rank``."""
-        training = _sides(rows, n_folds, WHOLE).filter(F.col("side") == "train")
+        training = _sides(rows, n_folds, WHOLE if refit else 0).filter(F.col("side") == "train")
         return cls(rows, materialize(synthetic_rows(training, FIT_KEY, seed)), n_folds, seed)
 
     def sides(self) -> DataFrame:

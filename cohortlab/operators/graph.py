@@ -126,12 +126,6 @@ class Graph:
         declared = self.typed(TERM_KINDS.values(), "term").filter(~is_blank("term"))
         return declared.select(kind.alias("kind"), "term").distinct()
 
-    def require_declared(self, terms: Sequence[str]) -> None:
-        """Refuse terms that the graph never declares, since a misspelt one would silently match nothing."""
-        declared = self.declared_terms().filter(F.col("term").isin(*terms)).collect()
-        if unknown := set(terms) - {row.term for row in declared}:
-            raise DataError(f"The graph does not declare {', '.join(sorted(unknown))}.")
-
     def term_usage(self) -> DataFrame:
         """The declared terms with ``n_uses``: direct members of a class, or statements with a property."""
         names_a_class = F.col("is_iri") & (F.col("pred") == RDF + "type")
@@ -174,6 +168,29 @@ class Graph:
         links = self.links(predicate, "source", "entity").distinct().join(targets, "entity", "left_semi")
         return links.groupBy(F.col("source").alias("entity")).agg(F.count("*").alias("n_targets"))
 
+    def search(
+        self,
+        class_iri: str,
+        values: Mapping[str, bool | int | str] | None = None,
+        related: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """The members (``entity``) of a class that have these values and these relations to members of classes.
+
+        Terms that the graph never declares are refused, since a misspelt one would silently match nothing.
+        """
+        values, related = values or {}, related or {}
+        terms = {class_iri, *values, *related, *related.values()}
+        declared = self.declared_terms().filter(F.col("term").isin(*terms)).collect()
+        if unknown := terms - {row.term for row in declared}:
+            raise DataError(f"The graph does not declare {', '.join(sorted(unknown))}.")
+
+        members = materialize(self.members([class_iri, *related.values()]))
+        found = self.having_values(members.filter(F.col("class") == class_iri), values)
+        for predicate, target_class in related.items():
+            linked = self.count_links(predicate, members.filter(F.col("class") == target_class))
+            found = found.join(linked, "entity", "left_semi")
+        return found.select("entity")
+
     def list_items(self, heads: DataFrame) -> DataFrame:
         """``head``, ``item`` and ``is_iri`` of each element of the RDF lists that start at these heads."""
         cells = reachable(heads.select(F.col("head").alias("root")), self.links(RDF + "rest", "source", "target"))

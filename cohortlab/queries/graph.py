@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import graph_audits
 from cohortlab.operators.graph import Graph, has_blank_node, local_name
-from cohortlab.operators.patients import ScreeningGraph
+from cohortlab.operators.patients import DID_TEST, IS_AUTISTIC, PATIENT, TEST, ScreeningGraph
 from cohortlab.plans import graph_loading
 from cohortlab.runtime import spread
 from cohortlab.sources.sinks import OutputFolder
 from cohortlab.sources.tables import read_table
+from cohortlab.vocabulary import SCREENING
 
 
 def _graph(spark: SparkSession, data_dir: str) -> Graph:
@@ -20,8 +21,8 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "ontology_files"))
 
 
-def _as_patients(entities: DataFrame, finding: str) -> DataFrame:
-    return entities.select(F.col("entity").alias("patient"), local_name("entity").alias("local_name"), finding)
+def _as_patients(entities: DataFrame, *findings: str) -> DataFrame:
+    return entities.select(F.col("entity").alias("patient"), local_name("entity").alias("local_name"), *findings)
 
 
 def rdf_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,6 +63,12 @@ def kg_flagged_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_patients(ScreeningGraph(_graph(spark, data_dir)).flagged_patients(), "took_test")
 
 
+def kg_flagged_and_tested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients who are flagged autistic and also took a test, found by the general graph search."""
+    patient, test, flag, did_test = (SCREENING + name for name in (PATIENT, TEST, IS_AUTISTIC, DID_TEST))
+    return _as_patients(_graph(spark, data_dir).search(patient, values={flag: True}, related={did_test: test}))
+
+
 def kg_answer_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of yes replies per question among flagged and other patients."""
     return ScreeningGraph(_graph(spark, data_dir)).answer_shares()

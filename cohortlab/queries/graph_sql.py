@@ -63,6 +63,8 @@ WITH {_GRAPH}
 SELECT patient, {_local_name("patient")} AS local_name, patient IN (SELECT patient FROM sittings) AS took_test
 FROM patients WHERE patient IN (SELECT subj FROM truths WHERE pred = '{SCREENING}isAutistic' AND truth)"""
 
+KG_FLAGGED_AND_TESTED = f"SELECT patient, local_name FROM ({KG_FLAGGED_PATIENTS}) WHERE took_test"
+
 KG_ANSWER_MEANS = f"""
 WITH {_GRAPH},
 sole AS (FROM truths QUALIFY count(*) OVER (PARTITION BY subj, pred) = 1)

@@ -1,7 +1,6 @@
 """Splitting, folding and oversampling the labelled rows of the study table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlab.operators import splitting
 from cohortlab.operators.cleaning import labelled_rows
@@ -42,5 +41,5 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resampled_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three folds whose training sides are oversampled without any use of their validation rows."""
-    folds = Folds.deal(encoded_screenings(spark, data_dir).labelled, FAST_FOLDS)
+    folds = Folds.deal(encoded_screenings(spark, data_dir).labelled, FAST_FOLDS, refit=False)
     return folds.resampled().select("fold", "side", *_OVERSAMPLED)

@@ -1,5 +1,6 @@
 """How jobs use the cluster: shared storage, checkpoints, checked broadcasts, concurrent actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 CONCURRENT_ACTIONS = 8
+_FEWEST_PARTITION_ROWS, _MOST_PARTITION_ROWS = 1_000, 500_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -65,6 +67,12 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def partition_count(spark: SparkSession, n_rows: int) -> int:
+    """Partitions for rows that are passed over many times: one per core, within bounds on their size."""
+    per_core = min(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_PARTITION_ROWS)
+    return max(1, per_core, math.ceil(n_rows / _MOST_PARTITION_ROWS))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan over all cores if it has too few splits to use them. Large scans pass as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

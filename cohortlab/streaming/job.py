@@ -23,9 +23,9 @@ class StreamJob(ABC):
         self.source = source
         self.output = output
 
-    @abstractmethod
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming part of the job."""
+        return source
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

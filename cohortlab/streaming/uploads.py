@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.cleaning import labelled_rows, with_label
-from cohortlab.runtime import cached, concurrently
+from cohortlab.runtime import cached, concurrently, spread
 from cohortlab.sources import uploads
 from cohortlab.sources.sinks import OutputFolder
 from cohortlab.streaming.job import StreamJob
@@ -14,7 +14,8 @@ from cohortlab.streaming.tables import BatchTable
 class UploadIngest(StreamJob):
     """Append validly labelled records to ``raw_records`` or ``factor_records``, whatever the file's layout.
 
-    Empty and rejected files go to ``quarantined_files``, and ``ledger`` says what each file gave.
+    Empty and rejected files go to ``quarantined_files``, and ``ledger`` says what each file gave. Every
+    upload has an id of its own, so the job needs no streaming state.
     """
 
     def __init__(self, files: DataFrame, output: OutputFolder):
@@ -24,11 +25,8 @@ class UploadIngest(StreamJob):
         self.quarantined = BatchTable(self.spark, output.entry("quarantined_files"))
         self.ledger = BatchTable(self.spark, output.entry("ledger"))
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        return source.dropDuplicates(["file_id"])
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as files:
+        with cached(spread(batch)) as files:
             self.quarantined.write(uploads.unreadable_files(files), batch_id)
             contents = {
                 self.raw_records: labelled_rows(uploads.raw_records(files)),

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from cohortlab import runtime
 from cohortlab.session import build_session
 from cohortlab.sources.sinks import OutputFolder
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +34,29 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def small_tables(data_root):
+    """About 200 respondents."""
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(data_root):
+    """About 2,000 respondents: enough for held-out accuracy to mean something."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(small_tables, tmp_path_factory):
+    return str(write_odd_tables(Path(small_tables), tmp_path_factory.mktemp("odd_tables")))
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch):
+    """Make every size check fail, so that jobs take the way that they would on large data."""
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+
+
 @pytest.fixture
 def output(tmp_path):
     return OutputFolder(str(tmp_path / "output"))
