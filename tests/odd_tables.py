@@ -21,7 +21,7 @@ def _link(subj, pred, obj):
 
 
 def _literal(subj, pred, obj, datatype=None):
-    return {"subj": subj, "pred": SCREENING + pred, "obj": obj, "is_iri": False, "datatype": datatype and XSD + datatype}
+    return {**_link(subj, SCREENING + pred, obj), "is_iri": False, "datatype": datatype and XSD + datatype}
 
 
 def _numbered(key, rows):
@@ -50,8 +50,8 @@ ADDED = {
         [
             {"class_asd": "-0", "age": "-0.0", "gender": ""},
             {"class_asd": "1.\r\n", "age": ".5e2", "ethnicity": "\U0001f600"},
-            {"class_asd": "1e999", "ethnicity": "￮"},
-            {"class_asd": "1 ", "pdd_parent": "1f"},
+            {"class_asd": "1e999", "ethnicity": "\uffee"},
+            {"class_asd": "1\u2028", "pdd_parent": "1f"},
             {"class_asd": "", "gender": "a.b`c'\\"},
             {"class_asd": "\tClass/asd\n", "age": "age"},
             *[{"class_asd": label} for label in "01?10?1101101"],
@@ -62,7 +62,7 @@ ADDED = {
         "submission_id",
         [
             {"age": "1e999", "a1_score": "NaN", "a2_score": "0x1p3", "gender": "", "submitted_at": MIDNIGHT},
-            {"age": "１", "a1_score": "1d", "a2_score": "Infinity", "screening_id": -1, "submitted_at": None},
+            {"age": "\uff11", "a1_score": "1d", "a2_score": "Infinity", "screening_id": -1, "submitted_at": None},
             {"screening_id": -2, "submitted_at": SKIPPED_HOUR, "class_asd": None, "is_autistic": "+1"},
             {"screening_id": -2, "submitted_at": SKIPPED_HOUR, "site_code": None, "is_autistic": "1.0"},
             {"screening_id": -2, "submitted_at": MIDNIGHT, "class_asd": " CLASS/ASD"},
@@ -74,9 +74,9 @@ ADDED = {
             {"dataset_format": None, "body": body}
             for body in (
                 None,
-                "﻿\r\n\n",
+                "\ufeff\r\n\n",
                 HEADER,
-                f"﻿\n{HEADER},age\r\n{RECORD},99\r\n\r\n1,1\r\n{HEADER}",
+                f"\ufeff\n{HEADER},age\r\n{RECORD},99\r\n\r\n1,1\r\n{HEADER}",
                 f'id,{HEADER},"two\nlines"\n7,{RECORD},"say ""hi"",\r\nthen"\n8,{RECORD},"NA"',
                 f"a,b,{RECORD}\nc,d,{RECORD},extra\n{RECORD}",
                 f"short\n{RECORD}\n{HEADER.upper()}",
@@ -110,7 +110,7 @@ ADDED = {
     "experiment_runs": _numbered(
         "run_id",
         [
-            {"dataset_tag": "　\t", "dataset_path": "a/b.c.d//", "started_at": SKIPPED_HOUR, "fast_mode": False},
+            {"dataset_tag": "\u3000\t", "dataset_path": "a/b.c.d//", "started_at": SKIPPED_HOUR, "fast_mode": False},
             {"dataset_tag": None, "dataset_path": "a/name.", "train_samples": None},
             {"dataset_tag": None, "dataset_path": "/", "dataset_format": "?"},
             {"dataset_tag": "_½ é_", "model_name": "knn"},

@@ -51,9 +51,10 @@ def test_the_exit_status_reports_unfit_data_and_the_first_failure(cohort, tmp_pa
 
 def test_a_trained_model_scores_another_table(small_tables, tmp_path):
     assert _run("train", f"{small_tables}/screenings.parquet", tmp_path / "model", "--exclude", "screening_score") == 0
-    assert _run("score", f"{small_tables}/intake_forms.parquet", tmp_path, "--model", tmp_path / "model") == 0
+    forms = f"{small_tables}/intake_forms.parquet"
+    assert _run("score", forms, tmp_path, "--model", tmp_path / "model") == 0
     scores = pd.read_parquet(tmp_path / "form_scores.parquet")
-    assert sorted(scores.submission_id) == sorted(set(pd.read_parquet(f"{small_tables}/intake_forms.parquet").submission_id))
+    assert sorted(scores.submission_id) == sorted(set(pd.read_parquet(forms).submission_id))
 
 
 @pytest.mark.parametrize(

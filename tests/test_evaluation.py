@@ -23,9 +23,10 @@ def _cases(spark, *runs, value="score"):
     return local_frame(spark, rows, f"run_id bigint, case_id bigint, true_label int, {value} double")
 
 
-def _average_precision(labels, scores):
+def _sizes_and_areas(labels, scores):
     labels, scores = np.asarray(labels), np.asarray(scores)
-    return np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])
+    areas = pairwise_auc(labels, scores), np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])
+    return labels.sum(), (labels == 0).sum(), *(pytest.approx(area, rel=0.01) for area in areas)
 
 
 def test_tied_scores_count_half_and_enter_together(spark):
@@ -52,8 +53,7 @@ def test_approximate_areas_hold_their_tolerance_even_if_all_scores_share_a_bin(s
     labels, scores = (chance.random(3000) < evidence**4).astype(int), 0.3 + spread * 0.7 * evidence
     pools = local_frame(spark, [(0, "both"), (1, "both"), (2, "one label")], "run_id bigint, pool string")
     cases = _cases(spark, (labels[:900], scores[:900]), (labels[900:], scores[900:]), ([1], [0.5]), ([0, 1], [0, 1]))
-    exact = [pytest.approx(area(labels, scores), rel=0.01) for area in (pairwise_auc, _average_precision)]
-    assert tuples(approximate_areas(cases, pools, "pool")) == [("both", labels.sum(), 3000 - labels.sum(), *exact)]
+    assert tuples(approximate_areas(cases, pools, "pool")) == [("both", *_sizes_and_areas(labels, scores))]
 
 
 def test_model_families_are_ranked_within_one_percent(spark, odd_tables):
@@ -61,8 +61,7 @@ def test_model_families_are_ranked_within_one_percent(spark, odd_tables):
         FROM holdout_scores JOIN experiment_runs USING (run_id) WHERE true_label IN (0, 1) AND score BETWEEN 0 AND 1"""
     expected = []
     for name, cases in run_sql(logged, odd_tables).to_pandas().groupby("model_name"):
-        areas = [pytest.approx(area(cases.true_label, cases.score), rel=0.01) for area in (pairwise_auc, _average_precision)]
-        expected.append((name, cases.true_label.sum(), (cases.true_label == 0).sum(), *areas))
+        expected.append((name, *_sizes_and_areas(cases.true_label, cases.score)))
     assert tuples(ranking_metrics_approx(spark, odd_tables)) == expected
 
 

@@ -16,7 +16,7 @@ from cohortlab.runtime import local_frame
 from tests.helpers import tuples
 
 NUMBERS = {"1": 1, "01": 1, "+1": 1, "1.": 1, ".5": 0.5, "-2E-1": -0.2, " 7\t\r\n": 7, "-0": 0}
-NON_NUMBERS = ["", " ", "?", "1f", "3d", "7,5", "0x1A", "NaN", "inf", "true", "1e999", "1 1", ".", "１", "1\x0b"]
+NON_NUMBERS = ["", " ", "?", "1f", "3d", "7,5", "0x1A", "NaN", "inf", "true", "1e999", "1 1", ".", "\uff11", "1\x0b"]
 
 
 def test_only_finite_decimals_are_numbers(spark):

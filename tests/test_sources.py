@@ -62,14 +62,14 @@ def test_files_without_an_answer_column_are_reported(spark, output):
 
 def test_a_folder_is_read_file_by_file(spark, tmp_path):
     (tmp_path / "inner").mkdir()
-    (tmp_path / "reordered.csv").write_text("﻿Class/ASD,age\n0,41\n", encoding="utf-8")
+    (tmp_path / "reordered.csv").write_text("\ufeffClass/ASD,age\n0,41\n", encoding="utf-8")
     (tmp_path / "inner" / "bare.csv").write_text(f"17,{RECORD}\n")
     records = uploads.raw_records(read_files(spark, str(tmp_path)))
     assert tuples(records.select("age", "class_asd")) == [("30", "1"), ("41", "0")]
 
 
 def test_a_csv_with_a_header_keeps_its_known_columns_and_ids(spark, tmp_path):
-    text = '﻿id,notes,gender,age,Class/ASD\r\n5,"two\r\nlines", m ,N/A,1\r\n9,,?,40,0\r\n'
+    text = '\ufeffid,notes,gender,age,Class/ASD\r\n5,"two\r\nlines", m ,N/A,1\r\n9,,?,40,0\r\n'
     dataset = _dataset(spark, tmp_path, text)
     assert dataset.features == ["age", "gender"]
     assert tuples(dataset.rows) == [(5, None, " m ", "1"), (9, "40", "?", "0")]
