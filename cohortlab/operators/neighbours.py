@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cohortlab.functions.draws import DEFAULT_SEED, uniform
+from cohortlab.functions.draws import DEFAULT_SEED, seeded_hash, uniform
 from cohortlab.functions.vectors import to_lists, to_matrix
 from cohortlab.operators.cells import UNDIVIDED, CellMap, cell_of, fit_cells
 from cohortlab.operators.windows import top_per_group
@@ -31,8 +31,8 @@ from cohortlab.runtime import broadcast_if_small, materialize, task_count
 POWERS = {"euclidean": 2, "manhattan": 1, "minkowski": 2}
 
 CELL_ROWS = 4096
-QUERIES_PER_TASK = 2048
-_QUERIES_PER_TILE = 128
+QUERIES_PER_TASK = 4096
+_QUERIES_PER_TILE = 32
 _VALUES_PER_STEP = 2**20
 _ROUNDING = 1e-9
 
@@ -60,7 +60,9 @@ class NeighbourIndex:
         With ``by``, a query finds only rows that agree with it in those columns.
         """
         carried = [F.col(name).alias(f"neighbour_{name}") for name in corpus.columns if name not in (*by, "features")]
-        copies = top_per_group(corpus, [*by, F.xxhash64("features"), "features"], ["id"], k)
+        # A fingerprint of 128 bits tells vectors apart, and sorts much faster than they do.
+        fingerprint = [seeded_hash(DEFAULT_SEED, half, "features") for half in ("high", "low")]
+        copies = top_per_group(corpus, [*fingerprint, *by], ["id"], k)
         kept = _with_routing(copies, by).select(*by, "group", "draw", "features", F.struct(*carried).alias("neighbour"))
         kept = materialize(kept)
         cell_map = fit_cells(kept, cell_rows)
@@ -87,7 +89,7 @@ class NeighbourIndex:
             onward = at_home.select(*carried, "group", "features", F.explode("cells").alias("cell"), "radius")
             finds = at_home.select(*carried, "found").unionByName(self._visit(onward, carried))
         pairs = finds.select(*carried, F.inline("found")).select(*carried, "distance", "neighbour.*")
-        return top_per_group(pairs, [*self.by, "id", "metric"], ["distance", "neighbour_id"], self.k)
+        return top_per_group(pairs, ["id", "metric", *self.by], ["distance", "neighbour_id"], self.k)
 
     def _visit(
         self, visits: DataFrame, carried: Sequence[str], onward_map: CellMap | None = None, slack: float = 0.0
@@ -129,7 +131,7 @@ def neighbour_graph(
     """Each row's k nearest other rows by Euclidean distance, laid out as by :meth:`NeighbourIndex.search`."""
     index = NeighbourIndex.build(rows.select(*by, "id", "features"), k + 1, by, cell_rows)
     others = index.search(with_metrics(rows, "euclidean"), slack).filter(F.col("neighbour_id") != F.col("id"))
-    return top_per_group(others, [*by, "id", "metric"], ["distance", "neighbour_id"], k).drop("metric")
+    return top_per_group(others, ["id", "metric", *by], ["distance", "neighbour_id"], k).drop("metric")
 
 
 def _with_routing(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -177,8 +179,9 @@ class _LowerBounds:
     def __call__(self, points: np.ndarray) -> np.ndarray:
         centred, norms = self._centred(points)
         bounds = np.column_stack([centred, norms, np.ones(len(points))]) @ self._factors
+        gaps = np.empty_like(bounds)
         for ours, theirs in zip(points[:, self._direct].T, self._direct_values, strict=True):
-            bounds += np.abs(ours[:, None] - theirs)
+            bounds += np.abs(np.subtract.outer(ours, theirs, out=gaps), out=gaps)
         return bounds
 
 
@@ -198,8 +201,7 @@ def _closest(
     reach = radius**power
     crowded = np.flatnonzero(np.count_nonzero(bounds <= reach[:, None], axis=1) > 4 * k)
     if len(crowded):
-        promising = np.argpartition(bounds[crowded], k - 1, axis=1)[:, :k]
-        reached = power_sums(crowded.repeat(k), promising.ravel()).reshape(-1, k).max(axis=1)
+        reached = power_sums(crowded.repeat(k), _promising(bounds, k)[crowded].ravel()).reshape(-1, k).max(axis=1)
         reach[crowded] = np.minimum(reach[crowded], reached)
     query, row = np.divmod(np.flatnonzero(~(bounds > reach[:, None] * (1 + _ROUNDING))), len(vectors))
     distance = power_sums(query, row) ** (1 / power)
@@ -209,6 +211,16 @@ def _closest(
     return query[best], row[best], distance[best]
 
 
+def _promising(bounds: np.ndarray, k: int) -> np.ndarray:
+    """Per point, k vectors with nearly the lowest bounds. The minima of slices cost far less than a partial sort."""
+    n_slices = 4 * k
+    length = bounds.shape[1] // n_slices
+    slices = bounds[:, : n_slices * length].reshape(-1, n_slices, length)
+    leaders = slices.argmin(axis=2) + length * np.arange(n_slices)
+    order = np.take_along_axis(bounds, leaders, axis=1).argpartition(k - 1, axis=1)
+    return np.take_along_axis(leaders, order[:, :k], axis=1)
+
+
 def _onward_cells(queries: pa.Table, cell_map: CellMap, power: int, slack: float) -> pa.ListArray:
     """For queries that share a home cell: the other cells that reach into each one's radius."""
     home = queries["cell"][0].as_py()

@@ -65,13 +65,14 @@ class ScreeningGraph:
         """The share of yes replies per question, for flagged and for other patients.
 
         All tests share a few question nodes, so paths are counted after every hop instead of being
-        listed. Each join then meets one row per node and flag.
+        listed. Each join then meets one stored row per node and flag, and can split a hot node.
         """
         flags = self._sole_truth(IS_AUTISTIC, "patient", "is_autistic")
+        flags = flags.join(self._entities(PATIENT, "patient"), "patient", "left_semi")
         sittings = (
             self.graph.links(self.namespace + DID_TEST, "patient", "test")
             .distinct()
-            .join(flags.join(self._entities(PATIENT, "patient"), "patient", "left_semi"), "patient")
+            .join(materialize(flags), "patient")
             .groupBy("test", "is_autistic")
             .agg(F.count("*").alias("n_paths"))
             .join(self._entities(TEST, "test"), "test", "left_semi")
@@ -79,7 +80,7 @@ class ScreeningGraph:
         arrivals = (
             self.graph.links(self.namespace + HAS_QUESTION, "test", "node")
             .distinct()
-            .join(sittings, "test")
+            .join(materialize(sittings), "test")
             .groupBy("node", "is_autistic")
             .agg(F.sum("n_paths").alias("n_paths"))
             .join(self._entities(QUESTION, "node"), "node", "left_semi")

@@ -1,6 +1,5 @@
 """Turning text columns into unscaled numeric vectors: mode-filled numbers, then one-hot indicators."""
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -9,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.errors import DataError
+from cohortlab.functions.arrays import constant
 from cohortlab.functions.text import column, number
 from cohortlab.operators.cleaning import LabelCounts, count_labels, count_true, data_rows, with_label
 from cohortlab.operators.profiling import cells_of, column_profiles, count_values
@@ -74,29 +74,28 @@ class Preparation:
         slots = [(slot, *entry) for slot, entry in enumerate(self._entries())]
         return local_frame(spark, slots, _DICTIONARY_SCHEMA)
 
-    def filled(self) -> dict[str, Column]:
-        """Each numeric column as a number, with its mode in place of nulls and other text."""
-        return {name: F.coalesce(number(name), F.lit(fill)) for name, fill in self.fill_values.items()}
-
     def vector(self) -> Column:
         """The ``features`` column. Its metadata lists the slot names under ``names``."""
-        numbers = F.array(*self.filled().values()).cast("array<double>")
+        modes = constant(self.fill_values.values(), "double")
+        numbers = F.zip_with(self._numeric_cells(), modes, lambda text, mode: F.coalesce(number(text), mode))
         blocks = [self._indicators(name) for name in self.categories]
         return F.concat(numbers, *blocks).alias("features", metadata={"names": self.names})
 
     def n_imputed(self) -> Column:
         """How many of a row's numeric cells take the mode."""
-        return count_true(number(name).isNull() for name in self.fill_values)
+        return F.size(F.filter(self._numeric_cells(), lambda text: number(text).isNull()))
 
     def n_unseen(self) -> Column:
         """How many of a row's categorical cells hold a text that the fit never saw."""
         return count_true(column(name).isNotNull() & (self._position(name) == 0) for name in self.categories)
 
+    def _numeric_cells(self) -> Column:
+        return F.array(*map(column, self.fill_values)).cast("array<string>")
+
     def _position(self, name: str) -> Column:
         """The cell's place among the categories, from 1; 0 for null and unseen texts."""
-        # Folded into a single literal, so the plan does not grow with the number of categories.
-        texts = F.from_json(F.lit(json.dumps(list(self.categories[name]))), "array<string>")
-        return F.coalesce(F.array_position(texts, column(name)).cast("int"), F.lit(0))
+        position = F.array_position(constant(self.categories[name], "string"), column(name))
+        return F.coalesce(position.cast("int"), F.lit(0))
 
     def _indicators(self, name: str) -> Column:
         """A window onto zeros with a single 1 in their middle, shifted by the cell's position."""

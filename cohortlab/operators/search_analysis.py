@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.naming import param_value, params_text
 from cohortlab.functions.scores import comparable, valid_score
 from cohortlab.operators.windows import top_per_group, with_running_sums
+from cohortlab.runtime import broadcast_if_small, materialize
 
 FAST_FOLDS, FULL_FOLDS = 3, 5
 
@@ -90,7 +91,8 @@ def with_ranks(scores: DataFrame) -> DataFrame:
 
 def search_results(scores: DataFrame, configs: DataFrame) -> DataFrame:
     """Of :func:`config_scores`, the results table: a row per configuration and a column per fold."""
-    best = scores.groupBy("run_id").agg(F.max("mean_val").alias("best_cv_precision"))
+    scores = materialize(scores.drop("val_scores", "train_scores"))
+    best = broadcast_if_small(scores.groupBy("run_id").agg(F.max("mean_val").alias("best_cv_precision")))
     return with_params_text(with_ranks(scores).join(best, "run_id"), configs).select(
         *CONFIG_KEY,
         "params",

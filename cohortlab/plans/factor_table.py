@@ -38,6 +38,7 @@ def build_factor_table(
 ) -> FactorTable:
     """Choose the number of factors at the elbow, and write the table, the sweep and the memberships."""
     spark = dataset.rows.sparkSession
+    output.require_unread(FACTORS_FILE, dataset.rows)
     inputs = FactorInputs.fit(dataset.rows, dataset.features)
     if inputs.label_counts.ok == 0:
         raise DataError("The data set has no row with a label of 0 or 1.")
@@ -47,8 +48,8 @@ def build_factor_table(
     output.write_csvs(
         {
             FACTORS_FILE: _csv_layout(scored, model, inputs.categorical),
-            "factor_elbow.csv": sweep.describe(spark).coalesce(1),
-            "factor_memberships.csv": model.describe(spark).coalesce(1),
+            "factor_elbow.csv": sweep.describe(spark),
+            "factor_memberships.csv": model.describe(spark),
         }
     )
     rows = scored.select("id", "factors", inputs.categoricals(), "label")

@@ -10,6 +10,7 @@ from cohortlab.sources.sinks import OutputFolder
 from cohortlab.vocabulary import SCREENING
 
 QUARANTINE = "quarantined_files.csv"
+MERGED_GRAPH = "merged_graph.parquet"
 
 
 def read_statements(files: DataFrame, output: OutputFolder) -> DataFrame:
@@ -29,7 +30,8 @@ def merge(store: Graph, files: DataFrame, output: OutputFolder) -> DataFrame:
 
     The inputs stay as they are, so a stopped merge is simply run again.
     """
-    return output.write_table("merged_graph.parquet", store.merged_with(Graph.of(read_statements(files, output))))
+    output.require_unread(MERGED_GRAPH, store.statements)
+    return output.write_table(MERGED_GRAPH, store.merged_with(Graph.of(read_statements(files, output))))
 
 
 def report(files: DataFrame, output: OutputFolder, namespace: str = SCREENING) -> DataFrame:

@@ -16,12 +16,12 @@ def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truth against prediction for every run, empty cells included."""
-    return metrics.confusion_matrix(_cases(spark, data_dir))
+    return metrics.confusion_matrix(metrics.confusion_by_run(_cases(spark, data_dir)))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and class-1 precision, recall and F1 of every run; 0 where undefined."""
-    return metrics.classification_metrics(_cases(spark, data_dir)).drop(*CELLS)
+    return metrics.with_holdout_metrics(metrics.confusion_by_run(_cases(spark, data_dir))).drop(*CELLS)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

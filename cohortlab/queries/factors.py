@@ -60,7 +60,7 @@ def fcm_respondents(spark: SparkSession, data_dir: str, output_dir: str | None =
     inputs, settings = _inputs(spark, data_dir), FuzzySettings()
     clusters = fuzzy_c_means(inputs.rows, 3, settings)
     centres = clusters.describe(spark, inputs.numeric)
-    OutputFolder.given_or_new(spark, output_dir).write_csv("fuzzy_centres.csv", centres.coalesce(1))
+    OutputFolder.given_or_new(spark, output_dir).write_csv("fuzzy_centres.csv", centres)
     return clusters.with_memberships(inputs.rows, settings).select("id", "memberships", "cluster_no")
 
 
@@ -69,5 +69,5 @@ def kmeans_respondents(spark: SparkSession, data_dir: str, output_dir: str | Non
     encoded = encoded_screenings(spark, data_dir)
     clusters = k_means(encoded.labelled, 2)
     centres = clusters.describe(spark, encoded.preparation.names)
-    OutputFolder.given_or_new(spark, output_dir).write_csv("kmeans_centres.csv", centres.coalesce(1))
+    OutputFolder.given_or_new(spark, output_dir).write_csv("kmeans_centres.csv", centres)
     return clusters.with_nearest(encoded.labelled).drop("features")

@@ -67,8 +67,9 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric columns with their most frequent number in place of missing values."""
     rows = _data_rows(spark, data_dir)
     preparation = Preparation.fit_numbers(rows, NUMERIC_FEATURES)
-    filled = [value.alias(name) for name, value in preparation.filled().items()]
-    return rows.select("id", *filled, preparation.n_imputed().alias("n_imputed"))
+    encoded = rows.select("id", preparation.vector(), preparation.n_imputed().alias("n_imputed"))
+    filled = [F.col("features")[slot].alias(name) for slot, name in enumerate(preparation.names)]
+    return encoded.select("id", *filled, "n_imputed")
 
 
 def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

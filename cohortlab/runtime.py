@@ -96,12 +96,13 @@ def collect_if_small(frame: DataFrame) -> pa.Table | None:
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute the lookup side of a join once, and broadcast it only if it proves small.
 
-    A large one is checkpointed instead. Both sides then enter the join straight from a shuffle,
+    A large one stays in its checkpoint. Both sides then enter the join straight from a shuffle,
     which is the shape in which adaptive execution splits hot keys.
     """
-    table = collect_if_small(frame)
+    stored = materialize(frame)
+    table = collect_if_small(stored)
     if table is None:
-        return materialize(frame).hint("merge")
+        return stored.hint("merge")
     return F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
 
 

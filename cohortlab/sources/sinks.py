@@ -1,12 +1,14 @@
 """Writing results. A job replaces only the entries that it names inside its output folder."""
 
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from cohortlab.errors import DataError
 from cohortlab.runtime import concurrently, new_folder
 
 # Spark's defaults would trim values and escape quotes with backslashes.
@@ -36,10 +38,22 @@ class OutputFolder:
         """The path of one result."""
         return f"{self.path.rstrip('/')}/{name}"
 
-    def write_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def finished_entries(self, spark: SparkSession) -> list[str]:
+        """The names of the results that were written to the end."""
+        files, root = _locate(spark, self.path)
+        entries = [status.getPath() for status in files.listStatus(root)] if files.exists(root) else []
+        return [entry.getName() for entry in entries if files.exists(entry.suffix("/_SUCCESS"))]
+
+    def require_unread(self, name: str, source: DataFrame) -> None:
+        """Refuse to replace a result that the job's own input is read from."""
+        _, target = _locate(source.sparkSession, self.entry(name))
+        inside = f"{target.toUri().getPath()}/"
+        if any(f"{unquote(urlsplit(file).path)}/".startswith(inside) for file in source.inputFiles()):
+            raise DataError(f"{self.entry(name)} is an input of this job; choose another output folder.")
+
+    def write_csv(self, name: str, frame: DataFrame) -> None:
         """Write a CSV result with a header, replacing an earlier one of that name."""
-        writer = frame.write.mode("overwrite").options(**_CSV_OPTIONS)
-        writer.partitionBy(*partition_by).csv(self.entry(name))
+        _writer(frame, "overwrite").options(**_CSV_OPTIONS).csv(self.entry(name))
 
     def write_csvs(self, frames: Mapping[str, DataFrame]) -> None:
         """Write several independent CSV results side by side."""
@@ -50,9 +64,21 @@ class OutputFolder:
     def append_csv(self, name: str, frame: DataFrame) -> None:
         """Add rows to a CSV log, creating it if it is absent. Earlier rows stay as they are."""
         with _APPEND_LOCK:
-            frame.write.mode("append").options(**_CSV_OPTIONS).csv(self.entry(name))
+            _writer(frame, "append").options(**_CSV_OPTIONS).csv(self.entry(name))
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table, replacing an earlier one of that name, and return it as stored."""
-        frame.write.mode("overwrite").parquet(self.entry(name))
+        _writer(frame, "overwrite").parquet(self.entry(name))
         return frame.sparkSession.read.schema(frame.schema).parquet(self.entry(name))
+
+
+def _writer(frame: DataFrame, mode: str) -> DataFrameWriter:
+    """A local relation holds a few model-sized rows, which belong in one file."""
+    return (frame.coalesce(1) if frame.isLocal() else frame).write.mode(mode)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds a path, and the path in full. PySpark has no listing of its own."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(location)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.questionnaire import KNOWN_COLUMNS
+from cohortlab.runtime import local_frame
 
 # Streams are read with a declared schema, so that a stray file cannot change it.
 STREAM_SCHEMAS = {
@@ -54,10 +55,12 @@ def stream_table(
 def read_files(spark: SparkSession, folder: str, dataset_format: str | None = None) -> DataFrame:
     """One row per UTF-8 file under a folder, shaped like the tables of uploaded files.
 
-    ``file_id`` is a hash of the path, so it stays the same when other files come and go. Spark's
-    file listing passes over files of zero bytes.
+    ``file_id`` is a hash of the path, so it stays the same when other files come and go.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    # The scan passes over files of zero bytes. Its listing has them, and they must be reported too.
+    listed = local_frame(spark, zip(files.inputFiles()), "path string")
+    files = files.unionByName(listed.join(files, "path", "left_anti"), allowMissingColumns=True)
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("file_path"),

@@ -1,17 +1,38 @@
 """The shape that all streaming jobs share.
 
 Rows may come arbitrarily late or often and must still count exactly once, so the jobs use no
-watermark: their state holds every id that they have seen. Run them with the RocksDB state store, as
-:func:`cohortlab.session.build_session` does.
+watermark: their state holds every id that they have seen. That outgrows the heap, so it lives in RocksDB.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlab.sources.sinks import OutputFolder
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open, just for a moment. A query copies them as it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 class StreamJob(ABC):
     """A stream that keeps tables in an output folder current. Given the same folder again, it resumes."""
@@ -38,14 +59,15 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"`` or, without one, until nothing is left to read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(self.source)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.output.entry(f"progress/{type(self).__name__}"))
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
-            .start()
         )
+        with _session_defaults(self.spark, STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

@@ -29,11 +29,7 @@ class BatchTable:
 
     def batch_ids(self) -> list[int]:
         """The batches that were written to the end, in order."""
-        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder.path)
-        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        batches = [status.getPath() for status in files.listStatus(root)] if files.exists(root) else []
-        complete = (batch.getName() for batch in batches if files.exists(batch.suffix("/_SUCCESS")))
-        return sorted(int(name.removeprefix("batch_id=")) for name in complete)
+        return sorted(int(name.removeprefix("batch_id=")) for name in self.folder.finished_entries(self.spark))
 
     def read(self) -> DataFrame:
         """All rows, with the ``batch_id`` that brought them."""

@@ -62,10 +62,12 @@ def test_files_without_an_answer_column_are_reported(spark, output):
 
 def test_a_folder_is_read_file_by_file(spark, tmp_path):
     (tmp_path / "inner").mkdir()
-    (tmp_path / "reordered.csv").write_text("\ufeffClass/ASD,age\n0,41\n", encoding="utf-8")
+    (tmp_path / "wave 100% #2.csv").write_text("\ufeffClass/ASD,age\n0,41\n", encoding="utf-8")
     (tmp_path / "inner" / "bare.csv").write_text(f"17,{RECORD}\n")
-    records = uploads.raw_records(read_files(spark, str(tmp_path)))
-    assert tuples(records.select("age", "class_asd")) == [("30", "1"), ("41", "0")]
+    (tmp_path / "nothing.csv").touch()
+    files = read_files(spark, str(tmp_path))
+    assert tuples(uploads.raw_records(files).select("age", "class_asd")) == [("30", "1"), ("41", "0")]
+    assert [row.file_path.rpartition("/")[2] for row in uploads.unreadable_files(files).collect()] == ["nothing.csv"]
 
 
 def test_a_csv_with_a_header_keeps_its_known_columns_and_ids(spark, tmp_path):
