@@ -19,7 +19,7 @@ from cohortlab.operators.factors import FEWEST_FACTORS
 from cohortlab.operators.graph import Graph
 from cohortlab.plans import graph_loading, upload_reports
 from cohortlab.plans.each_upload import run_on_each_upload
-from cohortlab.plans.experiment import Protocol, run_experiment
+from cohortlab.plans.experiment import Design, run_experiment
 from cohortlab.plans.factor_table import build_factor_table
 from cohortlab.plans.scoring import Scorer
 from cohortlab.plans.study import compare_raw_and_factors, compare_top_features, outcome_table
@@ -44,8 +44,8 @@ def _dataset(spark: SparkSession, options: Namespace) -> Dataset:
     return Dataset.read(spark, options.input, options.format, options.tag, options.exclude, not options.single_line)
 
 
-def _protocol(options: Namespace) -> Protocol:
-    return Protocol(fast=not options.full_grid, seed=options.seed, train_percent=options.train_percent)
+def _design(options: Namespace) -> Design:
+    return Design(fast=not options.full_grid, seed=options.seed, train_percent=options.train_percent)
 
 
 def _files(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -57,7 +57,7 @@ def _files(spark: SparkSession, options: Namespace) -> DataFrame:
 def experiment(spark: SparkSession, options: Namespace) -> None:
     """Tune, refit, evaluate and log one classifier."""
     family = FAMILIES[options.model]()
-    finished = run_experiment(_dataset(spark, options), family, options.output, _protocol(options), options.log)
+    finished = run_experiment(_dataset(spark, options), family, options.output, _design(options), options.log)
     finished.summary().drop("run_id").show(truncate=False, vertical=True)
 
 
@@ -66,7 +66,7 @@ def study(spark: SparkSession, options: Namespace) -> int:
 
     The exit status is 10 plus the position of the first of the six experiments that failed.
     """
-    outcomes = compare_raw_and_factors(_dataset(spark, options), options.output, _protocol(options))
+    outcomes = compare_raw_and_factors(_dataset(spark, options), options.output, _design(options))
     outcome_table(spark, outcomes).show(truncate=False)
     for position, outcome in enumerate(outcomes):
         if outcome.error:
@@ -77,7 +77,7 @@ def study(spark: SparkSession, options: Namespace) -> int:
 
 def top_features(spark: SparkSession, options: Namespace) -> None:
     """Compare the classifiers on all features and on a forest's most important ones."""
-    compare_top_features(_dataset(spark, options), options.output, options.top, _protocol(options)).show(truncate=60)
+    compare_top_features(_dataset(spark, options), options.output, options.top, _design(options)).show(truncate=60)
 
 
 def factors(spark: SparkSession, options: Namespace) -> None:

@@ -8,12 +8,11 @@ scores end up in one task.
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.scores import ratio
-from cohortlab.operators.windows import quantile_buckets, with_adjacent, with_running_sums
+from cohortlab.operators.windows import with_adjacent, with_quantile_buckets, with_running_sums
 from cohortlab.runtime import broadcast_if_small, materialize
 
 _BINS_PER_LOGIT = 256
@@ -52,12 +51,12 @@ class ScoreLevels:
         """The levels of every run. A case that was logged more than once counts once."""
         scored = cases.filter(is_scored()).select("run_id", "case_id", "true_label", "score")
         counts = scored.distinct().groupBy("run_id", "score").agg(*_label_counts())
-        return cls.from_counts(counts, "run_id", quantile_buckets(scored, "score"))
+        return cls.from_counts(materialize(counts), "run_id")
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, key: str, ranges: Bucketizer) -> Self:
-        """Levels that are already counted, to be summed within the given ranges of the score."""
-        return cls(ranges.transform(counts).withColumn("bucket", -F.col("bucket").cast("int")), key)
+    def from_counts(cls, counts: DataFrame, key: str) -> Self:
+        """Levels that are already counted and stored, since every curve reads them more than once."""
+        return cls(with_quantile_buckets(counts, "score").withColumn("bucket", -F.col("bucket")), key)
 
     def _from_the_top(self, levels: DataFrame, **amounts: Column) -> DataFrame:
         amounts = {"tp": F.col("pos"), "fp": F.col("neg"), **amounts}
@@ -146,4 +145,4 @@ def approximate_areas(cases: DataFrame, pools: DataFrame, key: str, tolerance: f
         return areas
     disputed = pooled.join(broadcast_if_small(doubtful.select(key)), key, "left_semi")
     counts = materialize(disputed.groupBy(key, "score").agg(*_label_counts()))
-    return areas.unionByName(ScoreLevels.from_counts(counts, key, quantile_buckets(counts, "score")).areas())
+    return areas.unionByName(ScoreLevels.from_counts(counts, key).areas())

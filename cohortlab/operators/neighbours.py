@@ -66,7 +66,8 @@ class NeighbourIndex:
         kept = _with_routing(copies, by).select(*by, "group", "draw", "features", F.struct(*carried).alias("neighbour"))
         kept = materialize(kept)
         cell_map = fit_cells(kept, cell_rows)
-        return cls(kept.withColumn("cell", cell_of(cell_map)).drop("draw"), cell_map, k, tuple(by))
+        placed = kept.withColumn("cell", cell_of(cell_map)).drop("draw")
+        return cls(placed if cell_map is None else materialize(placed), cell_map, k, tuple(by))
 
     def search(self, queries: DataFrame, slack: float = 0.0) -> DataFrame:
         """The k nearest corpus rows of each query, or all if there are fewer.

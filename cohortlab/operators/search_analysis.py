@@ -137,6 +137,7 @@ def grid_summary(scores: DataFrame) -> DataFrame:
         below, above = (F.min(F.when(F.col("reached") > edge(position), F.col("level"))) for edge in (F.floor, F.ceil))
         return below + (above - below) * F.max(position % 1)
 
+    scores = materialize(scores.select("run_id", "mean_val"))
     quartiles = (
         _ascending_levels(scores, F.col("mean_val"))
         .groupBy("run_id")

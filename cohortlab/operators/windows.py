@@ -23,13 +23,14 @@ def top_per_group(
     return rows.withColumn("place", place).filter(F.col("place") <= n)
 
 
-def quantile_buckets(rows: DataFrame, name: str) -> Bucketizer:
-    """A transformer that adds ``bucket``: ranges of a column that hold equal shares of these rows."""
+def with_quantile_buckets(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``bucket``: rising ranges of a column that hold about equal shares of the rows, however they crowd."""
     n_buckets = BUCKETS_PER_TASK * task_count(rows.sparkSession)
     shares = [step / n_buckets for step in range(1, n_buckets)]
     cuts = rows.approxQuantile(name, shares, 0.25 / n_buckets)
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
-    return Bucketizer(splits=splits, inputCol=name, outputCol="bucket")
+    bucketed = Bucketizer(splits=splits, inputCol=name, outputCol="bucket").transform(rows)
+    return bucketed.withColumn("bucket", F.col("bucket").cast("int"))
 
 
 def with_running_sums(

@@ -34,9 +34,11 @@ FROM {cells(_FORMS, NUMERIC_FEATURES, "submission_id")} GROUP BY submission_id""
 ONE_HOT_ENCODE = f"""
 WITH {STUDY_ROWS}, cells AS {cells("data_rows", CATEGORICAL_FEATURES)},
 categories AS (SELECT DISTINCT feature, val AS category FROM cells WHERE val IS NOT NULL)
-SELECT id, list((val IS NOT DISTINCT FROM category)::INT ORDER BY pos, category) AS indicators,
+SELECT id,
+       coalesce(list((val IS NOT DISTINCT FROM category)::INT ORDER BY pos, category) FILTER (category IS NOT NULL), [])
+       AS indicators,
        coalesce(list(feature || '_' || val ORDER BY pos) FILTER (val = category), []) AS active_names
-FROM cells JOIN categories USING (feature) GROUP BY id"""
+FROM cells LEFT JOIN categories USING (feature) GROUP BY id"""
 
 IMPUTE_MODE = f"""
 WITH {STUDY_ROWS}, {profiles("data_rows", NUMERIC_FEATURES)}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import summation
 from cohortlab.operators.calibration import fit_sigmoids
 from cohortlab.operators.curves import ScoreLevels, approximate_areas
-from cohortlab.operators.windows import quantile_buckets
+from cohortlab.operators.windows import with_quantile_buckets
 from cohortlab.queries.evaluation import platt_calibration, ranking_metrics_approx
 from cohortlab.runtime import local_frame
 from tests.helpers import assert_same_rows, pairwise_auc, run_sql, to_pandas, tuples
@@ -42,7 +42,7 @@ def test_straight_stretches_of_a_roc_curve_are_thinned_across_buckets(spark):
 
 def test_buckets_stay_even_when_scores_crowd_together(spark):
     scores = spark.range(50_000).select((0.5 + F.col("id") * 1e-13).alias("score"))
-    sizes = to_pandas(quantile_buckets(scores, "score").transform(scores).groupBy("bucket").count())["count"]
+    sizes = to_pandas(with_quantile_buckets(scores, "score").groupBy("bucket").count())["count"]
     assert sizes.max() < 50_000 / 16
 
 
