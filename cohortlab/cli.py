@@ -190,7 +190,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(action: Callable, source: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name, summary = action.__name__.replace("_", "-"), action.__doc__.splitlines()[0]
+        name = action.__name__.replace("_", "-")
+        summary = action.__doc__.splitlines()[0]
         command = commands.add_parser(name, parents=parents, help=summary, description=action.__doc__)
         command.add_argument("input", help=source)
         command.add_argument("--output", type=OutputFolder, required=True, help="folder for the results")

@@ -22,12 +22,14 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def confusion_counts(truth: str, prediction: str) -> list[Column]:
-    """The aggregates ``tn``, ``fp``, ``fn`` and ``tp``."""
-    return [
-        F.count_if((F.col(truth) == actual) & (F.col(prediction) == predicted)).alias(cell)
-        for cell, (actual, predicted) in CELLS.items()
-    ]
+def confusion_counts(truth: str, prediction: str, weight: str | None = None) -> list[Column]:
+    """The aggregates ``tn``, ``fp``, ``fn`` and ``tp``. A ``weight`` column says how often each row counts."""
+    counts = []
+    for cell, (actual, predicted) in CELLS.items():
+        in_cell = (F.col(truth) == actual) & (F.col(prediction) == predicted)
+        count = F.sum(F.when(in_cell, F.col(weight)).otherwise(0)) if weight else F.count_if(in_cell)
+        counts.append(count.alias(cell))
+    return counts
 
 
 def precision(tp: str = "tp", fp: str = "fp") -> Column:

@@ -46,7 +46,8 @@ class CellMap:
 
     def descend(self, groups: pa.Array, vectors: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         """Level by level: the rows that pass a cut, the nodes they enter and their values at the cut."""
-        values, starts = vectors.values.to_numpy(), vectors.offsets.to_numpy()
+        values = vectors.values.to_numpy()
+        starts = vectors.offsets.to_numpy()
         nodes = self.roots(groups.to_numpy())
         rows = np.flatnonzero(nodes != UNDIVIDED)
         nodes = nodes[rows]
@@ -102,7 +103,8 @@ def fit_cells(rows: DataFrame, cell_rows: int) -> CellMap | None:
         return None
     roots = np.zeros(large.num_rows, _NODE)
     roots["size"] = large["count"].to_numpy()
-    cell_map, n_settled = CellMap(large["group"].to_numpy(), roots, cell_rows), 0
+    cell_map = CellMap(large["group"].to_numpy(), roots, cell_rows)
+    n_settled = 0
     while (rates := _sampling_rates(cell_map, n_settled)).any():
         n_settled = len(cell_map.nodes)
         cell_map = _measured(_deepened(cell_map, rows, rates), rows)
@@ -174,7 +176,9 @@ def _choose_cuts(sample: np.ndarray) -> np.ndarray:
             axis = clipped.var(axis=0).argmax()
             threshold = clipped[:, axis].mean()
             if clipped[:, axis].min() <= threshold < clipped[:, axis].max():
-                node["axis"], node["threshold"], node["low"] = axis, threshold, len(parts)
+                node["axis"] = axis
+                node["threshold"] = threshold
+                node["low"] = len(parts)
                 parts += [part[part[:, axis] <= threshold], part[part[:, axis] > threshold]]
         parts[len(nodes)] = None
         nodes.append(node)
@@ -188,7 +192,8 @@ def _measured(cell_map: CellMap, rows: DataFrame) -> CellMap:
     toward_cut[nodes["low"][nodes["low"] > 0] + 1] = -1
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, edges = np.zeros(len(toward_cut), np.int64), np.full(len(toward_cut), -np.inf)
+        sizes = np.zeros(len(toward_cut), np.int64)
+        edges = np.full(len(toward_cut), -np.inf)
         for batch in batches:
             for _, entered, at_cut in cell_map.descend(batch["group"], batch["features"]):
                 np.add.at(sizes, entered, 1)

@@ -140,7 +140,8 @@ def approximate_areas(cases: DataFrame, pools: DataFrame, key: str, tolerance: f
         return F.col(f"{name}_error") * (1 + tolerance) <= tolerance * F.col(name)
 
     accurate = certain("auc") & certain("avg_precision")
-    areas, doubtful = estimates.filter(accurate).drop("auc_error", "avg_precision_error"), estimates.filter(~accurate)
+    areas = estimates.filter(accurate).drop("auc_error", "avg_precision_error")
+    doubtful = estimates.filter(~accurate)
     if doubtful.isEmpty():
         return areas
     disputed = pooled.join(broadcast_if_small(doubtful.select(key)), key, "left_semi")

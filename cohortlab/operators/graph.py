@@ -59,7 +59,8 @@ def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:
     and the result prove to be within the broadcast bounds, they are walked at once and broadcast.
     Otherwise each level is a join.
     """
-    roots, edges = roots.select("root").distinct(), edges.select("source", "target").distinct()
+    roots = roots.select("root").distinct()
+    edges = edges.select("source", "target").distinct()
     both = collect_if_small(edges.unionByName(roots, allowMissingColumns=True))
     walked = None if both is None else _walk(both)
     if walked is not None:

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortlab.functions.draws import DEFAULT_SEED, seeded_hash, uniform
-from cohortlab.functions.vectors import to_lists, to_matrix
-from cohortlab.operators.cells import UNDIVIDED, CellMap, cell_of, fit_cells
+from cohortlab.operators.cell_search import with_finds, with_onward_cells
+from cohortlab.operators.cells import CellMap, cell_of, fit_cells
 from cohortlab.operators.windows import top_per_group
 from cohortlab.runtime import broadcast_if_small, materialize, task_count
 
@@ -32,9 +31,6 @@ POWERS = {"euclidean": 2, "manhattan": 1, "minkowski": 2}
 
 CELL_ROWS = 4096
 QUERIES_PER_TASK = 4096
-_QUERIES_PER_TILE = 32
-_VALUES_PER_STEP = 2**20
-_ROUNDING = 1e-9
 
 
 def with_metrics(queries: DataFrame, *metrics: str) -> DataFrame:
@@ -96,34 +92,27 @@ class NeighbourIndex:
         self, visits: DataFrame, carried: Sequence[str], onward_map: CellMap | None = None, slack: float = 0.0
     ) -> DataFrame:
         """Bring queries and cells together. With ``onward_map``, also name the cells to visit next."""
-        keys, k = [*self.by, "cell"], self.k
-        demand = visits.groupBy(*keys).agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("n_shards"))
-        own_shard = F.array(F.pmod(F.xxhash64("id"), "n_shards"))
-        every_shard = F.sequence(F.lit(0), F.col("n_shards") - 1)
-        both_sides = visits.unionByName(self.corpus, allowMissingColumns=True).join(broadcast_if_small(demand), keys)
-        sharded = both_sides.withColumn(
-            "shard", F.explode(F.when(F.col("neighbour").isNull(), own_shard).otherwise(every_shard))
-        )
-
+        tasks = self._with_shards(visits)
         results = [*carried, F.array(F.struct(F.col("radius").alias("distance"), "neighbour")).alias("found")]
         if onward_map is not None:
             results += ["group", "features", "radius", F.array("cell").alias("cells")]
-        schema = sharded.select(*results).schema.toNullable()
-        arrow_schema = to_arrow_schema(schema)
+        schema = tasks.select(*results).schema.toNullable()
+        settings = (to_arrow_schema(schema), self.k, onward_map, slack)
 
-        def search_cell(rows: pa.Table) -> pa.Table:
-            cell = rows.filter(rows["neighbour"].is_valid())
-            cell = cell.take(pc.sort_indices(pc.struct_field(cell["neighbour"], "neighbour_id")))
-            parts = [arrow_schema.empty_table()]
-            for metric in rows["metric"].drop_null().unique().to_pylist() if cell.num_rows else ():
-                queries = _with_finds(rows.filter(pc.equal(rows["metric"], metric)), cell, k, POWERS[metric])
-                if onward_map is not None:
-                    queries = queries.append_column("cells", _onward_cells(queries, onward_map, POWERS[metric], slack))
-                parts.append(queries.select(arrow_schema.names).cast(arrow_schema))
-            return pa.concat_tables(parts)
+        keys = [*self.by, "cell", "shard"]
+        # A fixed number of partitions keeps Spark from merging tasks that are small in bytes but long in time.
+        grouped = tasks.repartition(task_count(visits.sparkSession), *keys).groupBy(*keys)
+        return grouped.applyInArrow(lambda rows: _search_cell(rows, *settings), schema)
 
-        tasks = sharded.repartition(task_count(visits.sparkSession), *keys, "shard")
-        return tasks.groupBy(*keys, "shard").applyInArrow(search_cell, schema)
+    def _with_shards(self, visits: DataFrame) -> DataFrame:
+        """Salt busy cells: each visit goes to one ``shard`` of its cell, and the cell's rows go to all."""
+        keys = [*self.by, "cell"]
+        demand = visits.groupBy(*keys).agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("n_shards"))
+        both_sides = visits.unionByName(self.corpus, allowMissingColumns=True).join(broadcast_if_small(demand), keys)
+        own_shard = F.array(F.pmod(F.xxhash64("id"), "n_shards"))
+        every_shard = F.sequence(F.lit(0), F.col("n_shards") - 1)
+        shards = F.when(F.col("neighbour").isNull(), own_shard).otherwise(every_shard)
+        return both_sides.withColumn("shard", F.explode(shards)).drop("n_shards")
 
 
 def neighbour_graph(
@@ -140,98 +129,16 @@ def _with_routing(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.withColumns({"group": group, "draw": uniform(DEFAULT_SEED, "cell", "id")})
 
 
-def _with_finds(queries: pa.Table, cell: pa.Table, k: int, power: int) -> pa.Table:
-    """Add each query's best rows of this cell as ``found``, and shrink its ``radius`` to the k-th."""
-    points, vectors = to_matrix(queries["features"]), to_matrix(cell["features"])
-    radius = queries["radius"].to_numpy().copy()
-    lower_bounds = _LowerBounds(points, vectors, power)
-    counts, rows, distances = [], [], []
-    for start in range(0, len(points), _QUERIES_PER_TILE):
-        tile = slice(start, start + _QUERIES_PER_TILE)
-        query, row, distance = _closest(points[tile], radius[tile], vectors, lower_bounds(points[tile]), k, power)
-        counts.append(np.bincount(query, minlength=len(points[tile])))
-        rows.append(row)
-        distances.append(distance)
-    counts, rows, distances = map(np.concatenate, (counts, rows, distances))
-    radius[counts == k] = distances[np.cumsum(counts)[counts == k] - 1]
-    neighbours = cell["neighbour"].combine_chunks().take(rows)
-    found = to_lists(pa.StructArray.from_arrays([distances, neighbours], ["distance", "neighbour"]), counts)
-    return queries.drop_columns("radius").append_column("radius", [radius]).append_column("found", found)
-
-
-class _LowerBounds:
-    """Cheap lower bounds on ``sum(|difference|**power)`` from points to a cell's vectors.
-
-    Squared differences come from one matrix product, lowered to cover its rounding. They also bound
-    absolute differences on axes that span at most 1; only wider axes are then subtracted directly.
-    """
-
-    def __init__(self, points: np.ndarray, vectors: np.ndarray, power: int):
-        self._direct = (np.ptp(np.vstack([points, vectors]), axis=0) > 1) & (power == 1)
-        self._direct_values = vectors[:, self._direct].T.copy()
-        self._origin = vectors[len(vectors) // 2]
-        centred, norms = self._centred(vectors)
-        self._factors = np.column_stack([-2 * centred, np.ones(len(vectors)), norms]).T
-
-    def _centred(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        centred = (vectors - self._origin)[:, ~self._direct]
-        return centred, (centred**2).sum(axis=1) * (1 - _ROUNDING)
-
-    def __call__(self, points: np.ndarray) -> np.ndarray:
-        centred, norms = self._centred(points)
-        bounds = np.column_stack([centred, norms, np.ones(len(points))]) @ self._factors
-        gaps = np.empty_like(bounds)
-        for ours, theirs in zip(points[:, self._direct].T, self._direct_values, strict=True):
-            bounds += np.abs(np.subtract.outer(ours, theirs, out=gaps), out=gaps)
-        return bounds
-
-
-def _closest(
-    points: np.ndarray, radius: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int, power: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to k (point, vector, distance) triples per point within its radius; ties go to earlier vectors.
-
-    The bounds only rule vectors out. Distances come from direct differences, so zeros and ties are exact.
-    """
-
-    def power_sums(query: np.ndarray, row: np.ndarray) -> np.ndarray:
-        n_steps = 1 + len(query) * points.shape[1] // _VALUES_PER_STEP
-        steps = zip(np.array_split(query, n_steps), np.array_split(row, n_steps), strict=True)
-        return np.concatenate([(np.abs(points[ours] - vectors[theirs]) ** power).sum(axis=1) for ours, theirs in steps])
-
-    reach = radius**power
-    crowded = np.flatnonzero(np.count_nonzero(bounds <= reach[:, None], axis=1) > 4 * k)
-    if len(crowded):
-        reached = power_sums(crowded.repeat(k), _promising(bounds, k)[crowded].ravel()).reshape(-1, k).max(axis=1)
-        reach[crowded] = np.minimum(reach[crowded], reached)
-    query, row = np.divmod(np.flatnonzero(~(bounds > reach[:, None] * (1 + _ROUNDING))), len(vectors))
-    distance = power_sums(query, row) ** (1 / power)
-    order = np.lexsort((distance, query))
-    rank = np.arange(len(query)) - np.searchsorted(query, query)
-    best = order[(rank < k) & (distance[order] <= radius[query])]
-    return query[best], row[best], distance[best]
-
-
-def _promising(bounds: np.ndarray, k: int) -> np.ndarray:
-    """Per point, k vectors with nearly the lowest bounds. The minima of slices cost far less than a partial sort."""
-    n_slices = 4 * k
-    length = bounds.shape[1] // n_slices
-    slices = bounds[:, : n_slices * length].reshape(-1, n_slices, length)
-    leaders = slices.argmin(axis=2) + length * np.arange(n_slices)
-    order = np.take_along_axis(bounds, leaders, axis=1).argpartition(k - 1, axis=1)
-    return np.take_along_axis(leaders, order[:, :k], axis=1)
-
-
-def _onward_cells(queries: pa.Table, cell_map: CellMap, power: int, slack: float) -> pa.ListArray:
-    """For queries that share a home cell: the other cells that reach into each one's radius."""
-    home = queries["cell"][0].as_py()
-    askers, cells = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    if home != UNDIVIDED:
-        root = int(cell_map.roots(queries["group"][:1].to_numpy())[0])
-        reach = (queries["radius"].to_numpy() / (1 + slack)) ** power * (1 + _ROUNDING)
-        for cell, rows in cell_map.cells_within(root, to_matrix(queries["features"]), reach, power):
-            if cell != home:
-                askers.append(rows)
-                cells.append(np.full(len(rows), cell))
-    askers, cells = np.concatenate(askers), np.concatenate(cells)
-    return to_lists(cells[np.argsort(askers)], np.bincount(askers, minlength=queries.num_rows))
+def _search_cell(rows: pa.Table, schema: pa.Schema, k: int, onward_map: CellMap | None, slack: float) -> pa.Table:
+    """Answer the queries among a task's rows from the corpus rows among them."""
+    cell = rows.filter(rows["neighbour"].is_valid())
+    if cell.num_rows in (0, rows.num_rows):
+        return schema.empty_table()
+    cell = cell.take(pc.sort_indices(pc.struct_field(cell["neighbour"], "neighbour_id")))
+    answers = []
+    for metric in rows["metric"].drop_null().unique().to_pylist():
+        queries = with_finds(rows.filter(pc.equal(rows["metric"], metric)), cell, k, POWERS[metric])
+        if onward_map is not None:
+            queries = with_onward_cells(queries, onward_map, POWERS[metric], slack)
+        answers.append(queries.select(schema.names).cast(schema))
+    return pa.concat_tables(answers)

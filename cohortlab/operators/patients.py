@@ -12,7 +12,9 @@ from cohortlab.vocabulary import SCREENING
 # The graph's own names for its classes and properties.
 PATIENT, TEST, QUESTION = "paziente", "test", "domanda"
 DID_TEST, HAS_QUESTION = "did_test", "has_question"
-IS_AUTISTIC, QUESTION_NUMBER, REPLY = "isAutistic", "NumQuestion", "Risposta"
+IS_AUTISTIC = "isAutistic"
+QUESTION_NUMBER = "NumQuestion"
+REPLY = "Risposta"
 
 
 class ScreeningGraph:

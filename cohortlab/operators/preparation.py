@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from cohortlab.errors import DataError
 from cohortlab.functions.arrays import constant
-from cohortlab.functions.text import column, number
-from cohortlab.operators.cleaning import LabelCounts, count_labels, count_true, data_rows, with_label
+from cohortlab.functions.text import column, number, zero_or_one
+from cohortlab.operators.cleaning import LabelCounts, count_labels, count_true, data_rows
 from cohortlab.operators.profiling import cells_of, column_profiles, count_values
-from cohortlab.runtime import local_frame, materialize
+from cohortlab.questionnaire import LABEL
+from cohortlab.runtime import background, local_frame, materialize
 
 # Beyond this many indicators a column is an identifier or free text rather than a category.
 MAX_INDICATORS = 100_000
@@ -136,8 +137,11 @@ class EncodedTable:
     def fit(cls, table: DataFrame, features: Sequence[str]) -> Self:
         """Fit the preparation on all data rows, also those with an invalid label, and apply it."""
         rows = data_rows(table)
-        preparation = Preparation.fit(rows, features)
-        return cls(with_label(rows).select("id", preparation.vector(), "label"), preparation, count_labels(table))
+        with background(table.sparkSession) as start:
+            label_counts = start(count_labels, table)
+            preparation = Preparation.fit(rows, features)
+        encoded = rows.select("id", preparation.vector(), zero_or_one(LABEL).alias("label"))
+        return cls(encoded, preparation, label_counts.result())
 
     def stored(self) -> Self:
         """The same table, encoded once for jobs that read it several times."""

@@ -183,7 +183,8 @@ def fold_statistics(winners: DataFrame) -> DataFrame:
 
 def stability(winners: DataFrame) -> DataFrame:
     """Of :func:`best_configs`, how much the folds disagree, graded as a ``band``."""
-    lowest, highest = F.array_min("val_scores"), F.array_max("val_scores")
+    lowest = F.array_min("val_scores")
+    highest = F.array_max("val_scores")
     variation = F.try_divide(100 * F.col("std_val"), F.col("mean_val"))
     bands = [F.when(comparable(variation) < limit, band) for band, limit in STABILITY_BANDS.items()]
     return winners.select(

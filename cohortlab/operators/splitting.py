@@ -49,7 +49,8 @@ def planned_sizes(rows: DataFrame, train_percents: Sequence[int]) -> DataFrame:
     """``n_rows`` per training share, ``split`` and class, and the ``n_synthetic`` that would balance it."""
     sizes = class_sizes(rows).withColumn("train_percent", F.explode(F.lit(list(train_percents))))
     quotas = class_quotas(sizes, F.col("train_percent")).filter(F.col("n_class") > 0)
-    training, n_train = F.col("split") == "train", F.col("n_train")
+    training = F.col("split") == "train"
+    n_train = F.col("n_train")
     return quotas.withColumn("split", F.explode(F.lit(["train", "test"]))).select(
         "train_percent",
         "split",

@@ -18,7 +18,8 @@ def stream_form_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def stream_screening_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The study table after all new and corrected forms have been applied to a copy of it."""
-    forms, screenings = stream_table(spark, data_dir, "intake_forms"), read_table(spark, data_dir, "screenings")
+    forms = stream_table(spark, data_dir, "intake_forms")
+    screenings = read_table(spark, data_dir, "screenings")
     return ScreeningUpsert(forms, OutputFolder.given_or_new(spark, output_dir), screenings).catch_up()
 
 
@@ -30,7 +31,8 @@ def stream_answer_means(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def stream_knn_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every arrived form, scored by the vote of its five nearest labelled respondents."""
-    forms, study = stream_table(spark, data_dir, "intake_forms"), Dataset.screenings(spark, data_dir)
+    forms = stream_table(spark, data_dir, "intake_forms")
+    study = Dataset.screenings(spark, data_dir)
     return NeighbourScoring(forms, OutputFolder.given_or_new(spark, output_dir), study).catch_up()
 
 
@@ -42,5 +44,6 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stream_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each run's daily and cumulative precision and recall, over all arrived cases."""
-    cases, runs = stream_table(spark, data_dir, "holdout_scores"), read_table(spark, data_dir, "experiment_runs")
+    cases = stream_table(spark, data_dir, "holdout_scores")
+    runs = read_table(spark, data_dir, "experiment_runs")
     return RunMonitor(cases, OutputFolder.given_or_new(spark, output_dir), runs).catch_up()

@@ -4,7 +4,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -106,6 +106,17 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
 
 
+@contextmanager
+def background(spark: SparkSession, parallelism: int = CONCURRENT_ACTIONS) -> Iterator[Callable[..., Future]]:
+    """A function that starts a Spark action in another thread, under the caller's job group and pool."""
+    with ThreadPoolExecutor(parallelism) as pool:
+        try:
+            yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+        except BaseException:
+            pool.shutdown(cancel_futures=True)
+            raise
+
+
 def concurrently(
     spark: SparkSession,
     action: Callable[[Item], Result],
@@ -113,6 +124,6 @@ def concurrently(
     parallelism: int = CONCURRENT_ACTIONS,
 ) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(parallelism) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with background(spark, parallelism) as start:
+        futures = [start(action, item) for item in items]
         return [future.result() for future in futures]

@@ -120,7 +120,8 @@ class _Document:
             self._property(subject, child, _base(child, base))
 
     def _property(self, subject: str, element: Element, base: str) -> None:
-        predicate, parse_type = _iri(element.tag), _syntax(element, "parseType")
+        predicate = _iri(element.tag)
+        parse_type = _syntax(element, "parseType")
         target = self._named(element, "resource", base)
         if parse_type == "Collection":
             for item in element:
@@ -149,7 +150,8 @@ class _Document:
         return {iri: value for iri, value in named if iri not in _SYNTAX_ATTRIBUTES and _XML not in iri}
 
     def _named(self, element: Element, attribute: str, base: str) -> str | None:
-        iri, label = _syntax(element, attribute), _syntax(element, "nodeID")
+        iri = _syntax(element, attribute)
+        label = _syntax(element, "nodeID")
         if iri is not None:
             return _resolve(base, iri)
         return None if label is None else f"{self._blank_prefix}-{label}"

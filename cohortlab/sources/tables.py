@@ -59,7 +59,7 @@ def read_files(spark: SparkSession, folder: str, dataset_format: str | None = No
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     # The scan passes over files of zero bytes. Its listing has them, and they must be reported too.
-    listed = local_frame(spark, zip(files.inputFiles()), "path string")
+    listed = local_frame(spark, [(uri.replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string")
     files = files.unionByName(listed.join(files, "path", "left_anti"), allowMissingColumns=True)
     return files.select(
         F.xxhash64("path").alias("file_id"),

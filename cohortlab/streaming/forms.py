@@ -10,7 +10,7 @@ from cohortlab.operators.cleaning import with_label
 from cohortlab.operators.neighbours import NeighbourIndex
 from cohortlab.operators.preparation import EncodedTable
 from cohortlab.operators.profiling import group_means
-from cohortlab.questionnaire import ANSWER_MEANS, ANSWERS, KNOWN_COLUMNS, LABEL
+from cohortlab.questionnaire import ANSWER_MEANS, ANSWERS, FEATURES, KNOWN_COLUMNS, LABEL
 from cohortlab.runtime import cached, materialize
 from cohortlab.sources.datasets import Dataset
 from cohortlab.sources.sinks import OutputFolder
@@ -102,7 +102,8 @@ class NeighbourScoring(StreamJob):
         self.scores = BatchTable(self.spark, output.entry("form_scores"))
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.select(F.col("submission_id").alias("id"), self.preparation.vector()).dropDuplicates(["id"])
+        forms = source.select("submission_id", *FEATURES).dropDuplicates(["submission_id"])
+        return forms.select(F.col("submission_id").alias("id"), self.preparation.vector())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.scores.write(self.model.transform(materialize(batch)).withColumnRenamed("id", "submission_id"), batch_id)

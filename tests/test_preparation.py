@@ -9,7 +9,7 @@ from cohortlab.errors import DataError
 from cohortlab.functions.text import number
 from cohortlab.operators import preparation as preparation_module
 from cohortlab.operators.cleaning import LabelCounts, count_labels
-from cohortlab.operators.preparation import Preparation, encode_each
+from cohortlab.operators.preparation import EncodedTable, Preparation, encode_each
 from cohortlab.operators.profiling import approximate_cardinalities, column_kinds, means_side_by_side
 from cohortlab.queries.preparation import feature_dictionary, prepare_features
 from cohortlab.runtime import local_frame
@@ -74,6 +74,11 @@ def test_vectors_carry_their_slot_names(spark, small_tables):
     assert prepare_features(spark, small_tables).schema["features"].metadata["names"] == names
 
 
+def test_a_feature_named_label_is_not_mistaken_for_the_label(spark):
+    table = local_frame(spark, [(1, "7", "0")], "id bigint, label string, class_asd string")
+    assert tuples(EncodedTable.fit(table, ["label"]).labelled) == [(1, [7], 0)]
+
+
 def test_each_data_set_gets_its_own_encoding(spark):
     rows = [(1, 1, ["3", "b"]), (1, 2, [None, "a"]), (1, 3, ["5", None]), (2, 1, ["?"]), (2, 2, ["3"])]
     encoded = encode_each(local_frame(spark, rows, "file int, id int, texts array<string>"), "file")
