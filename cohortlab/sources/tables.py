@@ -1,6 +1,7 @@
 """The study's Parquet tables and folders of whole files, read at once or as streams."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,8 @@ def read_files(spark: SparkSession, folder: str, dataset_format: str | None = No
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     # The scan passes over files of zero bytes. Its listing has them, and they must be reported too.
-    listed = local_frame(spark, [(uri.replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string")
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = local_frame(spark, zip(paths), "path string")
     files = files.unionByName(listed.join(files, "path", "left_anti"), allowMissingColumns=True)
     return files.select(
         F.xxhash64("path").alias("file_id"),
