@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.errors import DataError
 from cohortlab.functions.draws import DEFAULT_SEED
+from cohortlab.functions.naming import DATASET_FORMATS
 from cohortlab.models.forest import RandomForest
 from cohortlab.models.knn import NearestNeighbours
 from cohortlab.models.svm import SupportVectors
@@ -179,7 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     seeded, formatted, dataset, tuned = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     seeded.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of every random draw")
-    formatted.add_argument("--format", type=str.lower, choices=("raw", "factors"), default="raw")
+    formatted.add_argument("--format", type=str.lower, choices=DATASET_FORMATS, default="raw")
     dataset.add_argument("--tag", help="name of the data set in file names and the log (default: the file's stem)")
     dataset.add_argument("--exclude", nargs="+", default=(), metavar="COLUMN", help="columns that are no features")
     dataset.add_argument("--single-line", action="store_true", help="no CSV field holds a line break, so split files")

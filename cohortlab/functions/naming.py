@@ -3,13 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DATASET_FORMATS = ("raw", "factors")
+
 # Model name -> prefix of its output files.
 FILE_PREFIXES = {"KNN": "knn", "SVM": "svm", "RandomForest": "rf"}
 
 
 def dataset_format() -> Column:
     """The ``dataset_format`` column in lower case; null means ``raw``."""
-    return F.coalesce(F.lower("dataset_format"), F.lit("raw"))
+    given = F.coalesce("dataset_format", F.lit("raw"))
+    # The first use of lower() costs every JVM seconds to load Unicode tables, which the usual formats do not need.
+    usual = [F.when(given.rlike(rf"(?i)\A{name}\z"), name) for name in DATASET_FORMATS]
+    return F.coalesce(*usual, F.lower(given))
 
 
 def _file_safe(text: Column) -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.naming import dataset_format
 from cohortlab.functions.text import is_header_line, number
 from cohortlab.questionnaire import CSV_LABEL, CSV_NAMES, FACTOR_PREFIX, KNOWN_COLUMNS, LABEL
 
@@ -69,7 +70,7 @@ def with_layout(files: DataFrame) -> DataFrame:
     named = files.withColumn("names", first_record).withColumn(
         "names", F.when(F.col("names") != "", _fields(F.col("names"))).otherwise(no_names)
     )
-    declared_factors = F.col("dataset_format").rlike(r"(?i)\Afactors\z")
+    declared_factors = dataset_format() == "factors"
     unlabelled = ~F.array_contains("names", CSV_LABEL)
     layout = (
         F.when(F.size("names") == 0, "empty")
