@@ -151,6 +151,7 @@ def _deepened(cell_map: CellMap, rows: DataFrame, rates: np.ndarray) -> CellMap:
         return pa.table({"leaf": leaf["leaf"][:1], "nodes": [_choose_cuts(to_matrix(leaf["features"])).tobytes()]})
 
     samples = rows.select("group", "features", "draw").mapInArrow(sample, "leaf bigint, features array<double>")
+    # The sampling rates bound both a leaf's sample and the nodes of all branches together.
     branches = samples.groupBy("leaf").applyInArrow(cut, "leaf bigint, nodes binary").collect()
     parts, n_nodes = [cell_map.nodes.copy()], len(cell_map.nodes)
     for leaf, stored in sorted(branches):

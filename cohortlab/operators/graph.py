@@ -59,14 +59,17 @@ def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:
     and the result prove to be within the broadcast bounds, they are walked at once and broadcast.
     Otherwise each level is a join.
     """
-    roots = roots.select("root").distinct()
-    edges = edges.select("source", "target").distinct()
-    both = collect_if_small(edges.unionByName(roots, allowMissingColumns=True))
-    walked = None if both is None else _walk(both)
+    both = edges.select("source", "target").unionByName(roots.select("root"), allowMissingColumns=True)
+    both = materialize(both.distinct())
+    collected = collect_if_small(both)
+    walked = None if collected is None else _walk(collected)
     if walked is not None:
         return F.broadcast(local_frame(roots.sparkSession, walked, "root string, node string, depth int"))
+    return _join_levels(both.select("root").dropna(), both.drop("root").dropna())
 
-    edges = materialize(edges)
+
+def _join_levels(roots: DataFrame, edges: DataFrame) -> DataFrame:
+    """Breadth-first search by joins, checkpointed at every level."""
     found = frontier = materialize(roots.select("root", F.col("root").alias("node"), F.lit(0).alias("depth")))
     depth = 0
     while not frontier.isEmpty():

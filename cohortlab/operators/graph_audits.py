@@ -98,6 +98,7 @@ def disjointness_violations(graph: Graph) -> DataFrame:
     axioms = graph.typed([OWL + "AllDisjointClasses"], "axiom")
     heads = graph.links(OWL + "members", "axiom", "head").join(axioms, "axiom", "left_semi")
     listed = broadcast_if_small(graph.list_items(heads).filter("is_iri").select("head", F.col("item").alias("class")))
+    # An entity's classes within one list are no more than the list, and each pair of them is a finding.
     clashes = (
         graph.members(listed)
         .join(listed, "class")

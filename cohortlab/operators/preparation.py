@@ -106,6 +106,7 @@ class Preparation:
 
 
 def _fill_values(counts: DataFrame, columns: Sequence[str], numeric_only: bool) -> dict[str, float]:
+    """Each column's mode, from one collected row per column."""
     profiles = dict.fromkeys(columns, Row(kind="numeric", mode=0.0))
     profiles.update((profile.column_name, profile) for profile in column_profiles(counts).collect())
     return {
@@ -114,6 +115,7 @@ def _fill_values(counts: DataFrame, columns: Sequence[str], numeric_only: bool)
 
 
 def _categories(counts: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Each column's sorted texts. Too many are refused rather than cut off."""
     wanted = counts.filter(F.col("column_name").isin(list(columns)) & F.col("val").isNotNull())
     found = wanted.select("column_name", "val").limit(MAX_INDICATORS + 1).collect()
     categories = {name: [] for name in columns}

@@ -86,11 +86,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def collect_if_small(frame: DataFrame) -> pa.Table | None:
-    """All rows of a frame that is within the broadcast bounds, otherwise ``None``."""
-    table = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    fits = table.num_rows <= MAX_BROADCAST_ROWS and table.nbytes <= MAX_BROADCAST_BYTES
-    return table if fits else None
+def collect_if_small(stored: DataFrame) -> pa.Table | None:
+    """All rows of a flat, stored frame if the executors find it within the broadcast bounds, otherwise ``None``."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in stored.dtypes if kind == "string"]
+    n_rows, n_bytes = stored.agg(F.count("*"), F.sum(sum(texts, F.lit(8 * len(stored.columns))))).first()
+    return stored.toArrow() if n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES else None
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
