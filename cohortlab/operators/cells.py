@@ -5,6 +5,7 @@ Spark then measures every cell on all rows. The cuts tell a row its cell, and te
 other cells can hold anything within a given distance.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -23,6 +24,7 @@ MAX_NODES = 2**21
 _MAX_GROUPS = MAX_NODES // 8
 _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE = 2**16
+_SAMPLE_SCHEMA = "leaf bigint, draw double, features array<double>"
 _NODE = np.dtype([("axis", "i4"), ("threshold", "f8"), ("low", "i8"), ("edge", "f8"), ("size", "i8")])
 
 
@@ -145,12 +147,13 @@ def _deepened(cell_map: CellMap, rows: DataFrame, rates: np.ndarray) -> CellMap:
         for batch in batches:
             leaves = cell_map.leaves(batch["group"], batch["features"])
             drawn = (leaves != UNDIVIDED) & (batch["draw"].to_numpy() < rates[leaves])
-            yield pa.record_batch({"leaf": leaves, "features": batch["features"]}).filter(drawn)
+            yield pa.record_batch({"leaf": leaves, "draw": batch["draw"], "features": batch["features"]}).filter(drawn)
 
     def cut(leaf: pa.Table) -> pa.Table:
-        return pa.table({"leaf": leaf["leaf"][:1], "nodes": [_choose_cuts(to_matrix(leaf["features"])).tobytes()]})
+        nodes = _choose_cuts(to_matrix(leaf.sort_by("draw")["features"]))
+        return pa.table({"leaf": leaf["leaf"][:1], "nodes": [nodes.tobytes()]})
 
-    samples = rows.select("group", "features", "draw").mapInArrow(sample, "leaf bigint, features array<double>")
+    samples = rows.select("group", "features", "draw").mapInArrow(sample, _SAMPLE_SCHEMA)
     # The sampling rates bound both a leaf's sample and the nodes of all branches together.
     branches = samples.groupBy("leaf").applyInArrow(cut, "leaf bigint, nodes binary").collect()
     parts, n_nodes = [cell_map.nodes.copy()], len(cell_map.nodes)
@@ -169,20 +172,22 @@ def _choose_cuts(sample: np.ndarray) -> np.ndarray:
 
     Each axis is clipped to its middle three quarters first, so outliers cannot claim cells.
     """
-    parts, nodes = [sample], []
-    for part in parts:
+    pending = deque([sample])
+    nodes = []
+    while pending:
+        part = pending.popleft()
         node = np.zeros((), _NODE)
-        if len(part) > _SAMPLE_PER_CELL:
-            clipped = part.clip(*np.quantile(part, [1 / 8, 7 / 8], axis=0, method="nearest"))
-            axis = clipped.var(axis=0).argmax()
-            threshold = clipped[:, axis].mean()
-            if clipped[:, axis].min() <= threshold < clipped[:, axis].max():
-                node["axis"] = axis
-                node["threshold"] = threshold
-                node["low"] = len(parts)
-                parts += [part[part[:, axis] <= threshold], part[part[:, axis] > threshold]]
-        parts[len(nodes)] = None
         nodes.append(node)
+        if len(part) <= _SAMPLE_PER_CELL:
+            continue
+        clipped = part.clip(*np.quantile(part, [1 / 8, 7 / 8], axis=0, method="nearest"))
+        axis = clipped.var(axis=0).argmax()
+        threshold = clipped[:, axis].mean()
+        if clipped[:, axis].min() <= threshold < clipped[:, axis].max():
+            node["axis"] = axis
+            node["threshold"] = threshold
+            node["low"] = len(nodes) + len(pending)
+            pending += [part[part[:, axis] <= threshold], part[part[:, axis] > threshold]]
     return np.stack(nodes)
 
 

@@ -1,11 +1,12 @@
 """An exact k-nearest-neighbour join that compares each query with nearby rows only.
 
 1. Of equal corpus vectors only the k lowest ids stay, since no other copy can be anyone's neighbour.
+   If most queries are copies, they are searched for once too.
 2. The corpus is partitioned into bounded cells of vector space.
 3. Each query is shuffled to its own cell. The k-th distance found there is its search radius.
 4. It is then shuffled to the other cells that reach into that radius, and the finds are merged.
 
-Neither side is broadcast or collected. A cell that attracts many queries is copied to as many tasks
+Neither queries nor corpus are broadcast. A cell that attracts many queries is copied to as many tasks
 as they need, so every task holds one cell and a bounded share of its queries.
 """
 
@@ -20,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cohortlab.functions.draws import DEFAULT_SEED, seeded_hash, uniform
+from cohortlab.functions.draws import DEFAULT_SEED, uniform
 from cohortlab.operators.cell_search import with_finds, with_onward_cells
 from cohortlab.operators.cells import CellMap, cell_of, fit_cells
+from cohortlab.operators.copies import fingerprint, merge_copies, mostly_copies
 from cohortlab.operators.windows import top_per_group
 from cohortlab.runtime import broadcast_if_small, materialize, task_count
 
@@ -56,9 +58,7 @@ class NeighbourIndex:
         With ``by``, a query finds only rows that agree with it in those columns.
         """
         carried = [F.col(name).alias(f"neighbour_{name}") for name in corpus.columns if name not in (*by, "features")]
-        # A fingerprint of 128 bits tells vectors apart, and sorts much faster than they do.
-        fingerprint = [seeded_hash(DEFAULT_SEED, half, "features") for half in ("high", "low")]
-        copies = top_per_group(corpus, [*fingerprint, *by], ["id"], k)
+        copies = top_per_group(corpus, [*fingerprint().values(), *by], ["id"], k)
         kept = _with_routing(copies, by).select(*by, "group", "draw", "features", F.struct(*carried).alias("neighbour"))
         kept = materialize(kept)
         cell_map = fit_cells(kept, cell_rows)
@@ -75,6 +75,15 @@ class NeighbourIndex:
         A positive ``slack`` visits fewer cells. Every distance is then still true, and at most
         ``1 + slack`` times that of the exact neighbour in its place.
         """
+        keys = ["metric", *self.by]
+        if not mostly_copies(queries, keys):
+            return self.search_each(queries, slack)
+        answers = self.search_each(merge_copies(queries, keys).withColumns(fingerprint()), slack).drop("id", "n_rows")
+        askers = queries.withColumns(fingerprint()).drop("features")
+        return askers.join(broadcast_if_small(answers), [*fingerprint(), *keys]).drop(*fingerprint())
+
+    def search_each(self, queries: DataFrame, slack: float = 0.0) -> DataFrame:
+        """Like :meth:`search`, but without first checking whether equal queries are worth merging."""
         carried = [name for name in queries.columns if name != "features"]
         routed = _with_routing(queries, self.by).select(
             *carried, "group", "features", cell_of(self.cell_map).alias("cell"), F.lit(math.inf).alias("radius")

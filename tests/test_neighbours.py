@@ -23,6 +23,7 @@ SHAPES = {
     "many ties": _questionnaires,
     "continuous": lambda chance, n: chance.normal(size=(n, 4)) * [0.1, 1, 5, 0.3],
     "a third are copies": lambda chance, n: _questionnaires(chance, n) * (np.arange(n) % 3 > 0)[:, None],
+    "most are copies": lambda chance, n: _questionnaires(chance, n) * (np.arange(n) % 4 == 0)[:, None],
     "far from the origin": lambda chance, n: _questionnaires(chance, n) + 1e9 * (chance.random((n, 1)) < 0.97),
     "distances overflow": lambda chance, n: _questionnaires(chance, n) + 1e200 * (chance.random((n, 1)) < 0.01),
     "no axis can be cut": lambda chance, n: np.eye(150)[chance.integers(0, 150, n)],
