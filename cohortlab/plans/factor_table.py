@@ -38,7 +38,7 @@ def build_factor_table(
 ) -> FactorTable:
     """Choose the number of factors at the elbow, and write the table, the sweep and the memberships."""
     spark = dataset.rows.sparkSession
-    output.require_unread(FACTORS_FILE, dataset.rows)
+    output.require_unread(spark, FACTORS_FILE, [dataset.path] if dataset.path else [])
     inputs = FactorInputs.fit(dataset.rows, dataset.features)
     if inputs.label_counts.ok == 0:
         raise DataError("The data set has no row with a label of 0 or 1.")

@@ -1,5 +1,7 @@
 """Loading RDF/XML files into tables of statements. Unreadable files are set aside and stop nothing."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 from cohortlab.operators.graph import Graph
@@ -30,7 +32,8 @@ def merge(store: Graph, files: DataFrame, output: OutputFolder) -> DataFrame:
 
     The inputs stay as they are, so a stopped merge is simply run again.
     """
-    output.require_unread(MERGED_GRAPH, store.statements)
+    store_folders = {unquote(uri).rpartition("/")[0] for uri in store.statements.inputFiles()}
+    output.require_unread(files.sparkSession, MERGED_GRAPH, store_folders)
     return output.write_table(MERGED_GRAPH, store.merged_with(Graph.of(read_statements(files, output))))
 
 

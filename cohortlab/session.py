@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from cohortlab.runtime import is_single_machine
+
 # Results never depend on these settings; speed and disk use do.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,4 +20,7 @@ RECOMMENDED_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings, overridden by ``settings``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("cohortlab").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("cohortlab").config(map=chosen).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark

@@ -1,16 +1,18 @@
 """Writing results. A job replaces only the entries that it names inside its output folder."""
 
+import logging
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Self
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cohortlab.errors import DataError
 from cohortlab.runtime import concurrently, new_folder
 
+logger = logging.getLogger(__name__)
+
 # Spark's defaults would trim values and escape quotes with backslashes.
 _CSV_OPTIONS = {
     "header": True,
@@ -32,7 +34,9 @@ class OutputFolder:
     @classmethod
     def given_or_new(cls, spark: SparkSession, path: str | None) -> Self:
         """The folder at ``path``, or an unused one in shared storage."""
-        return cls(str(path) if path else new_folder(spark, "output"))
+        folder = cls(str(path) if path else new_folder(spark, "output"))
+        logger.info("Writing results to %s", folder.path)
+        return folder
 
     def entry(self, name: str) -> str:
         """The path of one result."""
@@ -44,11 +48,10 @@ class OutputFolder:
         entries = [status.getPath() for status in files.listStatus(root)] if files.exists(root) else []
         return [entry.getName() for entry in entries if files.exists(entry.suffix("/_SUCCESS"))]
 
-    def require_unread(self, name: str, source: DataFrame) -> None:
-        """Refuse to replace a result that the job's own input is read from."""
-        _, target = _locate(source.sparkSession, self.entry(name))
-        inside = f"{target.toUri().getPath()}/"
-        if any(f"{unquote(urlsplit(file).path)}/".startswith(inside) for file in source.inputFiles()):
+    def require_unread(self, spark: SparkSession, name: str, inputs: Iterable[str]) -> None:
+        """Refuse to replace a result that is, or holds, one of the job's own input paths."""
+        target = f"{_locate(spark, self.entry(name))[1]}/"
+        if any(f"{_locate(spark, path)[1]}/".startswith(target) for path in inputs):
             raise DataError(f"{self.entry(name)} is an input of this job; choose another output folder.")
 
     def write_csv(self, name: str, frame: DataFrame) -> None:

@@ -28,9 +28,11 @@ def _unpack(table, folder):
     return folder
 
 
-def test_factors_of_a_headerless_csv_feed_an_experiment_that_can_be_rerun(cohort, tmp_path):
+def test_factors_of_a_headerless_csv_feed_an_experiment_that_can_be_rerun(cohort, tmp_path, capsys):
     cohort.to_csv(tmp_path / "cohort.csv", header=False)
     assert _run("factors", tmp_path / "cohort.csv", tmp_path, "--fewest", 2, "--most", 2) == 0
+    assert _run("factors", tmp_path / "factors.csv", tmp_path, "--fewest", 2) == UNFIT_DATA
+    assert "is an input" in capsys.readouterr().err
     options = ("--model", "knn", "--format", "factors", "--tag", "wave #2", "--train-percent", 80)
     for _ in range(2):
         assert _run("experiment", tmp_path / "factors.csv", tmp_path, *options, "--log", tmp_path / "log") == 0

@@ -5,6 +5,7 @@ import io
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from cohortlab.errors import DataError
 from cohortlab.plans import upload_reports
@@ -96,6 +97,18 @@ def test_a_factor_csv_keeps_every_column_and_needs_the_label(spark, tmp_path):
         _dataset(spark, tmp_path, "Factor_1\n0.5\n", dataset_format="Factors")
 
 
+def test_the_first_of_two_equal_names_counts(spark, tmp_path):
+    dataset = _dataset(spark, tmp_path, "id,age,,age,Class/ASD\n1,30,x,99,1\n")
+    assert tuples(dataset.rows) == [(1, "30", "1")]
+
+
+def test_parts_with_different_headers_are_not_read_by_position(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("age,Class/ASD\n30,1\n")
+    (tmp_path / "second.csv").write_text("Class/ASD,age\n1,30\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        Dataset.read(spark, str(tmp_path))
+
+
 def test_written_csv_reads_back_unchanged(spark, output):
     rows = [(1, " padded ", "1"), (2, 'a "b",\nc\\', "0"), (3, None, "1")]
     output.write_csv("table.csv", local_frame(spark, rows, "id bigint, note string, `Class/ASD` string"))
