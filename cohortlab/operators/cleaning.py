@@ -58,7 +58,6 @@ def count_true(conditions: Iterable[Column]) -> Column:
 
 def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace text columns by numbers, and count as ``n_failed`` the values that were none."""
-    numbers = {name: number(name) for name in columns}
     n_filled = count_true(column(name).isNotNull() for name in columns)
-    parsed = rows.withColumn("n_failed", n_filled).withColumns(numbers)
-    return parsed.withColumn("n_failed", F.col("n_failed") - n_filled)
+    parsed = rows.withColumn("n_texts", n_filled).withColumns({name: number(name) for name in columns})
+    return parsed.withColumn("n_failed", F.col("n_texts") - n_filled).drop("n_texts")

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from cohortlab.functions.draws import DEFAULT_SEED, uniform
 from cohortlab.operators.cell_search import with_finds, with_onward_cells
@@ -102,10 +103,12 @@ class NeighbourIndex:
     ) -> DataFrame:
         """Bring queries and cells together. With ``onward_map``, also name the cells to visit next."""
         tasks = self._with_shards(visits)
-        results = [*carried, F.array(F.struct(F.col("radius").alias("distance"), "neighbour")).alias("found")]
+        find = StructType().add("distance", DoubleType()).add(tasks.schema["neighbour"])
+        schema = StructType([tasks.schema[name] for name in carried]).add("found", ArrayType(find))
         if onward_map is not None:
-            results += ["group", "features", "radius", F.array("cell").alias("cells")]
-        schema = tasks.select(*results).schema.toNullable()
+            travelling = [tasks.schema[name] for name in ("group", "features", "radius")]
+            schema = StructType([*schema, *travelling]).add("cells", ArrayType(LongType()))
+        schema = schema.toNullable()
         settings = (to_arrow_schema(schema), self.k, onward_map, slack)
 
         keys = [*self.by, "cell", "shard"]
