@@ -28,7 +28,7 @@ from cohortlab.runtime import spread
 from cohortlab.session import build_session
 from cohortlab.sources.datasets import Dataset
 from cohortlab.sources.sinks import OutputFolder
-from cohortlab.sources.tables import is_table, read_files, read_table, stream_table
+from cohortlab.sources.tables import BATCH_BYTES, is_table, read_files, read_table, stream_table
 from cohortlab.streaming.forms import DailyAnswerMeans, FormIngest, NeighbourScoring, ScreeningUpsert
 from cohortlab.streaming.runs import RunMonitor
 from cohortlab.streaming.uploads import UploadIngest
@@ -156,7 +156,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     tables, output = options.input, options.output
 
     def source(name: str = "intake_forms") -> DataFrame:
-        return stream_table(spark, tables, name, options.files_per_batch)
+        return stream_table(spark, tables, name, options.batch_bytes)
 
     jobs = {
         "forms": lambda: FormIngest(source(), output),
@@ -225,7 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(stream, "a folder of Parquet tables")
     command.add_argument("--job", choices=STREAM_JOBS, required=True)
     command.add_argument("--every", help='interval such as "1 minute" (default: catch up, then stop)')
-    command.add_argument("--files-per-batch", type=int, help="most input files in one batch")
+    command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most input in one batch")
     return parser
 
 

@@ -21,6 +21,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # Two appends to one folder would share a staging directory.
 _APPEND_LOCK = threading.Lock()
 
@@ -71,7 +73,7 @@ class OutputFolder:
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table, replacing an earlier one of that name, and return it as stored."""
-        _writer(frame, "overwrite").parquet(self.entry(name))
+        _writer(frame, "overwrite").option(_MARK_FINISHED, True).parquet(self.entry(name))
         return frame.sparkSession.read.schema(frame.schema).parquet(self.entry(name))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from cohortlab.questionnaire import KNOWN_COLUMNS
 from cohortlab.runtime import local_frame
 
+BATCH_BYTES = 64 * 2**30
+
 # Streams are read with a declared schema, so that a stray file cannot change it.
 STREAM_SCHEMAS = {
     "intake_forms": (
@@ -41,13 +43,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table as a stream of the files that arrive in it. A backlog is worked off in batches of bounded size."""
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a single file, but takes a pattern that matches only it.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     return reader.parquet(table_path(folder, "{" + name + "}"))

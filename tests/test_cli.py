@@ -81,5 +81,5 @@ def test_graph_audits_and_streams_write_their_tables(odd_tables, tmp_path):
     schema = ("--schema", f"{odd_tables}/kg_schema.parquet")
     assert _run("audit-graph", f"{odd_tables}/kg_triples.parquet", tmp_path, *schema) == 0
     assert [len(read_csv(audit)) > 0 for audit in tmp_path.glob("*_violations.csv")] == [True] * 4
-    assert _run("stream", odd_tables, tmp_path, "--job", "forms", "--files-per-batch", 1) == 0
+    assert _run("stream", odd_tables, tmp_path, "--job", "forms", "--batch-bytes", 1) == 0
     assert len(pd.read_parquet(tmp_path / "accepted_forms")) > 0
