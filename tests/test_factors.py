@@ -5,7 +5,7 @@ import pytest
 
 from cohortlab.errors import DataError
 from cohortlab.operators.clustering import FuzzySettings, fuzzy_c_means
-from cohortlab.operators.factors import FeatureGeometry, elbow
+from cohortlab.operators.factors import FactorInputs, FeatureGeometry, elbow
 from cohortlab.plans.factor_table import build_factor_table
 from cohortlab.queries import factors as queries
 from cohortlab.queries.preparation import prepare_features
@@ -93,6 +93,12 @@ def test_factors_need_four_numeric_features(spark, small_tables, output, feature
         build_factor_table(Dataset(read_table(spark, small_tables, "screenings"), features), output)
 
 
+def test_the_label_cannot_slip_into_the_factors_under_a_feature_s_name(spark, small_tables):
+    table = read_table(spark, small_tables, "screenings").withColumnRenamed("age", "Label")
+    with pytest.raises(DataError, match="Rename"):
+        FactorInputs.fit(table, ["Label"])
+
+
 def test_each_saved_model_gets_a_table_of_its_own_width(spark, small_tables, output):
     scores = to_pandas(queries.factor_scores(spark, small_tables, output.path), "id")
     for model_id, rows in scores.groupby("model_id"):
