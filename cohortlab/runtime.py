@@ -1,6 +1,7 @@
 """How jobs use the cluster: shared storage, checkpoints, checked broadcasts, concurrent actions."""
 
 import math
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -9,7 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -111,6 +112,21 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
 
 
+class _ByValue:
+    """Unpickles as the wrapped object, whose classes travel with it."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Send an object of bounded size to each executor once, however many stages and tasks use it."""
+    return spark.sparkContext.broadcast(_ByValue(model))
+
+
 @contextmanager
 def background(spark: SparkSession, parallelism: int = CONCURRENT_ACTIONS) -> Iterator[Callable[..., Future]]:
     """A function that starts a Spark action in another thread, under the caller's job group and pool."""
