@@ -3,21 +3,64 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.corpus import one_row_per_id, texts_of
+from cohortlab.llm.decontamination import find_contamination
 from cohortlab.llm.exact_duplicates import find_exact_duplicates
 from cohortlab.llm.language import fit_language_filter, identify_languages
+from cohortlab.llm.license_templates import BASE_PHRASES
+from cohortlab.llm.licenses import scan_licenses, word_count
+from cohortlab.llm.near_duplicates import find_near_duplicates
 from cohortlab.llm.ngram_scores import score_documents
+from cohortlab.llm.packing import plan_batches
+from cohortlab.llm.personal_data import find_personal_data
+from cohortlab.llm.personal_data_kinds import KINDS
+from cohortlab.llm.tokenizer import Tokenizer
 from cohortlab.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity, score_toxicity
+from cohortlab.llm.urls import ALLOW, BLOCK, Rule, filter_urls, page_outcomes
 from cohortlab.runtime import spread
 from cohortlab.sources.tables import read_table
 
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from two thirds of them. The others are marked ``held_out``."""
-    docs, held_out = _documents(spark, data_dir), _in_fold(1, of=3)
+    docs, held_out = _spread_documents(spark, data_dir), _in_fold(1, of=3)
     predictions = identify_languages(docs, fit_language_filter(docs.filter(~held_out)))
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, where it names a licence by a base phrase, and all licences that it names or quotes."""
+    docs = read_table(spark, data_dir, "documents")
+    is_base = F.col("template_no") < len(BASE_PHRASES)
+    found = (
+        scan_licenses(docs)
+        .groupBy("doc_id")
+        .agg(
+            F.count_if(is_base).alias("n_base"),
+            F.min(F.when(is_base, F.col("start_word"))).alias("first_word"),
+            F.max(F.when(is_base, F.col("start_word"))).alias("last_word"),
+            F.array_join(F.sort_array(F.collect_set(F.when(is_base, F.col("label")))), ",").alias("base_labels"),
+            F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"),
+            F.max("similarity").alias("score"),
+        )
+    )
+    sizes = texts_of(one_row_per_id(docs)).select("doc_id", word_count(F.col("text")).alias("n_words"))
+    return sizes.join(found, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict: by ``URL_RULES``, or else by how often its host serves spam or junk."""
+    pages = read_table(spark, data_dir, "pages")
+    return filter_urls(pages, page_outcomes(pages), URL_RULES)
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model that four fifths of the labels give. The last fifth stays unseen, to measure it by."""
     labels = read_table(spark, data_dir, "labels").filter(~_in_fold(0, of=5))
@@ -27,7 +70,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and its offending sentences as comma-joined ``start:end``."""
     spans = F.transform("offending", lambda sentence: F.concat_ws(":", sentence["start"], sentence["end"]))
-    return score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir)).select(
+    return score_toxicity(_spread_documents(spark, data_dir), toxicity_model(spark, data_dir)).select(
         "doc_id",
         _in_fold(0, of=5).alias("held_out"),
         "score",
@@ -36,17 +79,52 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id that it reaches over links of 85% common five-word shingles."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch and slot of every sequence of every document."""
+    return plan_batches(_spread_documents(spark, data_dir), Tokenizer.load())
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item of whose five-word shingles it has 80%."""
+    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays for it among those of equal text, white space aside."""
     return find_exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its base spans counted by kind and digested, and all spans as comma-joined ``kind:start:end``."""
+    docs = read_table(spark, data_dir, "documents")
+    base_kinds = [kind.name for kind in KINDS if kind.is_base]
+    rank = F.array_position(F.lit([kind.name for kind in KINDS]), F.col("kind"))
+    span = F.struct("start", rank.alias("rank"), F.concat_ws(":", "kind", "start", "end").alias("text"))
+    found = (
+        find_personal_data(docs)
+        .groupBy("doc_id")
+        .agg(
+            *(F.count_if(F.col("is_base") & (F.col("kind") == kind)).alias(f"n_{kind}") for kind in base_kinds),
+            F.array_join(F.sort_array(F.collect_list(F.when(F.col("is_base"), span)))["text"], ",").alias("base"),
+            F.array_join(F.sort_array(F.collect_list(span))["text"], ",").alias("spans"),
+        )
+    )
+    report = docs.select("doc_id").dropna().distinct().join(found, "doc_id", "left").fillna(0).fillna("")
+    counts = (f"n_{kind}" for kind in base_kinds)
+    return report.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the trigram counts of all other documents predict each document."""
     return score_documents(read_table(spark, data_dir, "documents"))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
