@@ -6,35 +6,31 @@ import numpy as np
 
 _STEPS, _FIRST_STEP_SIZE = 400, 0.3
 _MOMENTUM, _SCALE_DECAY = 0.9, 0.99
-_FIRST_BIAS, _FIRST_LEAK = -4.0, -5.0
-
-# A weight costs _LASSO / evidence per unit, so that only well-attested features come cheap, plus a ridge term.
-_LASSO, _RIDGE = 4.0, 0.02
+_PRIOR_LEAK, _RIDGE = -5.0, 0.02
 
 
 @dataclass(frozen=True)
 class Bags:
-    """Bags of instances with binary features: instance ``instance[i]`` has feature ``feature[i]``."""
+    """Bags of instances. Row ``i`` of ``features`` describes ``copies[i]`` instances of bag ``owners[i]``."""
 
     n_bags: int
-    bag_of_instance: np.ndarray
-    instance: np.ndarray
-    feature: np.ndarray
+    owners: np.ndarray
+    features: np.ndarray
+    copies: np.ndarray | int = 1
 
 
 @dataclass(frozen=True)
 class NoisyOr:
-    """A bag is positive if any instance is, or else by a leak whose log-odds do not depend on the bag's size."""
+    """A bag is positive if any instance is, or else by a leak whose log-odds are the same for all bags."""
 
     weights: np.ndarray
-    bias: float
     leak: float
 
     def hazards(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
         """Minus the log-probability of being negative, per instance and per bag. Under noisy-or these add up."""
-        margins = self.bias + np.bincount(bags.instance, self.weights[bags.feature], len(bags.bag_of_instance))
-        of_instances = np.logaddexp(0, margins)
-        return of_instances, np.logaddexp(0, self.leak) + np.bincount(bags.bag_of_instance, of_instances, bags.n_bags)
+        of_instances = np.logaddexp(0, bags.features @ self.weights)
+        summed = np.bincount(bags.owners, bags.copies * of_instances, bags.n_bags)
+        return of_instances, np.logaddexp(0, self.leak) + summed
 
     def scores(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
         """The probability of being positive, per instance and per bag."""
@@ -42,29 +38,26 @@ class NoisyOr:
         return -np.expm1(-of_instances), -np.expm1(-of_bags)
 
 
-def fit_noisy_or(bags: Bags, is_positive: np.ndarray, evidence: np.ndarray) -> NoisyOr:
-    """Maximise the penalised likelihood of the bag labels over non-negative weights, by projected Adam steps.
+def fit_noisy_or(bags: Bags, is_positive: np.ndarray, prior: np.ndarray, lowest: np.ndarray) -> NoisyOr:
+    """Maximise the likelihood of the bag labels by projected Adam steps whose size anneals to zero.
 
-    ``evidence`` says how well each feature is attested on its own, and sets its penalty as in the adaptive lasso.
+    A light ridge penalty draws the weights to ``prior``, and none falls below its entry in ``lowest``.
     """
-    prices = _LASSO / np.maximum(evidence, 1e-3)
-    parameters = np.concatenate([np.zeros(len(evidence)), [_FIRST_BIAS, _FIRST_LEAK]])
-    direction, scale = np.zeros_like(parameters), np.zeros_like(parameters)
+    start = parameters = np.append(prior, _PRIOR_LEAK)
+    direction, scale = np.zeros_like(start), np.zeros_like(start)
     for step in range(1, _STEPS + 1):
-        gradient = _gradient(NoisyOr(parameters[:-2], *parameters[-2:]), bags, is_positive)
-        gradient[:-2] += prices + _RIDGE * parameters[:-2]
+        model = NoisyOr(parameters[:-1], parameters[-1])
+        gradient = _gradient(model, bags, is_positive) + _RIDGE * (parameters - start)
         direction += (1 - _MOMENTUM) * (gradient - direction)
         scale += (1 - _SCALE_DECAY) * (gradient**2 - scale)
         size = _FIRST_STEP_SIZE * (1 - step / _STEPS) * np.sqrt(1 - _SCALE_DECAY**step) / (1 - _MOMENTUM**step)
-        parameters -= size * direction / (np.sqrt(scale) + 1e-8)
-        np.maximum(parameters[:-2], 0, out=parameters[:-2])
-    return NoisyOr(parameters[:-2], *parameters[-2:])
+        parameters = np.maximum(parameters - size * direction / (np.sqrt(scale) + 1e-8), np.append(lowest, -np.inf))
+    return NoisyOr(parameters[:-1], parameters[-1])
 
 
 def _gradient(model: NoisyOr, bags: Bags, is_positive: np.ndarray) -> np.ndarray:
-    """The slope of the negative log-likelihood in the weights, the bias and the leak."""
+    """The slope of the negative log-likelihood in the weights and the leak."""
     of_instances, of_bags = model.hazards(bags)
     by_bag = np.where(is_positive, np.exp(-of_bags) / np.expm1(-of_bags), 1.0)
-    by_margin = by_bag[bags.bag_of_instance] * -np.expm1(-of_instances)
-    by_weight = np.bincount(bags.feature, by_margin[bags.instance], len(model.weights))
-    return np.concatenate([by_weight, [by_margin.sum(), by_bag.sum() / (1 + np.exp(-model.leak))]])
+    by_margin = by_bag[bags.owners] * bags.copies * -np.expm1(-of_instances)
+    return np.append(by_margin @ bags.features, by_bag.sum() / (1 + np.exp(-model.leak)))

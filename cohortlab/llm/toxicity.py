@@ -1,7 +1,8 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
 Only documents are labelled. A logistic model of sentences is trained through the noisy-or of its scores, and then
-tells both which documents offend and where.
+tells both which documents offend and where. It sees a sentence through its strongest *cue*, a word or stem whose
+*purity* is the toxic share of the other documents that have it, and through the length of its document.
 """
 
 from collections.abc import Sequence
@@ -26,17 +27,28 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 _SENTENCE_ENDS = ".!?\n\r。！？"
 _FULL_STOP = ord(".")
 
-# A word or stem is a candidate cue if this many toxic documents have it, and it is this many times as common there.
+# A word or stem is a cue if this many toxic documents have it, and it is this many times as common there.
 _FEWEST_CUE_DOCS, _LEAST_LIFT = 2, 3.0
 
+# Purity is taken as if this many more clean documents had the cue, and in this many levels.
+_DOUBT, _PURITY_LEVELS = 2.5, 64
+
+# The weights are a bias, one for log-length, and the slopes of a curve of purity that never falls. Unless the labels
+# say otherwise, length has the weight -1, under which faint cues cannot add up just because a text is long.
+_N_SLOPES = 8
+_PRIOR_WEIGHTS = np.array([-6.0, -1.0, *[0.0] * _N_SLOPES])
+_LOWEST_WEIGHTS = np.array([-np.inf, -np.inf, *[0.0] * _N_SLOPES])
+_USUAL_WORDS = 250
+
 _SCORES_SCHEMA = "doc_id bigint, score double, offending array<struct<start: int, end: int, score: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the words and stems that matter, and a model with one weight for each."""
+    """The hashes of the cues, their levels of purity, and the model of sentences and documents."""
 
     cues: HashIndex
+    levels: np.ndarray
     noisy_or: NoisyOr
 
 
@@ -70,38 +82,41 @@ class _Sentences:
             word_offsets=words.offsets,
         )
 
-    def cues(self, index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and a cue in it."""
-        places, cues = index.find(self.features.ravel())
-        pairs = distinct(self.sentence_of_word.take(places, mode="wrap") << 32 | cues)
-        return pairs >> 32, pairs & 0xFFFFFFFF
+    def strongest(self, cues: HashIndex, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sentences that have a cue, and the highest level of purity in each."""
+        places, found = cues.find(self.features.ravel())
+        highest = np.zeros(len(self.owners), np.int64)
+        np.maximum.at(highest, self.sentence_of_word.take(places, mode="wrap"), levels[found])
+        return np.flatnonzero(highest), highest[highest > 0]
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_docs_per_class: int = 20_000, max_cues: int = 4_000, seed: int = 42
+    docs: DataFrame, labels: DataFrame, max_docs_per_class: int = 20_000, max_cues: int = 10_000, seed: int = 42
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1. Of two labels, 1 holds.
 
     The fit uses the whole texts of a seeded sample with at most ``max_docs_per_class`` documents of either label, in
-    which equal texts count once. Spark picks the ``max_cues`` words and stems that lean most to toxic documents, and
-    only their occurrences in the sample are collected. Without toxic examples, every score is close to 0.
+    which equal texts count once. Spark picks the ``max_cues`` purest cues and counts each document's sentences by level
+    of purity; only those counts are collected. Without toxic examples, every score is close to 0.
     """
     sample = materialize(_labelled_sample(docs, labels, max_docs_per_class, seed))
     bag_labels = sample.select("doc_id", "toxic").toArrow().sort_by("doc_id")
     is_toxic = bag_labels["toxic"].to_numpy() == 1
-    candidates = _candidate_cues(sample, int(is_toxic.sum()), int((~is_toxic).sum()), max_cues)
-    hashes = candidates["feature"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    index = HashIndex(hashes[order])
-
-    found = map_texts(sample, partial(_find_cues, index), "doc_id bigint, start bigint, cue bigint").toArrow()
-    found = found.sort_by([(name, "ascending") for name in found.column_names])
-    bag = np.searchsorted(bag_labels["doc_id"].to_numpy(), found["doc_id"].to_numpy())
-    sentences, instance = np.unique_inverse(bag << 32 | found["start"].to_numpy())
-    bags = Bags(len(is_toxic), sentences >> 32, instance, found["cue"].to_numpy())
-    fitted = fit_noisy_or(bags, is_toxic, candidates["evidence"].to_numpy()[order])
-    used = fitted.weights > 0
-    return ToxicityModel(HashIndex(index.hashes[used]), NoisyOr(fitted.weights[used], fitted.bias, fitted.leak))
+    chosen = _choose_cues(sample, int(is_toxic.sum()), int((~is_toxic).sum()), max_cues)
+    hashes = chosen["feature"].to_numpy().view(np.uint64)
+    cues = HashIndex(np.sort(hashes))
+    in_toxic, in_clean = (chosen[name].to_numpy()[np.argsort(hashes)] for name in ("toxic", "clean"))
+
+    # A training document is left out of the counts by which it is judged, so it looks as unseen ones will.
+    by_label = (_purity_levels(in_toxic, in_clean - 1), _purity_levels(in_toxic - 1, in_clean))
+    tallying = partial(_tally_sentences, cues, by_label)
+    tallies = map_texts(sample, tallying, "doc_id bigint, n_words bigint, level bigint, copies bigint").toArrow()
+    ordered = tallies.sort_by([("doc_id", "ascending"), ("level", "ascending")])
+    doc_ids, n_words, levels, copies = (column.to_numpy() for column in ordered.columns)
+    owners = np.searchsorted(bag_labels["doc_id"].to_numpy(), doc_ids)
+    bags = Bags(len(is_toxic), owners, _describe(levels, n_words), copies)
+    noisy_or = fit_noisy_or(bags, is_toxic, _PRIOR_WEIGHTS, _LOWEST_WEIGHTS)
+    return ToxicityModel(cues, _purity_levels(in_toxic, in_clean), noisy_or)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -131,19 +146,23 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_docs_per_class: int
     return drawn.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
 
 
-def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int) -> pa.Table:
-    """The features that lean most to toxic documents, with the log-likelihood ratio against chance as ``evidence``."""
+def _choose_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int) -> pa.Table:
+    """The purest features, with the numbers of ``toxic`` and ``clean`` documents that have them."""
     partial_counts = map_texts(sample, _count_features, "feature bigint, toxic bigint, clean bigint")
     counts = partial_counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
-    rate = (toxic + clean) / max(n_toxic + n_clean, 1)
-    evidence = sum(
-        F.when(seen > 0, seen * F.log(seen / (rate * max(size, 1)))).otherwise(0.0)
-        for seen, size in ((toxic, n_toxic), (clean, n_clean))
-    )
     leaning = counts.filter((toxic >= _FEWEST_CUE_DOCS) & (toxic * n_clean >= _LEAST_LIFT * clean * n_toxic))
-    ranked = leaning.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature")
-    return ranked.limit(max_cues).toArrow()
+    return leaning.orderBy(F.desc(toxic / (toxic + clean + _DOUBT)), "feature").limit(max_cues).toArrow()
+
+
+def _purity_levels(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+    return np.ceil(_PURITY_LEVELS * in_toxic / (in_toxic + in_clean + _DOUBT)).astype(np.int64)
+
+
+def _describe(levels: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """The features of sentences, from their level of purity and the number of words in their document."""
+    ramps = (levels[:, None] * _N_SLOPES / _PURITY_LEVELS - np.arange(_N_SLOPES)).clip(0, 1)
+    return np.column_stack([np.ones(len(levels)), np.log(n_words / _USUAL_WORDS), ramps])
 
 
 def _count_features(batch: pa.RecordBatch) -> dict:
@@ -157,19 +176,29 @@ def _count_features(batch: pa.RecordBatch) -> dict:
     return {"feature": everywhere.values.view(np.int64), "toxic": toxic, "clean": everywhere.counts - toxic}
 
 
-def _find_cues(index: HashIndex, batch: pa.RecordBatch) -> dict:
+def _tally_sentences(cues: HashIndex, levels_by_label: Sequence[np.ndarray], batch: pa.RecordBatch) -> dict:
     sentences = _Sentences.of(batch["text"].to_pylist())
-    sentence, cue = sentences.cues(index)
-    return {"doc_id": batch["doc_id"].take(sentences.owners[sentence]), "start": sentences.starts[sentence], "cue": cue}
+    tallies = np.zeros((len(batch), _PURITY_LEVELS + 1), np.int64)
+    for label, levels in enumerate(levels_by_label):
+        suspects, highest = sentences.strongest(cues, levels)
+        owners = sentences.owners[suspects]
+        np.add.at(tallies, (owners, highest), batch["toxic"].to_numpy()[owners] == label)
+    owners, levels = tallies.nonzero()
+    return {
+        "doc_id": batch["doc_id"].take(owners),
+        "n_words": np.diff(sentences.word_offsets)[owners],
+        "level": levels,
+        "copies": tallies[owners, levels],
+    }
 
 
 def _score(shared: Broadcast, batch: pa.RecordBatch) -> dict:
     model, texts = shared.value, batch["text"].to_pylist()
     sentences = _Sentences.of(texts)
-    sentence, cue = sentences.cues(model.cues)
-    suspects, instance = np.unique_inverse(sentence)
+    suspects, levels = sentences.strongest(model.cues, model.levels)
     owners = sentences.owners[suspects]
-    sentence_scores, scores = model.noisy_or.scores(Bags(len(texts), owners, instance, cue))
+    features = _describe(levels, np.diff(sentences.word_offsets)[owners])
+    sentence_scores, scores = model.noisy_or.scores(Bags(len(texts), owners, features))
 
     worst = np.zeros(len(texts))
     np.maximum.at(worst, owners, sentence_scores)
