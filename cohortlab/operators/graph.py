@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import runtime
 from cohortlab.errors import DataError
+from cohortlab.operators.skew import join_lookup
 from cohortlab.runtime import collect_if_small, local_frame, materialize
 from cohortlab.vocabulary import BLANK_PREFIX, RDF, RDFS, STATEMENT_COLUMNS, TERM_KINDS, XSD
 
@@ -155,7 +156,7 @@ class Graph:
         ``include_classes`` also lists the classes and subclasses themselves.
         """
         hierarchy = self.subclasses(classes)
-        members = self.links(RDF + "type", "entity", "type").join(hierarchy, "type").drop("type")
+        members = join_lookup(self.links(RDF + "type", "entity", "type"), hierarchy, ["type"]).drop("type")
         if include_classes:
             members = members.unionByName(hierarchy.withColumnRenamed("type", "entity"))
         return members.groupBy("class", "entity").agg(F.min("depth").alias("min_depth"))

@@ -1,14 +1,15 @@
 """Checking a graph's facts against its own declarations.
 
 The audits assume a closed world: what is not stated is not so. Declarations are broadcast when they
-prove small, so facts are never shuffled by their few, and therefore hot, predicates.
+prove small, and joined with salted keys otherwise, since the predicates of facts are few and therefore hot.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.graph import FALSE_TEXTS, INTEGER_TYPES, TRUE_TEXTS, Graph
-from cohortlab.runtime import broadcast_if_small
+from cohortlab.operators.skew import join_lookup
+from cohortlab.runtime import broadcast_if_small, materialize
 from cohortlab.vocabulary import OWL, RDFS, XSD
 
 
@@ -17,12 +18,11 @@ def domain_range_violations(graph: Graph) -> DataFrame:
     relations = graph.typed([OWL + "ObjectProperty"], "pred")
     domains = graph.links(RDFS + "domain", "pred", "class").withColumn("side", F.lit("domain"))
     ranges = graph.links(RDFS + "range", "pred", "class").join(relations, "pred", "left_semi")
-    axioms = broadcast_if_small(domains.unionByName(ranges.withColumn("side", F.lit("range"))).distinct())
+    axioms = materialize(domains.unionByName(ranges.withColumn("side", F.lit("range"))).distinct())
 
     is_subject = F.col("side") == "domain"
     usage = (
-        graph.statements.distinct()
-        .join(axioms, "pred")
+        join_lookup(graph.statements.distinct(), axioms, ["pred"])
         .groupBy("side", "pred", "class", F.when(is_subject, F.col("subj")).otherwise(F.col("obj")).alias("entity"))
         .agg(F.count("*").alias("n_uses"), F.count_if(~is_subject & ~F.col("is_iri")).alias("n_literals"))
     )
@@ -67,9 +67,9 @@ def literal_violations(graph: Graph) -> DataFrame:
         .when((wants_truth & ~text.isin(*TRUE_TEXTS, *FALSE_TEXTS)) | (wants_count & ~is_count), "bad_value")
         .when(F.col("enumerated") & F.col("allowed").isNull(), "not_allowed")
     )
+    declared = join_lookup(graph.statements, ranges.filter(wants_text | wants_truth | wants_count), ["pred"])
     return (
-        graph.statements.join(broadcast_if_small(ranges.filter(wants_text | wants_truth | wants_count)), "pred")
-        .join(broadcast_if_small(allowed), ["range", "obj"], "left")
+        join_lookup(declared, allowed, ["range", "obj"], "left")
         .select("subj", "pred", "obj", "datatype", reason.alias("reason"))
         .dropna(subset="reason")
         .distinct()
@@ -82,7 +82,7 @@ def relation_violations(graph: Graph) -> DataFrame:
     declared = graph.typed([asymmetric, OWL + "IrreflexiveProperty"], "pred")
     relations = declared.groupBy("pred").agg(F.bool_or(F.col("type") == asymmetric).alias("asymmetric"))
     source, target = F.col("subj"), F.col("obj")
-    links = graph.statements.filter("is_iri").join(broadcast_if_small(relations), "pred")
+    links = join_lookup(graph.statements.filter("is_iri"), relations, ["pred"])
     # Grouping by the unordered pair finds both directions in one shuffle, where a self-join takes two.
     pairs = (
         links.filter(F.col("asymmetric") | (source == target))

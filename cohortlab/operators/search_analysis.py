@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.naming import param_value, params_text
 from cohortlab.functions.scores import comparable, valid_score
+from cohortlab.operators.skew import join_lookup
 from cohortlab.operators.windows import top_per_group, with_running_sums
-from cohortlab.runtime import broadcast_if_small, materialize
+from cohortlab.runtime import materialize
 
 FAST_FOLDS, FULL_FOLDS = 3, 5
 
@@ -92,8 +93,8 @@ def with_ranks(scores: DataFrame) -> DataFrame:
 def search_results(scores: DataFrame, configs: DataFrame) -> DataFrame:
     """Of :func:`config_scores`, the results table: a row per configuration and a column per fold."""
     scores = materialize(scores.drop("val_scores", "train_scores"))
-    best = broadcast_if_small(scores.groupBy("run_id").agg(F.max("mean_val").alias("best_cv_precision")))
-    return with_params_text(with_ranks(scores).join(best, "run_id"), configs).select(
+    best = scores.groupBy("run_id").agg(F.max("mean_val").alias("best_cv_precision"))
+    return with_params_text(with_ranks(join_lookup(scores, best, ["run_id"])), configs).select(
         *CONFIG_KEY,
         "params",
         *(f"split{fold}_test_score" for fold in range(FULL_FOLDS)),
@@ -114,7 +115,7 @@ def missing_fits(runs: DataFrame, configs: DataFrame, fold_scores: DataFrame) ->
         F.array(*(F.bool_or(F.when(F.col("fold") == fold, usable)) for fold in range(FULL_FOLDS))).alias("done")
     )
     n_folds = F.when(F.col("fast_mode"), FAST_FOLDS).otherwise(FULL_FOLDS)
-    planned = configs.select(*CONFIG_KEY).join(runs.select("run_id", "model_name", "fast_mode"), "run_id")
+    planned = join_lookup(configs.select(*CONFIG_KEY), runs.select("run_id", "model_name", "fast_mode"), ["run_id"])
     needed = planned.join(outcomes, CONFIG_KEY, "left").withColumn("fold", F.explode(F.sequence(F.lit(0), n_folds - 1)))
     done = F.get("done", "fold")
     reason = F.when(done.isNull(), "absent").when(~done, "failed")

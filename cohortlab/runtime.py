@@ -52,9 +52,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into shared storage, where it survives the loss of any executor."""
+    """Compute a frame once into shared storage, where it survives the loss of any executor.
+
+    A result that came out as one partition is declared as such, so that grouping it again takes no shuffle.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    return stored.coalesce(1) if stored._jdf.queryExecution().logical().rdd().getNumPartitions() == 1 else stored
 
 
 @contextmanager
@@ -99,6 +103,12 @@ def collect_if_small(stored: DataFrame) -> pa.Table | None:
     return stored.toArrow() if n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES else None
 
 
+def checked_broadcast(stored: DataFrame) -> DataFrame | None:
+    """A flat, stored frame as the broadcast side of a join, or ``None`` if it is too large for that."""
+    table = collect_if_small(stored)
+    return None if table is None else F.broadcast(stored.sparkSession.createDataFrame(table, stored.schema))
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute the lookup side of a join once, and broadcast it only if it proves small.
 
@@ -106,10 +116,8 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     which is the shape in which adaptive execution splits hot keys.
     """
     stored = materialize(frame)
-    table = collect_if_small(stored)
-    if table is None:
-        return stored.hint("merge")
-    return F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
+    small = checked_broadcast(stored)
+    return stored.hint("merge") if small is None else small
 
 
 class _ByValue:

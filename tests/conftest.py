@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables, one subfolder per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -60,3 +62,12 @@ def nothing_is_small(monkeypatch):
 @pytest.fixture
 def output(tmp_path):
     return OutputFolder(str(tmp_path / "output"))
+
+
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """The frames that are checkpointed during a test, whose plans a final result no longer shows."""
+    frames, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda frame: frames.append(frame) or checkpoint(frame))
+    return frames

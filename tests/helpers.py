@@ -29,6 +29,11 @@ def tuples(frame):
     return _sorted_rows(tuple(row.values()) for row in frame.toArrow().to_pylist())
 
 
+def plan_of(frame):
+    """A frame's physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def read_csv(path):
     """All part files of a CSV result."""
     parts = [pd.read_csv(part) for part in sorted(Path(path).glob("*.csv"))]

@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from cohortlab import runtime
 from cohortlab.operators.curves import ScoreLevels
 from cohortlab.operators.neighbours import QUERIES_PER_TASK, NeighbourIndex
+from cohortlab.operators.skew import join_salted
 from cohortlab.queries import evaluation, graph, preparation, sampling, searches
 from cohortlab.runtime import broadcast_if_small, concurrently, materialize, shared_folder
-from tests.helpers import to_pandas
-
-
-def _plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+from tests.helpers import plan_of, to_pandas, tuples
 
 
 def test_a_materialized_frame_lives_in_the_shared_folder_and_needs_no_source(spark, output):
@@ -39,7 +36,16 @@ def test_a_lookup_is_broadcast_only_within_both_bounds(spark, monkeypatch, n_row
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 10)
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1000)
     joined = spark.range(100).join(broadcast_if_small(spark.range(n_rows).select("id", F.lit("x" * n_letters))), "id")
-    assert join in _plan(joined) and joined.count() == n_rows
+    assert join in plan_of(joined) and joined.count() == n_rows
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_the_plan_of_a_skewed_join_but_not_its_rows(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
+    rows, lookup = spark.range(9000).withColumn("key", key), spark.range(200).select((F.col("id") % 100).alias("key"), F.col("id").alias("found"))
+    salted = join_salted(rows, lookup, ["key"], how)
+    assert "_salt" in plan_of(salted) and tuples(salted) == tuples(rows.join(lookup, "key", how))
+    assert "_salt" not in plan_of(join_salted(rows, spark.range(5), ["id"], how))
 
 
 def test_a_failed_action_is_raised_to_the_caller(spark):
@@ -63,7 +69,7 @@ def test_copies_of_one_vector_fill_no_task(spark):
 
 
 def test_best_configurations_are_cut_before_the_shuffle(spark, small_tables):
-    assert re.search(r"WindowGroupLimit .* 5, Partial", _plan(searches.top_configs(spark, small_tables)))
+    assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(searches.top_configs(spark, small_tables)))
 
 
 @pytest.mark.parametrize(
@@ -76,6 +82,6 @@ def test_best_configurations_are_cut_before_the_shuffle(spark, small_tables):
     ],
 )
 def test_scans_read_only_what_they_need(spark, small_tables, query, columns, pushed):
-    plan = re.sub(r"#\d+L?", "", _plan(query(spark, small_tables)))
+    plan = re.sub(r"#\d+L?", "", plan_of(query(spark, small_tables)))
     assert set(re.findall(r"FileScan parquet \[(.*?)\]", plan)) == {columns}
     assert all(pushed in filters for filters in re.findall(r"PushedFilters: .*", plan))
