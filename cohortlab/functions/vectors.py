@@ -1,14 +1,85 @@
-"""Conversions between Arrow list columns and NumPy matrices, for use inside tasks."""
+"""Conversions between Arrow columns of dense or sparse vectors and NumPy, for use inside tasks."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 
+_VALUES_PER_MATRIX = 2**22
+
+ArrowColumn = pa.Array | pa.ChunkedArray
+
+
+@dataclass(frozen=True)
+class Vectors:
+    """The entries of ``n_rows`` vectors that are not zero, ordered by row and then by slot."""
+
+    n_rows: int
+    width: int
+    rows: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: ArrowColumn) -> Self:
+        """Read a column in either form. Its vectors may differ in width; the greatest is noted."""
+        vectors = _whole(vectors)
+        lists = vectors.field("values") if pa.types.is_struct(vectors.type) else vectors
+        lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+        rows = np.repeat(np.arange(len(vectors)), lengths)
+        if lists is vectors:
+            sizes, slots = lengths, np.arange(len(rows)) - (np.cumsum(lengths) - lengths)[rows]
+        else:
+            sizes, slots = vectors.field("size").to_numpy(), vectors.field("slots").flatten().to_numpy()
+        return cls(len(vectors), int(sizes.max(initial=0)), rows, slots, values).where(values != 0)
+
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """Each entry's row and slot in one rising number."""
+        return self.rows << 32 | self.slots
+
+    def where(self, kept: np.ndarray) -> Self:
+        """The same rows with only some of their entries."""
+        return type(self)(self.n_rows, self.width, self.rows[kept], self.slots[kept], self.values[kept])
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One or more equally long vectors as the rows of a matrix."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    def take(self, rows: np.ndarray) -> Self:
+        """Some rows, numbered anew."""
+        firsts = np.searchsorted(self.rows, rows)
+        lengths = np.searchsorted(self.rows, rows, "right") - firsts
+        owners = np.repeat(np.arange(len(rows)), lengths)
+        places = np.arange(len(owners)) + (firsts - np.cumsum(lengths) + lengths)[owners]
+        return type(self)(len(rows), self.width, owners, self.slots[places], self.values[places])
+
+    def on_axes(self, axes: np.ndarray) -> np.ndarray:
+        """A matrix with one column for each of the rising slots ``axes``."""
+        matrix, wanted = np.zeros((self.n_rows, len(axes))), np.isin(self.slots, axes, kind="table")
+        matrix[self.rows[wanted], np.searchsorted(axes, self.slots[wanted])] = self.values[wanted]
+        return matrix
+
+    def largest(self, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """For rising rows, each one's largest entry in its own range of slots; 0 if it has none there."""
+        bounds = np.searchsorted(self.keys, np.column_stack([rows << 32 | starts, rows << 32 | stops]).ravel())
+        return np.where(bounds[::2] < bounds[1::2], np.maximum.reduceat(np.append(self.values, 0), bounds)[::2], 0)
+
+
+def to_matrix(vectors: ArrowColumn) -> np.ndarray:
+    """One or more equally wide vectors as the rows of a matrix."""
+    if pa.types.is_struct(vectors.type):
+        entries = Vectors.of(vectors)
+        matrix = np.zeros((entries.n_rows, entries.width))
+        matrix[entries.rows, entries.slots] = entries.values
+        return matrix
+    return _whole(vectors).flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def matrix_slices(vectors: pa.Array) -> Iterator[slice]:
+    """Ranges of one or more equally wide vectors, so short that each makes a matrix of bounded size."""
+    width = vectors[0]["size"].as_py() if pa.types.is_struct(vectors.type) else len(vectors[0])
+    step = 1 + _VALUES_PER_MATRIX // max(width, 1)
+    return (slice(start, start + step) for start in range(0, len(vectors), step))
 
 
 def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -20,3 +91,7 @@ def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def _whole(column: ArrowColumn) -> pa.Array:
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -1,11 +1,14 @@
 """What one task of the neighbour join does: compare a bounded share of queries with one bounded cell."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 
-from cohortlab.functions.vectors import to_lists, to_matrix
+from cohortlab.functions.vectors import Vectors, to_lists
 from cohortlab.operators.cells import UNDIVIDED, CellMap
 
+_DENSE_SLOTS = 64
 _QUERIES_PER_TILE = 32
 _VALUES_PER_STEP = 2**20
 _SLICES_PER_NEIGHBOUR = 4
@@ -17,14 +20,14 @@ def with_finds(queries: pa.Table, cell: pa.Table, k: int, power: int) -> pa.Tabl
 
     The cell is sorted by id, and ties go to its earlier rows.
     """
-    points = to_matrix(queries["features"])
+    points = Vectors.of(queries["features"])
     radius = queries["radius"].to_numpy().copy()
-    comparison = _Comparison(points, to_matrix(cell["features"]), power)
-    tiles = np.array_split(np.arange(len(points)), 1 + len(points) // _QUERIES_PER_TILE)
+    comparison = _Comparison(points, Vectors.of(cell["features"]), power)
+    tiles = np.array_split(np.arange(points.n_rows), 1 + points.n_rows // _QUERIES_PER_TILE)
     finds = [comparison.closest(tile, radius[tile], k) for tile in tiles]
     query, row, distance = (np.concatenate(parts) for parts in zip(*finds, strict=True))
 
-    counts = np.bincount(query, minlength=len(points))
+    counts = np.bincount(query, minlength=points.n_rows)
     radius[counts == k] = distance[np.cumsum(counts)[counts == k] - 1]
     neighbours = cell["neighbour"].combine_chunks().take(row)
     found = to_lists(pa.StructArray.from_arrays([distance, neighbours], ["distance", "neighbour"]), counts)
@@ -39,7 +42,7 @@ def with_onward_cells(queries: pa.Table, cell_map: CellMap, power: int, slack: f
     if home != UNDIVIDED:
         root = int(cell_map.roots(queries["group"][:1].to_numpy())[0])
         reach = (queries["radius"].to_numpy() / (1 + slack)) ** power * (1 + _ROUNDING)
-        for cell, rows in cell_map.cells_within(root, to_matrix(queries["features"]), reach, power):
+        for cell, rows in cell_map.cells_within(root, Vectors.of(queries["features"]), reach, power):
             if cell != home:
                 askers.append(rows)
                 cells.append(np.full(len(rows), cell))
@@ -48,14 +51,43 @@ def with_onward_cells(queries: pa.Table, cell_map: CellMap, power: int, slack: f
     return queries.append_column("cells", per_query)
 
 
+class _SparseComparison:
+    """Bounds and sums as in :class:`_Comparison`, at a cost that follows the entries and not the width."""
+
+    def __init__(self, points: Vectors, vectors: Vectors, power: int):
+        self._points, self._vectors, self._power = points, vectors, power
+        # Between 0 and 1, a squared difference also bounds the absolute one.
+        self._ours, self._theirs = (
+            side if power == 2 else replace(side, values=side.values.clip(0, 1)) for side in (points, vectors)
+        )
+        self._our_norms, self._their_norms = (
+            np.bincount(side.rows, side.values**2, side.n_rows) * (1 - _ROUNDING) for side in (self._ours, self._theirs)
+        )
+
+    def lower_bounds(self, tile: np.ndarray) -> np.ndarray:
+        ours = self._ours.take(tile)
+        axes = np.unique_counts(ours.slots).values
+        return self._our_norms[tile, None] + self._their_norms - 2 * ours.on_axes(axes) @ self._theirs.on_axes(axes).T
+
+    def measure(self, points: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        ours, theirs = self._points.take(points), self._vectors.take(vectors)
+        keys, places = np.unique_inverse(np.concatenate([ours.keys, theirs.keys]))
+        differences = np.bincount(places, np.concatenate([ours.values, -theirs.values]))
+        return np.bincount(keys >> 32, np.abs(differences) ** self._power, len(points))
+
+
 class _Comparison:
     """Points against a cell's vectors, measured by ``sum(|difference|**power)``.
 
     Cheap lower bounds rule most vectors out. Only the rest are measured, by direct differences, so
-    zeros and ties are exact.
+    zeros and ties are exact. The first slots, which hold the numbers, are compared as matrices and any others sparsely.
     """
 
-    def __init__(self, points: np.ndarray, vectors: np.ndarray, power: int):
+    def __init__(self, queries: Vectors, cell: Vectors, power: int):
+        self._tail = None
+        if cell.width > _DENSE_SLOTS:
+            self._tail = _SparseComparison(*(side.where(side.slots >= _DENSE_SLOTS) for side in (queries, cell)), power)
+        points, vectors = (side.on_axes(np.arange(min(cell.width, _DENSE_SLOTS))) for side in (queries, cell))
         self._points = points
         self._vectors = vectors
         self._power = power
@@ -91,7 +123,7 @@ class _Comparison:
         gaps = np.empty_like(bounds)
         for ours, theirs in self._wide_axes:
             bounds += np.abs(np.subtract.outer(ours[tile], theirs, out=gaps), out=gaps)
-        return bounds
+        return bounds + self._tail.lower_bounds(tile) if self._tail else bounds
 
     def _measure(self, points: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         sums = np.empty(len(points))
@@ -100,6 +132,8 @@ class _Comparison:
             step = slice(start, start + pairs_per_step)
             differences = np.abs(self._points[points[step]] - self._vectors[vectors[step]])
             sums[step] = (differences**self._power).sum(axis=1)
+            if self._tail:
+                sums[step] += self._tail.measure(points[step], vectors[step])
         return sums
 
 

@@ -3,29 +3,34 @@
 This is range partitioning in many dimensions. Cuts are chosen from bounded samples inside tasks, and
 Spark then measures every cell on all rows. The cuts tell a row its cell, and tell a search which
 other cells can hold anything within a given distance.
+
+No single indicator of a column with many categories halves the rows, so a cut may also part one set of its
+categories from the others. Rows on either side of it then differ in two slots, and searches count both.
 """
 
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.vectors import to_matrix
+from cohortlab.functions.vectors import Vectors
 
 UNDIVIDED = -1
 
-# The map goes to every task, so its size is capped (36 bytes a node). Regions that are still too
+# The map goes to every task, so its size is capped (44 bytes a node). Regions that are still too
 # populous at the cap, or that no cut can divide, are dealt into several cells at random.
 MAX_NODES = 2**21
 _MAX_GROUPS = MAX_NODES // 8
 _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE = 2**16
-_SAMPLE_SCHEMA = "leaf bigint, draw double, features array<double>"
-_NODE = np.dtype([("axis", "i4"), ("threshold", "f8"), ("low", "i8"), ("edge", "f8"), ("size", "i8")])
+_CUT = [("start", "i4"), ("middle", "i4"), ("stop", "i4"), ("threshold", "f8")]
+_NODE = np.dtype([*_CUT, ("low", "i8"), ("edge", "f8"), ("size", "i8")])
 
 
 @dataclass(frozen=True)
@@ -35,6 +40,9 @@ class CellMap:
     Node ``i`` is the root of ``groups[i]``. A node with ``low`` 0 is a leaf. Any other sends values up
     to its ``threshold`` to node ``low`` and the rest to ``low + 1``. A child's ``edge`` is the value of
     its rows that lies nearest to the cut.
+
+    A row's value at a cut is its largest entry in the slots from ``middle`` to ``stop``, less its largest from
+    ``start`` to ``middle``. A cut on a single axis has only the former.
     """
 
     groups: np.ndarray
@@ -48,14 +56,13 @@ class CellMap:
 
     def descend(self, groups: pa.Array, vectors: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         """Level by level: the rows that pass a cut, the nodes they enter and their values at the cut."""
-        values = vectors.values.to_numpy()
-        starts = vectors.offsets.to_numpy()
+        entries = Vectors.of(vectors)
         nodes = self.roots(groups.to_numpy())
         rows = np.flatnonzero(nodes != UNDIVIDED)
         nodes = nodes[rows]
         while (inner := self.nodes["low"][nodes] > 0).any():
             rows, cuts = rows[inner], self.nodes[nodes[inner]]
-            at_cut = values[starts[rows] + cuts["axis"]]
+            at_cut = _values_at(entries, rows, cuts)
             nodes = cuts["low"] + (at_cut > cuts["threshold"])
             yield rows, nodes, at_cut
 
@@ -75,23 +82,38 @@ class CellMap:
         return leaves + shares * len(self.nodes)
 
     def cells_within(
-        self, root: int, points: np.ndarray, reach: np.ndarray, power: int
+        self, root: int, points: Vectors, reach: np.ndarray, power: int
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell with the points that may have a row there whose ``sum(|difference|**power) <= reach``."""
-        pending = [(root, np.arange(len(points)), np.zeros_like(points))]
+        pending = [(root, np.arange(points.n_rows), {})]
         while pending:
             node, rows, gaps = pending.pop()
-            axis, low = self.nodes["axis"][node], self.nodes["low"][node]
-            if low == 0:
+            cut = self.nodes[node]
+            if cut["low"] == 0:
                 yield from ((cell, rows) for cell in self.cell_ids(node, np.arange(self.cells_per_leaf(node))))
                 continue
-            for child, outward in ((low, 1), (low + 1, -1)):
-                beyond = np.maximum(outward * (points[rows, axis] - self.nodes["edge"][child]), 0)
-                child_gaps = gaps.copy()
-                child_gaps[:, axis] = np.maximum(gaps[:, axis], beyond**power)
-                near = child_gaps.sum(axis=1) <= reach[rows]
+            at_cut, n_sides = _values_at(points, rows, cut), 1 + (cut["start"] < cut["middle"])
+            for child, outward in ((cut["low"], 1), (cut["low"] + 1, -1)):
+                beyond = np.maximum(outward * (at_cut - self.nodes["edge"][child]), 0)
+                child_gaps = _with_gap(gaps, cut["start"], cut["stop"], n_sides * (beyond / n_sides) ** power)
+                near = sum(child_gaps.values()) <= reach[rows]
                 if near.any():
-                    pending.append((child, rows[near], child_gaps[near]))
+                    pending.append((child, rows[near], {slots: gap[near] for slots, gap in child_gaps.items()}))
+
+
+def _values_at(vectors: Vectors, rows: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The rows' values at one cut, or each at its own. Between sets of slots, negative entries count as 0."""
+    upper = vectors.largest(rows, cuts["middle"], cuts["stop"])
+    lower = vectors.largest(rows, cuts["start"], cuts["middle"])
+    return np.where(cuts["start"] < cuts["middle"], upper.clip(min=0) - lower.clip(min=0), upper)
+
+
+def _with_gap(gaps: dict, start: int, stop: int, gap: np.ndarray) -> dict:
+    """Add a lower bound to those of other ranges of slots. Only bounds of disjoint ranges add up."""
+    overlapping = [slots for slots in gaps if slots[0] < stop and start < slots[1]]
+    starts, stops = zip((start, stop), *overlapping, strict=True)
+    merged = np.maximum(gap, sum(gaps[slots] for slots in overlapping))
+    return {slots: gaps[slots] for slots in gaps if slots not in overlapping} | {(min(starts), max(stops)): merged}
 
 
 def fit_cells(rows: DataFrame, cell_rows: int) -> CellMap | None:
@@ -113,13 +135,14 @@ def fit_cells(rows: DataFrame, cell_rows: int) -> CellMap | None:
     return cell_map
 
 
-def cell_of(cell_map: CellMap | None) -> Column:
-    """The cell of a row with ``group``, ``features`` and ``draw``."""
-    if cell_map is None:
+def cell_of(shared_map: Broadcast | None) -> Column:
+    """The cell of a row with ``group``, ``features`` and ``draw`` in a broadcast :class:`CellMap`."""
+    if shared_map is None:
         return F.lit(UNDIVIDED).cast("bigint")
 
     @F.arrow_udf("bigint")
     def locate(groups: pa.Array, vectors: pa.Array, draws: pa.Array) -> pa.Array:
+        cell_map = shared_map.value
         leaves = cell_map.leaves(groups, vectors)
         shares = (draws.to_numpy() * cell_map.cells_per_leaf(leaves)).astype(np.int64)
         return pa.array(np.where(leaves == UNDIVIDED, UNDIVIDED, cell_map.cell_ids(leaves, shares)))
@@ -150,10 +173,11 @@ def _deepened(cell_map: CellMap, rows: DataFrame, rates: np.ndarray) -> CellMap:
             yield pa.record_batch({"leaf": leaves, "draw": batch["draw"], "features": batch["features"]}).filter(drawn)
 
     def cut(leaf: pa.Table) -> pa.Table:
-        nodes = _choose_cuts(to_matrix(leaf.sort_by("draw")["features"]))
+        nodes = _choose_cuts(Vectors.of(leaf.sort_by("draw")["features"]))
         return pa.table({"leaf": leaf["leaf"][:1], "nodes": [nodes.tobytes()]})
 
-    samples = rows.select("group", "features", "draw").mapInArrow(sample, _SAMPLE_SCHEMA)
+    schema = f"leaf bigint, draw double, features {dict(rows.dtypes)['features']}"
+    samples = rows.select("group", "features", "draw").mapInArrow(sample, schema)
     # The sampling rates bound both a leaf's sample and the nodes of all branches together.
     branches = samples.groupBy("leaf").applyInArrow(cut, "leaf bigint, nodes binary").collect()
     parts, n_nodes = [cell_map.nodes.copy()], len(cell_map.nodes)
@@ -167,30 +191,65 @@ def _deepened(cell_map: CellMap, rows: DataFrame, rates: np.ndarray) -> CellMap:
     return replace(cell_map, nodes=np.concatenate(parts))
 
 
-def _choose_cuts(sample: np.ndarray) -> np.ndarray:
-    """Cut a sample at the mean of its most varied axis until each part stands for one cell.
-
-    Each axis is clipped to its middle three quarters first, so outliers cannot claim cells.
-    """
+def _choose_cuts(sample: Vectors) -> np.ndarray:
+    """Cut a sample where it varies most, again and again, until each part stands for one cell."""
+    blocks = _indicator_blocks(sample)
     pending = deque([sample])
     nodes = []
     while pending:
         part = pending.popleft()
-        node = np.zeros((), _NODE)
-        nodes.append(node)
-        if len(part) <= _SAMPLE_PER_CELL:
-            continue
-        clipped = part.clip(*np.quantile(part, [1 / 8, 7 / 8], axis=0, method="nearest"))
-        axis = clipped.var(axis=0).argmax()
-        threshold = clipped[:, axis].mean()
-        if clipped[:, axis].min() <= threshold < clipped[:, axis].max():
-            node["axis"] = axis
-            node["threshold"] = threshold
-            node["low"] = len(nodes) + len(pending)
-            pending += [part[part[:, axis] <= threshold], part[part[:, axis] > threshold]]
+        nodes.append(np.zeros((), _NODE))
+        if part.n_rows > _SAMPLE_PER_CELL and (options := [*_axis_cuts(part), *_block_cuts(part, blocks)]):
+            nodes[-1] = np.array((*max(options)[1:], len(nodes) + len(pending), 0, 0), _NODE)
+            rows = np.arange(part.n_rows)
+            is_high = _values_at(part, rows, nodes[-1]) > nodes[-1]["threshold"]
+            pending += [part.take(rows[~is_high]), part.take(rows[is_high])]
     return np.stack(nodes)
 
 
+def _axis_cuts(part: Vectors) -> Iterator[tuple]:
+    """Each axis's variance with a cut at its mean, both of its middle three quarters so that outliers claim no cells."""
+    axes, n_entries = np.unique_counts(part.slots)
+    axes = axes[9 * n_entries >= part.n_rows]
+    if len(axes):
+        values = part.on_axes(axes)
+        clipped = values.clip(*np.quantile(values, [1 / 8, 7 / 8], axis=0, method="nearest"))
+        means = clipped.mean(axis=0)
+        parts_rows = (clipped.min(axis=0) <= means) & (means < clipped.max(axis=0))
+        columns = (clipped.var(axis=0), axes, axes, axes + 1, means)
+        yield from zip(*(column[parts_rows] for column in columns), strict=True)
+
+
+def _block_cuts(part: Vectors, blocks: list[tuple[int, int]]) -> Iterator[tuple]:
+    """For each block of indicators, the worth of the cut that halves its rows, and that cut.
+
+    A cut is worth more the more categories are left to tell apart, unless, like identifiers, they never come twice.
+    """
+    rows = np.arange(part.n_rows)
+    for start, stop in blocks:
+        slots, counts = np.unique_counts(part.slots[(start <= part.slots) & (part.slots < stop)])
+        if len(slots) > 1:
+            shares = counts / counts.sum()
+            middle = slots[1 + np.abs(np.cumsum(shares)[:-1] - 0.5).argmin()]
+            high = (_values_at(part, rows, {"start": start, "middle": middle, "stop": stop}) > 0).mean()
+            if 1 / 8 <= high <= 7 / 8:
+                yield 2 * high * (1 - high) * (1 - shares @ shares) * shares[counts > 1].sum(), start, middle, stop, 0.0
+
+
+def _indicator_blocks(sample: Vectors) -> list[tuple[int, int]]:
+    """The ranges of several slots over which no row's entries add up to more than 1, as in one-hot encoding."""
+    order = np.argsort(sample.slots)
+    slots, counts = np.unique_counts(sample.slots)
+    borders, totals = [0], np.zeros(sample.n_rows)
+    for slot, entries in zip(slots.tolist(), np.split(order, np.cumsum(counts)), strict=False):
+        rows, amounts = sample.rows[entries], np.abs(sample.values[entries])
+        if (totals[rows] + amounts > 1 + 1e-9).any():
+            borders.append(slot)
+            totals[:] = 0
+        totals[rows] += amounts
+    return [(start, stop) for start, stop in pairwise([*borders, sample.width]) if stop - start > 1]
+
+
 def _measured(cell_map: CellMap, rows: DataFrame) -> CellMap:
     """Take every node's ``size`` and ``edge`` from all rows, which makes pruning by edges exact."""
     nodes = cell_map.nodes.copy()

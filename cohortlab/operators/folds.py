@@ -1,5 +1,6 @@
 """Cross-validation folds whose training sides are oversampled apart from their validation rows."""
 
+import time
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.draws import DEFAULT_SEED
+from cohortlab.functions.sparse import width
 from cohortlab.operators.oversampling import as_originals, synthetic_rows
 from cohortlab.operators.splitting import fold_number, shuffle_classes, stratified_split
 from cohortlab.runtime import materialize
@@ -35,6 +37,7 @@ class Folds:
     synthetic: DataFrame
     n_folds: int
     seed: int
+    seconds_per_fold: float
 
     @classmethod
     def deal(cls, rows: DataFrame, n_folds: int, seed: int = DEFAULT_SEED, refit: bool = True) -> Self:
@@ -49,7 +52,9 @@ class Folds:
     def of_ranked(cls, rows: DataFrame, n_folds: int, seed: int, refit: bool = True) -> Self:
         """Fold stored rows that already have a ``run_id`` and a random ``class_rank``."""
         training = _sides(rows, n_folds, WHOLE if refit else 0).filter(F.col("side") == "train")
-        return cls(rows, materialize(synthetic_rows(training, FIT_KEY, seed)), n_folds, seed)
+        started = time.perf_counter()
+        synthetic = materialize(synthetic_rows(training, FIT_KEY, seed))
+        return cls(rows, synthetic, n_folds, seed, (time.perf_counter() - started) / max(n_folds + refit, 1))
 
     def sides(self) -> DataFrame:
         """Every real row once per ``fold``, on its ``side``: ``validation`` in its own fold, else ``train``."""
@@ -101,6 +106,6 @@ class Holdout:
     def sizes(self) -> DataFrame:
         """``n_features`` and ``train_samples`` per run."""
         return self.rows.groupBy("run_id").agg(
-            F.max(F.size("features")).cast("bigint").alias("n_features"),
+            F.max(width(self.rows)).cast("bigint").alias("n_features"),
             F.count_if(F.col("split") == "train").alias("train_samples"),
         )

@@ -17,6 +17,7 @@ from typing import Self
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,8 +27,9 @@ from cohortlab.functions.draws import DEFAULT_SEED, uniform
 from cohortlab.operators.cell_search import with_finds, with_onward_cells
 from cohortlab.operators.cells import CellMap, cell_of, fit_cells
 from cohortlab.operators.copies import fingerprint, merge_copies, mostly_copies
+from cohortlab.operators.skew import join_lookup
 from cohortlab.operators.windows import top_per_group
-from cohortlab.runtime import broadcast_if_small, materialize, task_count
+from cohortlab.runtime import materialize, share, task_count
 
 # Metric -> exponent of the Minkowski distance.
 POWERS = {"euclidean": 2, "manhattan": 1, "minkowski": 2}
@@ -48,7 +50,7 @@ class NeighbourIndex:
     """A corpus, stored and divided into cells, that answers any number of searches."""
 
     corpus: DataFrame
-    cell_map: CellMap | None
+    shared_map: Broadcast | None
     k: int
     by: Sequence[str]
 
@@ -63,14 +65,20 @@ class NeighbourIndex:
         kept = _with_routing(copies, by).select(*by, "group", "draw", "features", F.struct(*carried).alias("neighbour"))
         kept = materialize(kept)
         cell_map = fit_cells(kept, cell_rows)
-        placed = kept.withColumn("cell", cell_of(cell_map)).drop("draw")
-        return cls(placed if cell_map is None else materialize(placed), cell_map, k, tuple(by))
+        shared_map = None if cell_map is None else share(corpus.sparkSession, cell_map)
+        placed = kept.withColumn("cell", cell_of(shared_map)).drop("draw")
+        return cls(placed if cell_map is None else materialize(placed), shared_map, k, tuple(by))
+
+    @property
+    def cell_map(self) -> CellMap | None:
+        """The cuts between the cells; ``None`` if every group fits in one."""
+        return None if self.shared_map is None else self.shared_map.value
 
     def search(self, queries: DataFrame, slack: float = 0.0) -> DataFrame:
         """The k nearest corpus rows of each query, or all if there are fewer.
 
-        Queries have an ``id``, ``features`` and a ``metric``. The result has their columns other than
-        ``features``, then ``distance``, the corpus columns prefixed with ``neighbour_``, and ``place``.
+        Queries have an ``id``, ``features`` in the corpus's form and a ``metric``. The result has their
+        other columns, then ``distance``, the corpus columns prefixed with ``neighbour_``, and ``place``.
         Equal distances go to the lower ``neighbour_id``.
 
         A positive ``slack`` visits fewer cells. Every distance is then still true, and at most
@@ -81,25 +89,25 @@ class NeighbourIndex:
             return self.search_each(queries, slack)
         answers = self.search_each(merge_copies(queries, keys).withColumns(fingerprint()), slack).drop("id", "n_rows")
         askers = queries.withColumns(fingerprint()).drop("features")
-        return askers.join(broadcast_if_small(answers), [*fingerprint(), *keys]).drop(*fingerprint())
+        return join_lookup(askers, answers, [*fingerprint(), *keys]).drop(*fingerprint())
 
     def search_each(self, queries: DataFrame, slack: float = 0.0) -> DataFrame:
         """Like :meth:`search`, but without first checking whether equal queries are worth merging."""
         carried = [name for name in queries.columns if name != "features"]
         routed = _with_routing(queries, self.by).select(
-            *carried, "group", "features", cell_of(self.cell_map).alias("cell"), F.lit(math.inf).alias("radius")
+            *carried, "group", "features", cell_of(self.shared_map).alias("cell"), F.lit(math.inf).alias("radius")
         )
-        if self.cell_map is None:
+        if self.shared_map is None:
             finds = self._visit(routed, carried)
         else:
-            at_home = materialize(self._visit(routed, carried, self.cell_map, slack))
+            at_home = materialize(self._visit(routed, carried, self.shared_map, slack))
             onward = at_home.select(*carried, "group", "features", F.explode("cells").alias("cell"), "radius")
             finds = at_home.select(*carried, "found").unionByName(self._visit(onward, carried))
         pairs = finds.select(*carried, F.inline("found")).select(*carried, "distance", "neighbour.*")
         return top_per_group(pairs, ["id", "metric", *self.by], ["distance", "neighbour_id"], self.k)
 
     def _visit(
-        self, visits: DataFrame, carried: Sequence[str], onward_map: CellMap | None = None, slack: float = 0.0
+        self, visits: DataFrame, carried: Sequence[str], onward_map: Broadcast | None = None, slack: float = 0.0
     ) -> DataFrame:
         """Bring queries and cells together. With ``onward_map``, also name the cells to visit next."""
         tasks = self._with_shards(visits)
@@ -120,7 +128,7 @@ class NeighbourIndex:
         """Salt busy cells: each visit goes to one ``shard`` of its cell, and the cell's rows go to all."""
         keys = [*self.by, "cell"]
         demand = visits.groupBy(*keys).agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("n_shards"))
-        both_sides = visits.unionByName(self.corpus, allowMissingColumns=True).join(broadcast_if_small(demand), keys)
+        both_sides = join_lookup(visits.unionByName(self.corpus, allowMissingColumns=True), demand, keys)
         own_shard = F.array(F.pmod(F.xxhash64("id"), "n_shards"))
         every_shard = F.sequence(F.lit(0), F.col("n_shards") - 1)
         shards = F.when(F.col("neighbour").isNull(), own_shard).otherwise(every_shard)
@@ -141,7 +149,7 @@ def _with_routing(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.withColumns({"group": group, "draw": uniform(DEFAULT_SEED, "cell", "id")})
 
 
-def _search_cell(rows: pa.Table, schema: pa.Schema, k: int, onward_map: CellMap | None, slack: float) -> pa.Table:
+def _search_cell(rows: pa.Table, schema: pa.Schema, k: int, onward_map: Broadcast | None, slack: float) -> pa.Table:
     """Answer the queries among a task's rows from the corpus rows among them."""
     cell = rows.filter(rows["neighbour"].is_valid())
     if cell.num_rows in (0, rows.num_rows):
@@ -151,6 +159,6 @@ def _search_cell(rows: pa.Table, schema: pa.Schema, k: int, onward_map: CellMap
     for metric in rows["metric"].drop_null().unique().to_pylist():
         queries = with_finds(rows.filter(pc.equal(rows["metric"], metric)), cell, k, POWERS[metric])
         if onward_map is not None:
-            queries = with_onward_cells(queries, onward_map, POWERS[metric], slack)
+            queries = with_onward_cells(queries, onward_map.value, POWERS[metric], slack)
         answers.append(queries.select(schema.names).cast(schema))
     return pa.concat_tables(answers)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.errors import DataError
 from cohortlab.functions.draws import DEFAULT_SEED, seeded_hash, uniform
+from cohortlab.functions.sparse import between
 from cohortlab.operators.neighbours import neighbour_graph
 from cohortlab.operators.splitting import class_sizes, shuffle_classes
 from cohortlab.runtime import broadcast_if_small, materialize, task_count
@@ -51,14 +52,13 @@ def synthetic_rows(
     lines = lines.withColumn("end_id", F.when(F.col("distance") == 0, F.col("id")).otherwise(F.col("neighbour_id")))
     starts = minority.select(*by, "id", F.col("features").alias("start"))
     ends = minority.select(*by, F.col("id").alias("end_id"), F.col("features").alias("end"))
-    between = F.zip_with("start", "end", lambda start, end: start + F.col("gap") * (end - start))
     return (
         lines.join(ends, [*by, "end_id"])
         .join(starts, [*by, "id"])
         .select(
             *by,
             seeded_hash(seed, "synthetic", "draw_no").alias("id"),
-            between.alias("features"),
+            between(rows, F.col("start"), F.col("end"), F.col("gap")).alias("features"),
             "label",
             F.lit(True).alias("synthetic"),
             F.col("id").alias("base_id"),

@@ -1,23 +1,25 @@
 """Turning text columns into unscaled numeric vectors: mode-filled numbers, then one-hot indicators."""
 
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.errors import DataError
 from cohortlab.functions.arrays import constant
+from cohortlab.functions.sparse import entry, sparse
 from cohortlab.functions.text import column, number, zero_or_one
 from cohortlab.operators.cleaning import LabelCounts, count_labels, count_true, data_rows
 from cohortlab.operators.profiling import cells_of, column_profiles, count_values
+from cohortlab.operators.skew import join_salted
+from cohortlab.operators.windows import with_running_sums
 from cohortlab.questionnaire import LABEL
 from cohortlab.runtime import background, local_frame, materialize
 
-# Beyond this many indicators a column is an identifier or free text rather than a category.
-MAX_INDICATORS = 100_000
-
+_CATEGORIES_PER_BUCKET = 8
 _DICTIONARY_SCHEMA = "slot int, encoded_name string, source_column string, category string, fill_value double"
 
 
@@ -29,13 +31,17 @@ class Preparation:
     categories: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
-        """Learn each column's kind, and its mode or its categories, from one scan of the rows."""
+    def fit(cls, rows: DataFrame, columns: Sequence[str], max_indicators: int | None = None) -> Self:
+        """Learn each column's kind, and its mode or its categories, from one scan of the rows.
+
+        With ``max_indicators``, more categories than that are refused, since they suggest an identifier or free text.
+        """
         if not columns:
             raise DataError("The data set has no feature column.")
         counts = materialize(count_values(cells_of(rows, columns)))
         fill_values = _fill_values(counts, columns, numeric_only=True)
-        return cls(fill_values, _categories(counts, [name for name in columns if name not in fill_values]))
+        categorical = [name for name in columns if name not in fill_values]
+        return cls(fill_values, _categories(counts, categorical, max_indicators))
 
     @classmethod
     def fit_numbers(cls, rows: DataFrame, columns: Sequence[str], numeric_only: bool = False) -> Self:
@@ -51,11 +57,11 @@ class Preparation:
     def from_dictionary(cls, dictionary: DataFrame) -> Self:
         """Restore a preparation from its stored :meth:`dictionary`."""
         fill_values, categories = {}, {}
-        for entry in sorted(dictionary.collect(), key=lambda entry: entry.slot):
-            if entry.category is None:
-                fill_values[entry.source_column] = entry.fill_value
+        for slot in dictionary.orderBy("slot").collect():
+            if slot.category is None:
+                fill_values[slot.source_column] = slot.fill_value
             else:
-                categories.setdefault(entry.source_column, []).append(entry.category)
+                categories.setdefault(slot.source_column, []).append(slot.category)
         return cls(fill_values, categories)
 
     def _entries(self) -> list[tuple]:
@@ -72,15 +78,23 @@ class Preparation:
 
     def dictionary(self, spark: SparkSession) -> DataFrame:
         """One row per slot of the vector, with its source column and its category or fill value."""
-        slots = [(slot, *entry) for slot, entry in enumerate(self._entries())]
+        slots = [(slot, *described) for slot, described in enumerate(self._entries())]
         return local_frame(spark, slots, _DICTIONARY_SCHEMA)
 
     def vector(self) -> Column:
-        """The ``features`` column. Its metadata lists the slot names under ``names``."""
-        modes = constant(self.fill_values.values(), "double")
-        numbers = F.zip_with(self._numeric_cells(), modes, lambda text, mode: F.coalesce(number(text), mode))
+        """The ``features`` column as an array. Its metadata lists the slot names under ``names``."""
         blocks = [self._indicators(name) for name in self.categories]
-        return F.concat(numbers, *blocks).alias("features", metadata={"names": self.names})
+        return F.concat(self._numbers(), *blocks).alias("features", metadata={"names": self.names})
+
+    def sparse_vector(self) -> Column:
+        """The ``features`` column as a sparse vector, with at most one entry for each source column."""
+        numbers = F.transform(self._numbers(), lambda value, slot: entry(slot, value))
+        indicators, size = [], len(self.fill_values)
+        for name, texts in self.categories.items():
+            position = self._position(name)
+            indicators.append(F.array(entry(size + position - 1, F.signum(position))))
+            size += len(texts)
+        return sparse(F.lit(size), F.concat(numbers, *indicators)).alias("features")
 
     def n_imputed(self) -> Column:
         """How many of a row's numeric cells take the mode."""
@@ -93,10 +107,17 @@ class Preparation:
     def _numeric_cells(self) -> Column:
         return F.array(*map(column, self.fill_values)).cast("array<string>")
 
+    def _numbers(self) -> Column:
+        modes = constant(self.fill_values.values(), "double")
+        return F.zip_with(self._numeric_cells(), modes, lambda text, mode: F.coalesce(number(text), mode))
+
     def _position(self, name: str) -> Column:
-        """The cell's place among the categories, from 1; 0 for null and unseen texts."""
-        position = F.array_position(constant(self.categories[name], "string"), column(name))
-        return F.coalesce(position.cast("int"), F.lit(0))
+        """The cell's place among the categories, from 1, by a hash table; 0 for null and unseen texts."""
+        buckets = [{} for _ in range(1 + len(self.categories[name]) // _CATEGORIES_PER_BUCKET)]
+        for position, text in enumerate(self.categories[name], start=1):
+            buckets[zlib.crc32(text.encode()) % len(buckets)][text] = position
+        bucket = F.get(constant(buckets, "map<string, int>"), (F.crc32(column(name)) % len(buckets)).cast("int"))
+        return F.coalesce(F.try_element_at(bucket, column(name)), F.lit(0))
 
     def _indicators(self, name: str) -> Column:
         """A window onto zeros with a single 1 in their middle, shifted by the cell's position."""
@@ -114,36 +135,41 @@ def _fill_values(counts: DataFrame, columns: Sequence[str], numeric_only: bool)
     }
 
 
-def _categories(counts: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's sorted texts. Too many are refused rather than cut off."""
+def _categories(counts: DataFrame, columns: Sequence[str], most: int | None = None) -> dict[str, list[str]]:
+    """Each column's sorted texts. More than ``most`` are refused rather than cut off."""
     wanted = counts.filter(F.col("column_name").isin(list(columns)) & F.col("val").isNotNull())
-    found = wanted.select("column_name", "val").limit(MAX_INDICATORS + 1).collect()
+    if most is not None:
+        widths = dict(wanted.groupBy("column_name").count().collect())
+        if sum(widths.values()) > most:
+            widest = max(widths, key=widths.get)
+            raise DataError(f"One-hot encoding needs over {most} indicators; clean or exclude {widest}.")
     categories = {name: [] for name in columns}
-    for name, text in sorted(found):
+    for name, text in sorted(wanted.select("column_name", "val").collect()):
         categories[name].append(text)
-    if len(found) > MAX_INDICATORS:
-        widest = max(categories, key=lambda name: len(categories[name]))
-        raise DataError(f"One-hot encoding needs over {MAX_INDICATORS} indicators; clean or exclude {widest}.")
     return categories
 
 
 @dataclass(frozen=True)
 class EncodedTable:
-    """A table's data rows as ``id``, ``features`` and ``label``, which is null where it is invalid."""
+    """A table's data rows as ``id``, sparse ``features`` and ``label``, which is null where it is invalid."""
 
     rows: DataFrame
     preparation: Preparation
     label_counts: LabelCounts
 
     @classmethod
-    def fit(cls, table: DataFrame, features: Sequence[str]) -> Self:
+    def fit(cls, table: DataFrame, features: Sequence[str], max_indicators: int | None = None) -> Self:
         """Fit the preparation on all data rows, also those with an invalid label, and apply it."""
-        rows = data_rows(table)
         with background(table.sparkSession) as start:
             label_counts = start(count_labels, table)
-            preparation = Preparation.fit(rows, features)
-        encoded = rows.select("id", preparation.vector(), zero_or_one(LABEL).alias("label"))
-        return cls(encoded, preparation, label_counts.result())
+            preparation = Preparation.fit(data_rows(table), features, max_indicators)
+        return cls.of(table, preparation, label_counts.result())
+
+    @classmethod
+    def of(cls, table: DataFrame, preparation: Preparation, label_counts: LabelCounts) -> Self:
+        """Apply a preparation that may have been fitted on other rows."""
+        encoded = data_rows(table).select("id", preparation.sparse_vector(), zero_or_one(LABEL).alias("label"))
+        return cls(encoded, preparation, label_counts)
 
     def stored(self) -> Self:
         """The same table, encoded once for jobs that read it several times."""
@@ -161,26 +187,27 @@ class EncodedTable:
 
 
 def encode_each(rows: DataFrame, key: str) -> DataFrame:
-    """Replace ``texts``, an array of cells, by ``features``, with a separate preparation for each key.
+    """Replace ``texts``, an array of cells, by sparse ``features``, with a separate preparation for each key.
 
-    The preparations stay in a table, so there may be any number of them. Each is one row, and so is
-    meant for data sets that came as one row, such as uploaded files.
+    The other columns must tell the rows apart. The preparations stay in a table with one row per key, column and
+    text, so there may be any number of them, each with any number of categories.
     """
-    counts = count_values(rows.select(key, F.posexplode("texts").alias("column_name", "val")), [key])
-    counts = materialize(counts)
+    carried = [name for name in rows.columns if name != "texts"]
+    cells = rows.select(*carried, F.posexplode("texts").alias("column_name", "val"))
+    counts = materialize(count_values(cells, [key]))
     profiles = column_profiles(counts, [key]).select(key, "column_name", "kind", "mode")
-    category = F.when(F.col("kind") == "categorical", F.col("val"))
-    rules = (
-        counts.join(profiles, [key, "column_name"])
-        .groupBy(key, "column_name", "kind", "mode")
-        .agg(F.sort_array(F.collect_list(category)).alias("categories"))
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("column_name", "kind", "mode", "categories"))).alias("rules"))
-    )
-
-    def encode(text: Column, rule: Column) -> Column:
-        indicators = F.transform(rule["categories"], lambda known: known.eqNullSafe(text).cast("double"))
-        return F.when(rule["kind"] == "numeric", F.array(F.coalesce(number(text), rule["mode"]))).otherwise(indicators)
 
-    features = F.flatten(F.zip_with("texts", "rules", encode))
-    return rows.join(materialize(rules), key).withColumn("features", features).drop("texts", "rules")
+    is_numeric, is_filled = F.col("kind") == "numeric", F.col("val").isNotNull()
+    is_first = F.row_number().over(Window.partitionBy(key, "column_name").orderBy("val")) == 1
+    texts = counts.join(profiles, [key, "column_name"]).withColumns(
+        {"opens_slot": F.when(is_numeric, is_first).otherwise(is_filled).cast("int"), "bucket": F.col("column_name")}
+    )
+    value = F.when(is_numeric, F.coalesce(number("val"), "mode")).when(is_filled, 1.0)
+    # Null cells have entries too, so they need a key that joins.
+    spelling = F.coalesce(F.concat(F.lit("="), "val"), F.lit("")).alias("spelling")
+    dictionary = with_running_sums(texts, [key], ["column_name", "val"], {"n_slots": F.col("opens_slot")}).select(
+        key, "column_name", spelling, entry(F.col("n_slots") - 1, value).alias("entry"), "n_slots_total"
+    )
+    entries = join_salted(cells.select(*carried, "column_name", spelling), dictionary, [key, "column_name", "spelling"])
+    vectors = entries.groupBy(*carried, "n_slots_total").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    return vectors.select(*carried, sparse(F.col("n_slots_total"), F.col("entries")).alias("features"))

@@ -79,7 +79,8 @@ def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense, unscaled vectors with labels. The slot names are in the metadata of ``features``."""
-    return encoded_screenings(spark, data_dir).labelled
+    vector = encoded_screenings(spark, data_dir).preparation.vector()
+    return cleaning.labelled_rows(_data_rows(spark, data_dir)).select("id", vector, "label")
 
 
 def prepare_new_forms(spark: SparkSession, data_dir: str) -> DataFrame:

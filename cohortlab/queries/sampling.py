@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.functions.sparse import as_dense
 from cohortlab.operators import splitting
 from cohortlab.operators.cleaning import labelled_rows
 from cohortlab.operators.folds import Folds
@@ -36,10 +37,10 @@ def stratified_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded rows plus synthetic minority rows between near neighbours, until the classes are equal."""
-    return oversample(materialize(encoded_screenings(spark, data_dir).labelled)).select(*_OVERSAMPLED)
+    return as_dense(oversample(materialize(encoded_screenings(spark, data_dir).labelled))).select(*_OVERSAMPLED)
 
 
 def resampled_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three folds whose training sides are oversampled without any use of their validation rows."""
     folds = Folds.deal(encoded_screenings(spark, data_dir).labelled, FAST_FOLDS, refit=False)
-    return folds.resampled().select("fold", "side", *_OVERSAMPLED)
+    return as_dense(folds.resampled()).select("fold", "side", *_OVERSAMPLED)

@@ -103,7 +103,7 @@ class NeighbourScoring(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         forms = source.select("submission_id", *FEATURES).dropDuplicates(["submission_id"])
-        return forms.select(F.col("submission_id").alias("id"), self.preparation.vector())
+        return forms.select(F.col("submission_id").alias("id"), self.preparation.sparse_vector())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.scores.write(self.model.transform(materialize(batch)).withColumnRenamed("id", "submission_id"), batch_id)

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlab.functions.sparse import entry, sparse
+from cohortlab.functions.vectors import Vectors, from_matrix
 from cohortlab.models.knn import KnnModel
 from cohortlab.operators import cells, neighbours
 from cohortlab.operators.neighbours import POWERS, NeighbourIndex, neighbour_graph, with_metrics
@@ -19,6 +21,15 @@ def _questionnaires(chance, n):
     return np.column_stack([answers, answers.sum(axis=1), chance.integers(2, 40, n)])
 
 
+def _categories(chance, n):
+    return np.eye(20)[chance.integers(0, 20, (n, 4))].reshape(n, 80)
+
+
+def _as_sparse(rows):
+    entries = F.transform("features", lambda value, slot: entry(slot, value))
+    return rows.withColumn("features", sparse(F.size("features"), entries))
+
+
 SHAPES = {
     "many ties": _questionnaires,
     "continuous": lambda chance, n: chance.normal(size=(n, 4)) * [0.1, 1, 5, 0.3],
@@ -27,6 +38,8 @@ SHAPES = {
     "far from the origin": lambda chance, n: _questionnaires(chance, n) + 1e9 * (chance.random((n, 1)) < 0.97),
     "distances overflow": lambda chance, n: _questionnaires(chance, n) + 1e200 * (chance.random((n, 1)) < 0.01),
     "no axis can be cut": lambda chance, n: np.eye(150)[chance.integers(0, 150, n)],
+    "blends and gaps": lambda chance, n: (_categories(chance, n) * 3 + _categories(chance, n) * (chance.random((n, 80)) < 0.5)) / 4,
+    "wide and signed": lambda chance, n: chance.integers(-4, 5, (n, 100)) * (chance.random((n, 100)) < 0.03) / 4,
 }
 
 
@@ -94,10 +107,26 @@ def test_groups_of_any_size_and_width_stay_apart(spark):
 def test_a_query_visits_only_a_few_of_many_cells(spark):
     points = np.random.default_rng(3).random((20_000, 2))
     cell_map = NeighbourIndex.build(vectors_frame(spark, points), 5, cell_rows=200).cell_map
-    visits = [len(rows) for _, rows in cell_map.cells_within(0, points[:1000], np.full(1000, 0.01**2), 2)]
+    queries = Vectors.of(from_matrix(points[:1000]))
+    visits = [len(rows) for _, rows in cell_map.cells_within(0, queries, np.full(1000, 0.01**2), 2)]
     assert len(visits) > 100 and sum(visits) < 2 * 1000
 
 
+def test_rows_of_categories_alone_are_compared_with_a_falling_share_of_the_corpus(spark):
+    chance, shares = np.random.default_rng(5), []
+    queries = _categories(chance, 40)
+    for n_rows in (60_000, 240_000):
+        slots = chance.integers(0, 20, (n_rows, 4)) + 20 * np.arange(4)
+        indicators = sparse(F.lit(80), F.transform("features", lambda slot: entry(slot, F.lit(1.0))))
+        index = NeighbourIndex.build(vectors_frame(spark, slots).withColumn("features", indicators), 5)
+        found = to_pandas(index.search(with_metrics(_as_sparse(vectors_frame(spark, queries)), "manhattan")), "id", "place")
+        distances = np.stack([8 - 2 * query[slots].sum(axis=1) for query in queries.astype(np.int8)])
+        assert list(found.neighbour_id) == list(np.argsort(distances, kind="stable")[:, :5].ravel())
+        visits = index.cell_map.cells_within(0, Vectors.of(from_matrix(queries)), found.distance.to_numpy()[4::5], 1)
+        shares.append(sum(index.cell_map.nodes["size"][cell] * len(rows) for cell, rows in visits) / (40 * n_rows))
+    assert shares[1] < 0.6 * shares[0] and shares[0] < 0.5
+
+
 def _true_distances(vectors, k):
     distances = np.stack([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
     np.fill_diagonal(distances, np.inf)

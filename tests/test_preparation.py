@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.errors import DataError
 from cohortlab.functions.text import number
-from cohortlab.operators import preparation as preparation_module
+from cohortlab.functions.sparse import as_dense
 from cohortlab.operators.cleaning import LabelCounts, count_labels
 from cohortlab.operators.preparation import EncodedTable, Preparation, encode_each
 from cohortlab.operators.profiling import approximate_cardinalities, column_kinds, means_side_by_side
@@ -56,10 +56,20 @@ def test_a_preparation_survives_storage(spark, raw, output):
     assert Preparation.from_dictionary(output.write_table("dictionary", preparation.dictionary(spark))) == preparation
 
 
-def test_an_identifier_is_not_one_hot_encoded(raw, monkeypatch):
-    monkeypatch.setattr(preparation_module, "MAX_INDICATORS", 2)
+def test_too_many_categories_are_refused_only_on_request(raw):
+    assert len(Preparation.fit(raw, ["tied", "stray"]).categories["stray"]) > 2
     with pytest.raises(DataError, match="exclude stray"):
-        Preparation.fit(raw, ["tied", "stray"])
+        Preparation.fit(raw, ["tied", "stray"], max_indicators=2)
+
+
+def test_sparse_vectors_hold_the_same_values_in_one_entry_per_filled_cell(spark):
+    cells = {"code": F.when(F.col("id") % 7 > 0, F.concat(F.lit("é"), "id")), "age": (F.col("id") % 3).cast("string")}
+    rows = spark.range(300).withColumns(cells)
+    preparation = Preparation.fit(rows.filter("id < 250"), list(cells))
+    encoded = rows.select("id", preparation.sparse_vector())
+    assert tuples(as_dense(encoded)) == tuples(rows.select("id", preparation.vector()))
+    for row in encoded.collect():
+        assert len(row.features.slots) == (row.id % 3 > 0) + (row.id % 7 > 0 and row.id < 250)
 
 
 def test_columns_of_an_empty_table_are_still_described(raw):
@@ -76,12 +86,12 @@ def test_vectors_carry_their_slot_names(spark, small_tables):
 
 def test_a_feature_named_label_is_not_mistaken_for_the_label(spark):
     table = local_frame(spark, [(1, "7", "0")], "id bigint, label string, class_asd string")
-    assert tuples(EncodedTable.fit(table, ["label"]).labelled) == [(1, [7], 0)]
+    assert tuples(as_dense(EncodedTable.fit(table, ["label"]).labelled)) == [(1, [7], 0)]
 
 
 def test_each_data_set_gets_its_own_encoding(spark):
     rows = [(1, 1, ["3", "b"]), (1, 2, [None, "a"]), (1, 3, ["5", None]), (2, 1, ["?"]), (2, 2, ["3"])]
-    encoded = encode_each(local_frame(spark, rows, "file int, id int, texts array<string>"), "file")
+    encoded = as_dense(encode_each(local_frame(spark, rows, "file int, id int, texts array<string>"), "file"))
     assert tuples(encoded) == [(1, 1, [3, 0, 1]), (1, 2, [3, 1, 0]), (1, 3, [5, 0, 0]), (2, 1, [0, 1]), (2, 2, [1, 0])]
 
 
