@@ -3,3 +3,7 @@
 
 class DataError(ValueError):
     """The data cannot support the requested job, for instance because a class is too small."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative fit did not reach its minimum, so it has no result to give."""

@@ -1,10 +1,13 @@
 """What a classifier must offer to be tuned and evaluated."""
 
 import itertools
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any, Protocol
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,32 @@ Grid = Mapping[str, Sequence]
 COUNTS_SCHEMA = "run_id bigint, fold int, side string, config_no int, tn bigint, fp bigint, fn bigint, tp bigint"
 
 
+class SearchClock:
+    """The elapsed seconds of a search. Work that serves several fits is divided equally among them."""
+
+    def __init__(self) -> None:
+        self._charges = []
+
+    def charge(self, phase: str, seconds: float, folds: Iterable[int], config_numbers: Iterable[int]) -> None:
+        """Book time to a phase, ``fit`` or ``score``, of these configurations on these folds."""
+        self._charges.append((phase, seconds, list(folds), list(config_numbers)))
+
+    @contextmanager
+    def timing(self, phase: str, folds: Iterable[int], config_numbers: Iterable[int]) -> Iterator[None]:
+        """Book the time that a block takes."""
+        started = time.perf_counter()
+        yield
+        self.charge(phase, time.perf_counter() - started, folds, config_numbers)
+
+    def seconds(self, phase: str, n_folds: int, n_configs: int) -> np.ndarray:
+        """A phase's time per fit, as folds by configurations."""
+        table = np.zeros((n_folds, n_configs))
+        for booked_to, seconds, folds, config_numbers in self._charges:
+            if booked_to == phase:
+                table[np.ix_(folds, config_numbers)] += seconds / (len(folds) * len(config_numbers))
+        return table
+
+
 class Classifier(Protocol):
     """A fitted model."""
 
@@ -42,12 +71,16 @@ class Family(ABC):
         grid = self.fast_grid if fast else self.full_grid
         return [dict(zip(grid, values, strict=True)) for values in itertools.product(*grid.values())]
 
-    @abstractmethod
     def cross_validate(self, folds: Folds, sides: DataFrame, configs: Sequence[Config]) -> DataFrame:
         """Fit every configuration on every balanced fold and predict ``sides``, some or all of the folds' own.
 
         The result has the confusion counts per run, fold, side and configuration (``COUNTS_SCHEMA``).
         """
+        return self.validate(folds, sides, configs, SearchClock())
+
+    @abstractmethod
+    def validate(self, folds: Folds, sides: DataFrame, configs: Sequence[Config], clock: SearchClock) -> DataFrame:
+        """:meth:`cross_validate`, booking to ``clock`` the work that is done before the result is read."""
 
     @abstractmethod
     def fit(self, folds: Folds, config: Config) -> Classifier:
