@@ -116,11 +116,12 @@ class _Document:
                 self._link(subject, predicate, _resolve(base, value))
             else:
                 self._literal(subject, predicate, value)
+        item_numbers = itertools.count(1)
         for child in element:
-            self._property(subject, child, _base(child, base))
+            predicate = f"{RDF}_{next(item_numbers)}" if _iri(child.tag) == RDF + "li" else _iri(child.tag)
+            self._property(subject, predicate, child, _base(child, base))
 
-    def _property(self, subject: str, element: Element, base: str) -> None:
-        predicate = _iri(element.tag)
+    def _property(self, subject: str, predicate: str, element: Element, base: str) -> None:
         parse_type = _syntax(element, "parseType")
         target = self._named(element, "resource", base)
         if parse_type == "Collection":

@@ -1,8 +1,11 @@
 """Writing results. A job replaces only the entries that it names inside its output folder."""
 
+import csv
+import io
 import logging
-import threading
+import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Self
 
@@ -23,15 +26,16 @@ _CSV_OPTIONS = {
 
 _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-# Two appends to one folder would share a staging directory.
-_APPEND_LOCK = threading.Lock()
-
 
 @dataclass(frozen=True)
 class OutputFolder:
-    """A folder of named results. Each result is itself a folder of part files, written in parallel."""
+    """A folder of named results. Each result is itself a folder of part files, written in parallel.
+
+    The log that jobs add to lies in the folder too, unless ``log_path`` names another place for it.
+    """
 
     path: str
+    log_path: str | None = None
 
     @classmethod
     def given_or_new(cls, spark: SparkSession, path: str | None) -> Self:
@@ -44,11 +48,15 @@ class OutputFolder:
         """The path of one result."""
         return f"{self.path.rstrip('/')}/{name}"
 
-    def finished_entries(self, spark: SparkSession) -> list[str]:
-        """The names of the results that were written to the end."""
+    def entries(self, spark: SparkSession) -> list[str]:
+        """The names of all results, finished or not."""
         files, root = _locate(spark, self.path)
-        entries = [status.getPath() for status in files.listStatus(root)] if files.exists(root) else []
-        return [entry.getName() for entry in entries if files.exists(entry.suffix("/_SUCCESS"))]
+        return [status.getPath().getName() for status in files.listStatus(root)] if files.exists(root) else []
+
+    def is_finished(self, spark: SparkSession, name: str) -> bool:
+        """Whether a table was written to the end."""
+        files, marker = _locate(spark, f"{self.entry(name)}/_SUCCESS")
+        return files.exists(marker)
 
     def require_unread(self, spark: SparkSession, name: str, inputs: Iterable[str]) -> None:
         """Refuse to replace a result that is, or holds, one of the job's own input paths."""
@@ -66,10 +74,26 @@ class OutputFolder:
             spark = next(iter(frames.values())).sparkSession
             concurrently(spark, lambda name: self.write_csv(name, frames[name]), frames)
 
+    def write_csv_per_key(self, name: str, key: str, frames: Iterable[DataFrame]) -> None:
+        """Write one CSV per value of ``key``, replacing all earlier ones. The frames may differ in their columns."""
+        for number, frame in enumerate(frames):
+            writer = _writer(frame, "append" if number else "overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(key).options(**_CSV_OPTIONS).csv(self.entry(name))
+
     def append_csv(self, name: str, frame: DataFrame) -> None:
-        """Add rows to a CSV log, creating it if it is absent. Earlier rows stay as they are."""
-        with _APPEND_LOCK:
-            _writer(frame, "append").options(**_CSV_OPTIONS).csv(self.entry(name))
+        """Add rows to the CSV log, creating it if it is absent. Earlier rows stay as they are.
+
+        Spark's own appends share one staging folder, so jobs that run at once would lose rows. This stages its own.
+        """
+        log = OutputFolder(self.log_path or self.entry(name))
+        staging = f"_staging-{uuid.uuid4().hex}"
+        log.write_csv(staging, frame)
+        files, staged = _locate(frame.sparkSession, log.entry(staging))
+        for part in (status.getPath() for status in files.listStatus(staged)):
+            target = _locate(frame.sparkSession, log.entry(part.getName()))[1]
+            if part.getName().startswith("part-") and not files.rename(part, target):
+                raise OSError(f"Could not move {part} into the log.")
+        files.delete(staged, True)
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table, replacing an earlier one of that name, and return it as stored."""
@@ -77,6 +101,20 @@ class OutputFolder:
         return frame.sparkSession.read.schema(frame.schema).parquet(self.entry(name))
 
 
+def write_csv_file(path: str, frame: DataFrame) -> None:
+    """Write a few model-sized rows as one plain file, creating missing folders. A folder at ``path`` is an error."""
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows([frame.columns, *frame.collect()])
+    files, target = _locate(frame.sparkSession, path)
+    with closing(files.create(target, True)) as stream:
+        stream.write(text.getvalue().encode())
+
+
+def is_same_path(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two spellings name the same place."""
+    return _locate(spark, one)[1].equals(_locate(spark, other)[1])
+
+
 def _writer(frame: DataFrame, mode: str) -> DataFrameWriter:
     """A local relation holds a few model-sized rows, which belong in one file."""
     return (frame.coalesce(1) if frame.isLocal() else frame).write.mode(mode)

@@ -1,13 +1,11 @@
 """The study's Parquet tables and folders of whole files, read at once or as streams."""
 
 import re
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.questionnaire import KNOWN_COLUMNS
-from cohortlab.runtime import local_frame
 
 BATCH_BYTES = 64 * 2**30
 
@@ -51,20 +49,32 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return reader.parquet(table_path(folder, "{" + name + "}"))
 
 
-def read_files(spark: SparkSession, folder: str, dataset_format: str | None = None) -> DataFrame:
-    """One row per UTF-8 file under a folder, shaped like the tables of uploaded files.
-
-    ``file_id`` is a hash of the path, so it stays the same when other files come and go.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # The scan passes over files of zero bytes. Its listing has them, and they must be reported too.
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    listed = local_frame(spark, zip(paths), "path string")
-    files = files.unionByName(listed.join(files, "path", "left_anti"), allowMissingColumns=True)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_path"),
-        F.lit(dataset_format).cast("string").alias("dataset_format"),
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per UTF-8 file under a folder, for formats such as XML that must be parsed whole."""
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    contents = scan.select(
+        plain_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("modificationTime").alias("received_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
+    return as_uploads(contents, scan)
+
+
+def as_uploads(contents: DataFrame, scan: DataFrame, dataset_format: str | None = None) -> DataFrame:
+    """Shape what a scan of files gave, by ``file_path``, like the tables of uploaded files.
+
+    ``file_id`` is a hash of the path, so it stays the same when other files come and go.
+    """
+    # A scan passes over empty files, which must be reported too. Spark's own listing has them, and stays in the JVM.
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    listed = DataFrame(listing, spark).select(plain_path(F.col("value")).alias("file_path"))
+    empty = listed.join(contents.select("file_path").distinct(), "file_path", "left_anti")
+    described = {"file_id": F.xxhash64("file_path"), "dataset_format": F.lit(dataset_format).cast("string")}
+    return contents.unionByName(empty, allowMissingColumns=True).withColumns(described)
+
+
+def plain_path(uri: Column) -> Column:
+    """A file's URI without escapes or an empty authority."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))

@@ -3,9 +3,10 @@
 Spark's CSV reader imposes one schema on all files, but uploads differ in width, order and layout.
 Here a file is a row (``file_id``, ``file_path``, ``dataset_format``, ``body``) that built-in
 expressions cut into records and fields where it lies: no shuffle and no Python.
+A large file may come as several such rows, its parts; see ``csv_files``.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,10 @@ RAW_LAYOUTS = ("header", "headerless")
 READABLE_LAYOUTS = (*RAW_LAYOUTS, "factors")
 
 # A quote opens only at the start of a field. Possessive repeats keep matching linear and stackless.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?|"|\r(?!\n))++'
-_FIELD = rf',((?:"{_QUOTED_TEXT}"?)?+[^,]*+)'
-_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{QUOTED_TEXT}"?|"|\r(?!\n))++'
+_FIELD = rf',((?:"{QUOTED_TEXT}"?)?+[^,]*+)'
+_QUOTED_FIELD = rf'(?s)\A"({QUOTED_TEXT})"?(.*)'
 
 
 def unless_missing(field: Column) -> Column:
@@ -55,6 +56,11 @@ def _record_texts() -> Column:
     return F.regexp_extract_all(_text(), F.lit(_RECORD), 0)
 
 
+def first_record() -> Column:
+    """The text of the first record in ``body``; empty if there is none."""
+    return F.regexp_extract(_text(), _RECORD, 0)
+
+
 def _has_header() -> Column:
     return F.col("layout") != "headerless"
 
@@ -65,9 +71,10 @@ def _is_factor(name: Column) -> Column:
 
 def with_layout(files: DataFrame) -> DataFrame:
     """Add ``names``, the fields of each file's first record, and the ``layout`` that they imply."""
-    first_record = F.regexp_extract(_text(), _RECORD, 0)
+    if "first_record" not in files.columns:
+        files = files.withColumns({"first_record": first_record(), "records_before": F.lit(0)})
     no_names = F.array().cast("array<string>")
-    named = files.withColumn("names", first_record).withColumn(
+    named = files.withColumnRenamed("first_record", "names").withColumn(
         "names", F.when(F.col("names") != "", _fields(F.col("names"))).otherwise(no_names)
     )
     declared_factors = dataset_format() == "factors"
@@ -82,16 +89,21 @@ def with_layout(files: DataFrame) -> DataFrame:
     return named.withColumn("layout", F.explode(F.array(layout)))
 
 
+def file_layouts(files: DataFrame) -> DataFrame:
+    """:func:`with_layout` for one row per file, however many parts it has."""
+    return with_layout(files).filter(F.col("records_before") == 0).drop("records_before")
+
+
 def describe_layouts(files: DataFrame) -> DataFrame:
     """Per file: its layout, its size and how its header differs from the questionnaire's."""
     known = F.lit(list(CSV_NAMES.values()))
     compared = F.col("layout") == "header"
-    n_records = F.greatest(F.size(_record_texts()) - _has_header().cast("int"), F.lit(0))
-    return with_layout(files).select(
+    sized = with_layout(files).groupBy("file_id", "layout", "names").agg(F.sum(F.size(_record_texts())).alias("n_all"))
+    return sized.select(
         "file_id",
         "layout",
         F.size("names").alias("n_fields"),
-        n_records.cast("bigint").alias("n_records"),
+        F.greatest(F.col("n_all") - _has_header().cast("int"), F.lit(0)).alias("n_records"),
         F.filter(known, lambda name: compared & ~F.array_contains("names", name)).alias("missing_columns"),
         F.filter("names", lambda name: compared & ~F.array_contains(known, name)).alias("extra_columns"),
     )
@@ -102,7 +114,7 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     reason = F.when(F.col("layout") == "empty", "the file has no record").otherwise(
         f"the file is declared as factors but has no {CSV_LABEL} column"
     )
-    unreadable = with_layout(files).filter(~F.col("layout").isin(*READABLE_LAYOUTS))
+    unreadable = file_layouts(files).filter(~F.col("layout").isin(*READABLE_LAYOUTS))
     return unreadable.drop("names").withColumn("reason", reason)
 
 
@@ -110,7 +122,7 @@ def _records(files: DataFrame, skip_first: Column) -> DataFrame:
     """One row per record, numbered from 1, with its ``fields`` beside the file's own columns."""
     parsed = F.transform(_record_texts(), lambda record: F.transform(_fields(record), unless_missing))
     records = files.select("*", F.posexplode(parsed).alias("record_no", "fields")).drop("body")
-    record_no = F.col("record_no") + (~skip_first).cast("bigint")
+    record_no = F.col("records_before") + F.col("record_no") + (~skip_first).cast("bigint")
     return records.withColumn("record_no", record_no).filter(F.col("record_no") > 0)
 
 
@@ -183,6 +195,12 @@ def renamed_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
     return records.select("file_id", "record_no", *imposed)
 
 
+def fields_by_position(files: DataFrame, positions: Mapping[str, int], skip_first: bool) -> DataFrame:
+    """The fields at some positions of every record, under the given names."""
+    records = _records(with_layout(files), F.lit(skip_first))
+    return records.select(*(F.get("fields", position).alias(name) for name, position in positions.items()))
+
+
 def _lacking(columns: Sequence[str]) -> Column:
     return F.array_except(F.lit([CSV_NAMES[name] for name in columns]), "names")
 
@@ -195,7 +213,7 @@ def records_with_columns(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def files_without_columns(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The files that :func:`records_with_columns` passes over, with the names that they lack."""
-    incomplete = with_layout(files).filter(F.size(_lacking(columns)) > 0)
+    incomplete = file_layouts(files).filter(F.size(_lacking(columns)) > 0)
     return incomplete.select("file_id", "file_path", F.array_join(_lacking(columns), " ").alias("lacks"))
 
 

@@ -44,5 +44,5 @@ def _ledger(files: DataFrame) -> DataFrame:
     tallies = {"n_negative": label == 0, "n_positive": label == 1, "n_dropped": label.isNull()}
     records = with_label(uploads.record_labels(files))
     counts = records.groupBy("file_id").agg(*(F.count_if(condition).alias(name) for name, condition in tallies.items()))
-    layouts = uploads.with_layout(files).select("file_id", "layout")
+    layouts = uploads.file_layouts(files).select("file_id", "layout")
     return layouts.join(counts, "file_id", "left").fillna(0, list(tallies))

@@ -3,15 +3,18 @@
 import csv
 import io
 import random
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from cohortlab.errors import DataError
 from cohortlab.plans import upload_reports
 from cohortlab.questionnaire import FEATURES
-from cohortlab.runtime import local_frame
-from cohortlab.sources import uploads
+from cohortlab.runtime import concurrently, local_frame
+from cohortlab.sources import csv_files, uploads
+from cohortlab.sources.csv_files import read_csv_files
 from cohortlab.sources.datasets import Dataset
 from cohortlab.sources.tables import read_files
 from tests.helpers import assert_same_rows, read_csv, tuples
@@ -42,6 +45,35 @@ def test_random_text_is_cut_as_the_standard_csv_reader_cuts_it(spark):
     assert_same_rows(tuples(uploads.renamed_records(_files(spark, *bodies), "wxyz")), expected)
 
 
+@contextmanager
+def _splits_of(spark, n_bytes):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", n_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_many_tasks_cut_one_file_into_the_same_records_whatever_is_quoted(spark, tmp_path, monkeypatch, checkpointed):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_PART", 100)
+    noise = "".join(random.Random(1).choices(["a", "é", ",", ",", '"', '""', "\n", "\r\n"], k=20_000))
+    body = 'w,x,y,z\n"' + "a field that is longer than several splits\n" * 200 + '",x\n' + noise + '"\n'
+    (tmp_path / "large.csv").write_text(body, encoding="utf-8", newline="")
+    with _splits_of(spark, 2000):
+        parts = read_csv_files(spark, str(tmp_path)).withColumn("file_id", F.lit(0))
+        assert checkpointed[0].select("bucket").distinct().count() > 15 and parts.count() > 10
+    for read in (lambda files: uploads.renamed_records(files, "wxyz"), uploads.describe_layouts):
+        assert_same_rows(tuples(read(parts)), tuples(read(_files(spark, body))))
+
+
+def test_row_ids_depend_neither_on_splits_nor_on_order(spark, tmp_path):
+    lines = [RECORD.replace("30", str(age % 40)) + "\n" for age in range(100)]
+    whole = tuples(_dataset(spark, tmp_path, "".join(lines)).rows)
+    with _splits_of(spark, 900):
+        assert tuples(_dataset(spark, tmp_path, "".join(reversed(lines))).rows) == whole
+    assert sorted(row_id for row_id, *_ in whole) == list(range(1, 101))
+
+
 def test_a_huge_quoted_field_is_read_whole(spark):
     note = 'line "one",\n' * 100_000
     body = 'note,after\n"' + note.replace('"', '""') + '",lone\rreturn'
@@ -61,12 +93,13 @@ def test_files_without_an_answer_column_are_reported(spark, output):
     assert read_csv(output.entry("files_without_answers.csv")).values.tolist() == [[1, "1.csv", "A3_Score"]]
 
 
-def test_a_folder_is_read_file_by_file(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_files, read_csv_files])
+def test_a_folder_is_read_file_by_file(spark, tmp_path, read):
     (tmp_path / "inner").mkdir()
-    (tmp_path / "wave 100% #2.csv").write_text("\ufeffClass/ASD,age\n0,41\n", encoding="utf-8")
+    (tmp_path / "wave 100% #2+3.csv").write_text("\ufeffClass/ASD,age\n0,41\n", encoding="utf-8")
     (tmp_path / "inner" / "bare.csv").write_text(f"17,{RECORD}\n")
     (tmp_path / "nothing.csv").touch()
-    files = read_files(spark, str(tmp_path))
+    files = read(spark, str(tmp_path))
     assert tuples(uploads.raw_records(files).select("age", "class_asd")) == [("30", "1"), ("41", "0")]
     assert [row.file_path.rpartition("/")[2] for row in uploads.unreadable_files(files).collect()] == ["nothing.csv"]
 
@@ -105,7 +138,7 @@ def test_the_first_of_two_equal_names_counts(spark, tmp_path):
 def test_parts_with_different_headers_are_not_read_by_position(spark, tmp_path):
     (tmp_path / "first.csv").write_text("age,Class/ASD\n30,1\n")
     (tmp_path / "second.csv").write_text("Class/ASD,age\n1,30\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(DataError, match="different headers"):
         Dataset.read(spark, str(tmp_path))
 
 
@@ -121,3 +154,10 @@ def test_results_are_replaced_and_logs_grow(spark, output):
         output.append_csv("log.csv", spark.range(size))
     assert sorted(read_csv(output.entry("result.csv")).id) == [0, 1]
     assert sorted(read_csv(output.entry("log.csv")).id) == [0, 0, 1, 1, 2]
+
+
+def test_appends_leave_each_other_and_a_foreign_job_alone(spark, output):
+    foreign = Path(output.entry("log.csv"), "_temporary", "0", "in_progress")
+    foreign.mkdir(parents=True)
+    concurrently(spark, lambda start: output.append_csv("log.csv", spark.range(start, start + 5)), range(0, 40, 5))
+    assert sorted(read_csv(output.entry("log.csv")).id) == list(range(40)) and foreign.exists()
