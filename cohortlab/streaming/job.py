@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlab.sources.sinks import OutputFolder
+from cohortlab.streaming.tables import BEFORE_FIRST_BATCH, NothingStoredError
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,4 +73,9 @@ class StreamJob(ABC):
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start().awaitTermination()
-        return self.result()
+        try:
+            return self.result()
+        except NothingStoredError:
+            # Nothing has arrived yet. An empty batch gives the tables their schemas.
+            self.write_batch(self.spark.createDataFrame([], self.transform(self.source).schema), BEFORE_FIRST_BATCH)
+            return self.result()

@@ -4,7 +4,8 @@ Every batch has a folder of its own. A batch that is replayed after a stop repla
 so nothing is lost or repeated.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ BEFORE_FIRST_BATCH = -1
 BATCHES_PER_SNAPSHOT = 32
 
 
+class NothingStoredError(LookupError):
+    """A table has no finished batch yet, and so no schema."""
+
+
 class BatchTable:
     """A table that only grows."""
 
@@ -25,15 +30,34 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and return it as stored."""
-        return self.folder.write_table(f"batch_id={batch_id}", rows)
+        return self.folder.write_table(_entry(batch_id), rows)
 
-    def batch_ids(self) -> list[int]:
-        """The batches that were written to the end, in order."""
-        return sorted(int(name.removeprefix("batch_id=")) for name in self.folder.finished_entries(self.spark))
+    def batch_ids(self, after: float = -math.inf) -> list[int]:
+        """The batches that were written to the end, in order; with ``after``, only later ones."""
+        return sorted(self._finished_from_last(after))
 
-    def read(self) -> DataFrame:
-        """All rows, with the ``batch_id`` that brought them."""
-        return self.spark.read.parquet(self.folder.path)
+    def last_batch_id(self) -> int | None:
+        """The latest batch that was written to the end, if any."""
+        return next(self._finished_from_last(-math.inf), None)
+
+    def paths(self, batch_ids: Sequence[int]) -> list[str]:
+        """Where some batches lie."""
+        return [self.folder.entry(_entry(batch_id)) for batch_id in batch_ids]
+
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some batches, by default of all finished ones, with the ``batch_id`` that brought them."""
+        if not (paths := self.paths(self.batch_ids() if batch_ids is None else batch_ids)):
+            raise NothingStoredError(f"{self.folder.path} has no finished batch.")
+        return self.spark.read.option("basePath", self.folder.path).parquet(*paths)
+
+    def _finished_from_last(self, after: float) -> Iterator[int]:
+        names = (name for name in self.folder.entries(self.spark) if name.startswith(_entry("")))
+        begun = sorted((int(name.removeprefix(_entry(""))) for name in names), reverse=True)
+        return (each for each in begun if each > after and self.folder.is_finished(self.spark, _entry(each)))
+
+
+def _entry(batch_id: int | str) -> str:
+    return f"batch_id={batch_id}"
 
 
 class UpsertTable:
@@ -41,7 +65,7 @@ class UpsertTable:
 
     Rewriting a large table for every batch would cost far more than the batch. So a batch only adds
     its changes, readers lay recent changes over the last snapshot, and now and then the two are written
-    out as a new snapshot. Older snapshots and changes are no longer read, and may be expired.
+    out as a new snapshot. Older snapshots and changes are no longer read; :meth:`superseded` lists them.
     """
 
     def __init__(
@@ -60,26 +84,35 @@ class UpsertTable:
 
     def start_from(self, rows: DataFrame) -> None:
         """Copy the initial rows, unless an earlier run already has."""
-        if not self.snapshots.batch_ids():
+        if self.snapshots.last_batch_id() is None:
             self.snapshots.write(rows, BEFORE_FIRST_BATCH)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows with new keys, and replace those that the batch's rows take precedence over."""
         self.changes.write(self._winners(rows.withColumn("batch_id", F.lit(batch_id))), batch_id)
-        if (batch_id + 1) % self.batches_per_snapshot == 0 and batch_id not in self.snapshots.batch_ids():
+        if (batch_id + 1) % self.batches_per_snapshot == 0 and batch_id != self.snapshots.last_batch_id():
             self.snapshots.write(self.read(), batch_id)
 
     def read(self) -> DataFrame:
         """The current rows. Of the snapshot, only rows with a changed key are ranked again."""
-        taken_at = max(self.snapshots.batch_ids(), default=None)
+        taken_at = self.snapshots.last_batch_id()
         if taken_at is None:
             return self._winners(self.changes.read())
-        snapshot = self.snapshots.read().filter(F.col("batch_id") == taken_at)
-        if max(self.changes.batch_ids(), default=taken_at) <= taken_at:
+        snapshot = self.snapshots.read([taken_at])
+        if not (later := self.changes.batch_ids(after=taken_at)):
             return snapshot.drop("batch_id")
-        changes = self.changes.read().filter(F.col("batch_id") > taken_at)
+        changes = self.changes.read(later)
         contested = snapshot.join(changes, self.key, "left_semi").unionByName(changes)
         return snapshot.join(changes, self.key, "left_anti").drop("batch_id").unionByName(self._winners(contested))
 
+    def superseded(self, kept_snapshots: int = 2) -> list[str]:
+        """The folders that may be expired, because no read from any of the last few snapshots needs them."""
+        if kept_snapshots < 1:
+            raise ValueError("The last snapshot is always needed.")
+        taken = self.snapshots.batch_ids()
+        oldest_kept = min(taken[-kept_snapshots:], default=-math.inf)
+        absorbed = [batch_id for batch_id in self.changes.batch_ids() if batch_id <= oldest_kept]
+        return self.snapshots.paths(taken[:-kept_snapshots]) + self.changes.paths(absorbed)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return top_per_group(rows, self.key, [*self.precedence, F.desc("batch_id")], 1).drop("place", "batch_id")

@@ -13,7 +13,7 @@ from cohortlab.queries import streams, streams_sql
 from cohortlab.runtime import local_frame
 from cohortlab.streaming.forms import DailyAnswerMeans, FormIngest, NeighbourScoring, ScreeningUpsert
 from cohortlab.streaming.runs import RunMonitor
-from cohortlab.streaming.tables import UpsertTable
+from cohortlab.streaming.tables import BatchTable, UpsertTable
 from cohortlab.streaming.uploads import UploadIngest
 from tests.helpers import assert_matches_sql, to_pandas, tuples
 
@@ -29,7 +29,7 @@ from tests.helpers import assert_matches_sql, to_pandas, tuples
         (streams.stream_run_metrics, RunMonitor, "holdout_scores"),
     ],
 )
-def test_a_job_resumes_after_a_crash_without_loss_or_repeats(
+def test_a_job_starts_on_an_empty_feed_and_resumes_after_a_crash_without_loss_or_repeats(
     spark, odd_tables, tmp_path, output, monkeypatch, query, job, streamed
 ):
     tables = shutil.copytree(odd_tables, tmp_path / "tables", ignore=shutil.ignore_patterns(f"{streamed}.*"))
@@ -43,6 +43,7 @@ def test_a_job_resumes_after_a_crash_without_loss_or_repeats(
         write_batch(self, batch, batch_id)
         raise RuntimeError("This crash is staged by the test.")
 
+    assert query(spark, str(tables), output.path).isEmpty() == (job is not ScreeningUpsert)
     pq.write_table(rows.take(first), arrivals / "first.parquet")
     query(spark, str(tables), output.path)
     pq.write_table(rows.take(second), arrivals / "second.parquet")
@@ -82,3 +83,17 @@ def test_upserts_survive_snapshots_and_replays(spark, tmp_path):
     table.start_from(rows((9, 9)))
     assert table.snapshots.batch_ids() == [-1, 1]
     assert tuples(table.read()) == [(1, 5), (2, 0), (3, 7)]
+
+    expired = table.superseded(kept_snapshots=1)
+    assert [Path(path).name for path in expired] == ["batch_id=-1", "batch_id=0", "batch_id=1"]
+    for path in expired:
+        shutil.rmtree(path)
+    assert tuples(table.read()) == [(1, 5), (2, 0), (3, 7)]
+
+
+def test_a_half_written_batch_is_not_read(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+    for batch_id in (0, 1):
+        table.write(spark.range(1), batch_id)
+    (tmp_path / "batch_id=1" / "_SUCCESS").unlink()
+    assert tuples(table.read()) == [(0, 0)]
