@@ -1,6 +1,7 @@
 """Factor tables: a few factors in place of the numeric features, beside the other columns and the label."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,14 @@ from cohortlab.errors import DataError
 from cohortlab.functions.text import column
 from cohortlab.operators.cleaning import labelled_rows
 from cohortlab.operators.clustering import FuzzySettings
-from cohortlab.operators.factors import FEWEST_FACTORS, FactorInputs, FactorModel, FactorSweep
+from cohortlab.operators.factors import (
+    FEWEST_FACTORS,
+    FactorInputs,
+    FactorModel,
+    FactorSweep,
+    saved_loadings,
+    with_saved_factors,
+)
 from cohortlab.operators.preparation import Preparation
 from cohortlab.questionnaire import CSV_LABEL, CSV_NAMES, FACTOR_PREFIX
 from cohortlab.runtime import materialize
@@ -18,6 +26,7 @@ from cohortlab.sources.datasets import Dataset
 from cohortlab.sources.sinks import OutputFolder
 
 FACTORS_FILE = "factors.csv"
+FACTORS_BY_MODEL = "factors_by_model.csv"
 
 
 @dataclass(frozen=True)
@@ -35,10 +44,13 @@ def build_factor_table(
     settings: FuzzySettings = FuzzySettings(),
     fewest: int = FEWEST_FACTORS,
     most: int | None = None,
+    name: str = FACTORS_FILE,
 ) -> FactorTable:
-    """Choose the number of factors at the elbow, and write the table, the sweep and the memberships."""
+    """Choose the number of factors at the elbow, and write the table as ``name``, the sweep and the memberships."""
+    if not re.fullmatch(r"[^/]+\.csv", name):
+        raise DataError(f"The factor table needs a file name that ends in .csv, not {name!r}.")
     spark = dataset.rows.sparkSession
-    output.require_unread(spark, FACTORS_FILE, [dataset.path] if dataset.path else [])
+    output.require_unread(spark, name, [dataset.path] if dataset.path else [])
     inputs = FactorInputs.fit(dataset.rows, dataset.features)
     if inputs.label_counts.ok == 0:
         raise DataError("The data set has no row with a label of 0 or 1.")
@@ -47,39 +59,40 @@ def build_factor_table(
     scored = inputs.rows.withColumn("factors", model.scores(inputs.numeric))
     output.write_csvs(
         {
-            FACTORS_FILE: _csv_layout(scored, model, inputs.categorical),
+            name: _csv_layout(scored, model.n_factors, inputs.categorical),
             "factor_elbow.csv": sweep.describe(spark),
             "factor_memberships.csv": model.describe(spark),
         }
     )
     rows = scored.select("id", "factors", inputs.categoricals(), "label")
-    return FactorTable(rows, model, output.entry(FACTORS_FILE))
+    return FactorTable(rows, model, output.entry(name))
 
 
 def apply_factor_models(
-    dataset: Dataset, models: Mapping[int, FactorModel], carried: Sequence[str], output: OutputFolder
+    dataset: Dataset, memberships: DataFrame, carried: Sequence[str], output: OutputFolder
 ) -> DataFrame:
-    """Project every labelled row onto each saved model, and write one factor table per model.
+    """Project every labelled row onto each saved model, and write one factor table per ``model_id``.
 
     A model may use any feature as a number; cells that are none take their column's mode.
     """
     rows = labelled_rows(dataset.rows)
     preparation = Preparation.fit_numbers(rows, dataset.features)
-    vectors = materialize(rows.select("id", preparation.vector(), *carried, "label"))
-    tables, per_model = {}, []
-    for model_id, model in models.items():
-        factors = model.scores(preparation.names)
-        tables[f"factors_model_{model_id}.csv"] = _csv_layout(vectors.withColumn("factors", factors), model, carried)
-        per_model.append(F.struct(F.lit(model_id), factors))
-    output.write_csvs(tables)
-    projections = F.array(*per_model).cast("array<struct<model_id: bigint, factors: array<double>>>")
-    return vectors.select(F.inline(projections), "*").select("model_id", "id", "factors", *carried, "label")
+    loadings = materialize(saved_loadings(memberships, preparation.names))
+    scored = with_saved_factors(rows.select("id", preparation.vector(), *carried, "label"), loadings)
+    scored = materialize(scored.select("model_id", "id", "factors", *carried, "label"))
 
+    # All models with the same number of factors share a header, and are written in one pass.
+    widths = [width for (width,) in loadings.select(F.size("loadings")).distinct().collect()] or [0]
+    tables = (_csv_layout(scored.filter(F.size("factors") == width), width, carried, "model_id") for width in widths)
+    output.write_csv_per_key(FACTORS_BY_MODEL, "model_id", tables)
+    return scored
 
-def _csv_layout(scored: DataFrame, model: FactorModel, categorical: Sequence[str]) -> DataFrame:
+
+def _csv_layout(scored: DataFrame, n_factors: int, categorical: Sequence[str], *keys: str) -> DataFrame:
     return scored.select(
+        *keys,
         "id",
-        *(F.col("factors")[position].alias(f"{FACTOR_PREFIX}{position + 1}") for position in range(model.n_factors)),
+        *(F.col("factors")[position].alias(f"{FACTOR_PREFIX}{position + 1}") for position in range(n_factors)),
         *(column(name).alias(CSV_NAMES.get(name, name)) for name in categorical),
         F.col("label").alias(CSV_LABEL),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators.clustering import FuzzySettings, fuzzy_c_means, k_means
-from cohortlab.operators.factors import FactorInputs, FactorSweep, FeatureGeometry, saved_models
+from cohortlab.operators.factors import FactorInputs, FactorSweep, FeatureGeometry
 from cohortlab.plans.factor_table import apply_factor_models, build_factor_table
 from cohortlab.queries.preparation import encoded_screenings
 from cohortlab.questionnaire import FEATURES
@@ -50,7 +50,7 @@ def factor_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def factor_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every labelled row projected onto the factors of each saved model, also written as one CSV per model."""
-    models = saved_models(read_table(spark, data_dir, "factor_memberships"))
+    models = read_table(spark, data_dir, "factor_memberships")
     output = OutputFolder.given_or_new(spark, output_dir)
     return apply_factor_models(Dataset.screenings(spark, data_dir), models, ("gender", "ethnicity", "jundice"), output)
 

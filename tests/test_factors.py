@@ -102,7 +102,7 @@ def test_the_label_cannot_slip_into_the_factors_under_a_feature_s_name(spark, sm
 def test_each_saved_model_gets_a_table_of_its_own_width(spark, small_tables, output):
     scores = to_pandas(queries.factor_scores(spark, small_tables, output.path), "id")
     for model_id, rows in scores.groupby("model_id"):
-        written = read_csv(output.entry(f"factors_model_{model_id}.csv")).sort_values("id")
+        written = read_csv(output.entry(f"factors_by_model.csv/model_id={model_id}")).sort_values("id")
         np.testing.assert_allclose(written.filter(like="Factor_"), np.stack(rows.factors))
 
 
