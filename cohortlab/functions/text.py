@@ -35,9 +35,14 @@ def zero_or_one(text: str | Column) -> Column:
     return F.when(value == 0, 0).when(value == 1, 1)
 
 
+def spells(text: str | Column, word: str) -> Column:
+    """Whether a text is this word, whatever its padding and the case of A to Z."""
+    return column(text).rlike(rf"(?i)\A{_PADDING}\Q{word}\E{_PADDING}\z")
+
+
 def is_header_line(label: str | Column = LABEL) -> Column:
     """Whether the label cell holds its own column name, as in a header line that was loaded as a row."""
-    return column(label).rlike(rf"(?i)\A{_PADDING}\Q{CSV_LABEL}\E{_PADDING}\z")
+    return spells(label, CSV_LABEL)
 
 
 def label_status(label: str | Column = LABEL) -> Column:

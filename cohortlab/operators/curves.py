@@ -6,14 +6,16 @@ scores end up in one task.
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.scores import ratio
+from cohortlab.operators.skew import join_lookup
 from cohortlab.operators.windows import with_adjacent, with_quantile_buckets, with_running_sums
-from cohortlab.runtime import broadcast_if_small, materialize
+from cohortlab.runtime import materialize
 
 _BINS_PER_LOGIT = 256
 _MAX_LOGIT = 40.0
@@ -102,6 +104,28 @@ class ScoreLevels:
         end = {"point_no": F.col("level_total"), "threshold": None, "precision_at": 1, "recall_at": 0}
         return self._with_end_point(points, point, end, F.col("level") == 1)
 
+    def best_thresholds(self, required_recall: float) -> DataFrame:
+        """Per group with a positive: the ``threshold`` of highest precision among those that reach a recall.
+
+        A threshold flags the cases that score at least as much. Of equally precise ones the lowest wins.
+        """
+        if not 0 <= required_recall <= 1:
+            raise ValueError("The required recall must lie from 0 to 1.")
+        found, out_of = Fraction(required_recall).limit_denominator(10**6).as_integer_ratio()
+        tp, fp, positives = F.col("tp"), F.col("fp"), F.col("tp_total")
+        enough = self._from_the_top(self.levels).filter((positives > 0) & (tp * out_of >= positives * found))
+        choice = F.struct(
+            F.col("score").alias("threshold"),
+            (F.col("fp_total") - fp).alias("tn"),
+            fp,
+            (positives - tp).alias("fn"),
+            tp,
+            (tp / (tp + fp)).alias("precision_at"),
+            (tp / positives).alias("recall_at"),
+        )
+        best = F.max_by(choice, F.struct(tp / (tp + fp), -F.col("score")))
+        return enough.groupBy(self.key).agg(best.alias("best")).select(self.key, "best.*")
+
     def _with_end_point(self, points: DataFrame, point: dict, end: dict, is_highest: Column) -> DataFrame:
         """Let each group's highest score also emit the end point, which spares a second pass."""
         own, extra = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in (point, end))
@@ -116,7 +140,7 @@ def approximate_areas(cases: DataFrame, pools: DataFrame, key: str, tolerance: f
     exceeds the tolerance is ranked exactly instead.
     """
     scored = cases.filter(is_scored()).select("run_id", "case_id", "true_label", "score").distinct()
-    pooled = scored.join(broadcast_if_small(pools.select("run_id", key)), "run_id")
+    pooled = join_lookup(scored, pools.select("run_id", key), ["run_id"])
     score = F.col("score")
     # Bins of the log-odds stay fine near 0 and 1, where confident models pile up their scores.
     log_odds = F.greatest(F.log(score), F.lit(-_MAX_LOGIT)) - F.greatest(F.log(1 - score), F.lit(-_MAX_LOGIT))
@@ -144,6 +168,6 @@ def approximate_areas(cases: DataFrame, pools: DataFrame, key: str, tolerance: f
     doubtful = estimates.filter(~accurate)
     if doubtful.isEmpty():
         return areas
-    disputed = pooled.join(broadcast_if_small(doubtful.select(key)), key, "left_semi")
+    disputed = join_lookup(pooled, doubtful.select(key), [key], "left_semi")
     counts = materialize(disputed.groupBy(key, "score").agg(*_label_counts()))
     return areas.unionByName(ScoreLevels.from_counts(counts, key).areas())

@@ -2,10 +2,13 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.text import number
 from cohortlab.operators.graph import Graph, is_blank, local_name, truth_value
+from cohortlab.operators.skew import join_lookup
+from cohortlab.questionnaire import ANSWERS
 from cohortlab.runtime import materialize
 from cohortlab.vocabulary import SCREENING
 
@@ -15,6 +18,22 @@ DID_TEST, HAS_QUESTION = "did_test", "has_question"
 IS_AUTISTIC = "isAutistic"
 QUESTION_NUMBER = "NumQuestion"
 REPLY = "Risposta"
+PATIENT_ID, TEST_ID = "IdPaziente", "IdTest"
+
+# Questionnaire column -> the patient's attribute and its XML Schema datatype.
+ATTRIBUTES = {
+    "age": ("Age", "nonNegativeInteger"),
+    "gender": ("Gender", "string"),
+    "ethnicity": ("Etnia", "string"),
+    "jundice": ("Ittero", "boolean"),
+    "is_autistic": (IS_AUTISTIC, "boolean"),
+    "pdd_parent": ("PDDparent", "boolean"),
+}
+
+
+def _sole(value: Column) -> Column:
+    """The one distinct value in a group; null if there is none or more than one."""
+    return F.when(F.min(value) == F.max(value), F.min(value))
 
 
 class ScreeningGraph:
@@ -97,8 +116,53 @@ class ScreeningGraph:
             .withColumn("yes_share", F.col("n_yes") / F.col("n_answers"))
         )
 
+    def questionnaires(self) -> DataFrame:
+        """One row per ``patient`` and ``test`` taken, with the ten ``answers``, their sum and the patient's attributes.
+
+        Whatever the graph leaves open or states in two ways is null.
+        """
+        sittings = self.graph.links(self.namespace + DID_TEST, "patient", "test").distinct()
+        patients = self._entities(PATIENT, "patient").join(self._attributes(), "patient", "left")
+        tests = self._entities(TEST, "test").join(self._answers(), "test", "left")
+        rows = join_lookup(join_lookup(sittings, patients, ["patient"]), tests, ["test"])
+        return rows.select(
+            "patient",
+            "test",
+            F.array(*ANSWERS).alias("answers"),
+            *list(ATTRIBUTES)[:-1],
+            sum(map(F.col, ANSWERS)).alias("screening_score"),
+            "pdd_parent",
+        )
+
+    def _attributes(self) -> DataFrame:
+        readings = {"nonNegativeInteger": number("obj"), "string": F.col("obj"), "boolean": truth_value().cast("int")}
+        values = {
+            name: F.when(F.col("pred") == self.namespace + attribute, readings[datatype])
+            for name, (attribute, datatype) in ATTRIBUTES.items()
+        }
+        stated = self.graph.literals(*(self.namespace + attribute for attribute, _ in ATTRIBUTES.values()))
+        by_patient = stated.withColumns(values).groupBy(F.col("subj").alias("patient"))
+        return by_patient.agg(*(_sole(F.col(name)).alias(name) for name in values))
+
+    def _answers(self) -> DataFrame:
+        """Per ``test``, a column for each answer. The few question nodes, which all tests link, are looked up."""
+
+        def stated(attribute: str, name: str, value: Column) -> DataFrame:
+            literals = self.graph.literals(self.namespace + attribute)
+            return literals.select(F.col("subj").alias("node"), value.alias(name)).dropna().distinct()
+
+        questions = dict(enumerate(ANSWERS, start=1))
+        nodes = (
+            stated(QUESTION_NUMBER, "question", number("obj"))
+            .filter(F.col("question").isin(*questions))
+            .join(stated(REPLY, "reply", truth_value().cast("int")), "node")
+            .join(self._entities(QUESTION, "node"), "node", "left_semi")
+        )
+        asked = join_lookup(self.graph.links(self.namespace + HAS_QUESTION, "test", "node"), nodes, ["node"])
+        replies = {name: F.when(F.col("question") == question, F.col("reply")) for question, name in questions.items()}
+        return asked.groupBy("test").agg(*(_sole(reply).alias(name) for name, reply in replies.items()))
+
     def _sole_truth(self, attribute: str, holder: str, name: str) -> DataFrame:
         """Each node's truth value for an attribute, unless it has none or contradicts itself."""
         values = self.graph.literals(self.namespace + attribute).groupBy(F.col("subj").alias(holder))
-        agreed = F.when(F.min(truth_value()) == F.max(truth_value()), F.min(truth_value()))
-        return values.agg(agreed.alias(name)).dropna()
+        return values.agg(_sole(truth_value()).alias(name)).dropna()

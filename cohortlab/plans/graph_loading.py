@@ -1,10 +1,12 @@
-"""Loading RDF/XML files into tables of statements. Unreadable files are set aside and stop nothing."""
+"""Loading RDF/XML files and questionnaires as statements. Unreadable files are set aside and stop nothing."""
 
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from cohortlab.operators.cleaning import data_rows
 from cohortlab.operators.graph import Graph
+from cohortlab.operators.graph_population import as_statements, unfit_cells
 from cohortlab.operators.patients import ScreeningGraph
 from cohortlab.runtime import materialize
 from cohortlab.sources import rdf_xml
@@ -40,3 +42,15 @@ def merge(store: Graph, files: DataFrame, output: OutputFolder) -> DataFrame:
 def report(files: DataFrame, output: OutputFolder, namespace: str = SCREENING) -> DataFrame:
     """What the files hold between them: terms, patients, tests, questions, and who was tested or flagged."""
     return ScreeningGraph(Graph.of(ingest(files, output)), namespace).report()
+
+
+def populate(screenings: DataFrame, output: OutputFolder, namespace: str = SCREENING) -> DataFrame:
+    """Write the data rows of a questionnaire table as statements, and per column the number of cells that do not fit."""
+    rows = data_rows(screenings)
+    output.write_csv("unfit_cells.csv", unfit_cells(rows))
+    return output.write_table("respondent_statements.parquet", as_statements(rows, namespace))
+
+
+def tabulate(graph: Graph, output: OutputFolder, namespace: str = SCREENING) -> DataFrame:
+    """Write the graph's patients and the tests that they took as a questionnaire table."""
+    return output.write_table("graph_screenings.parquet", ScreeningGraph(graph, namespace).questionnaires())

@@ -39,6 +39,11 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return ScoreLevels.of(_cases(spark, data_dir)).pr_curve()
 
 
+def svm_threshold_choice(spark: SparkSession, data_dir: str, required_recall: float = 0.9) -> DataFrame:
+    """Every run's most precise decision threshold among those that find the required share of its positives."""
+    return ScoreLevels.of(_cases(spark, data_dir)).best_thresholds(required_recall)
+
+
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's exact, uninterpolated average precision."""
     n_cases = (F.col("n_positive") + F.col("n_negative")).alias("n_cases")

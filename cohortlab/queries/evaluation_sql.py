@@ -66,3 +66,10 @@ SELECT model_name, coalesce(lower(dataset_format), 'raw') AS dataset_format, cou
        avg(test_recall) AS mean_recall, avg(test_f1) AS mean_f1,
        first(run_id ORDER BY test_precision DESC, run_id) AS best_run_id
 FROM metrics JOIN experiment_runs USING (run_id) GROUP BY 1, 2"""
+
+SVM_THRESHOLD_CHOICE = f"""
+WITH {cases(IS_SCORED)}
+SELECT run_id, score AS threshold, n_negative - fp AS tn, fp, n_positive - tp AS fn, tp,
+       tp / (tp + fp) AS precision_at, tp / n_positive AS recall_at
+FROM levels WHERE n_positive > 0 AND 10 * tp >= 9 * n_positive
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY precision_at DESC, score) = 1"""

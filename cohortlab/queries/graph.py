@@ -92,3 +92,14 @@ def kg_relation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def kg_disjoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities that belong to two classes that are declared disjoint."""
     return graph_audits.disjointness_violations(_graph(spark, data_dir))
+
+
+def kg_populate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every respondent of the study table as a patient, a test and replies. Cells that do not fit are counted."""
+    screenings = read_table(spark, data_dir, "screenings")
+    return graph_loading.populate(screenings, OutputFolder.given_or_new(spark, output_dir))
+
+
+def kg_screening_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The graph as a stored questionnaire table, with one row per patient and test."""
+    return graph_loading.tabulate(_graph(spark, data_dir), OutputFolder.given_or_new(spark, output_dir))

@@ -1,5 +1,6 @@
 """What the lookups and audits of the stored graph return, in DuckDB's SQL."""
 
+from cohortlab.queries.shared_sql import IS_HEADER, number, trimmed
 from cohortlab.vocabulary import OWL, RDF, RDFS, SCREENING, XSD
 
 _GRAPH = f"""RECURSIVE
@@ -129,3 +130,68 @@ listed AS (
     WHERE head IN (SELECT obj FROM links WHERE pred = '{OWL}members' AND subj IN {_typed("AllDisjointClasses")}))
 SELECT DISTINCT entity, a.class AS class_a, b.class AS class_b
 FROM listed a JOIN listed b USING (entity, head) WHERE a.class < b.class"""
+
+
+def _sole(value: str, condition: str) -> str:
+    return f"if(count(DISTINCT {value}) FILTER ({condition}) = 1, min({value}) FILTER ({condition}), NULL)"
+
+
+def _attribute(value: str, name: str) -> str:
+    return _sole(value, f"pred = '{SCREENING}{name}'")
+
+
+_TRUTH = f"if(datatype = '{XSD}boolean' AND obj IN ('true', '1', 'false', '0'), (obj IN ('true', '1'))::INT, NULL)"
+
+KG_SCREENING_TABLE = f"""
+WITH {_GRAPH},
+replies AS (
+    SELECT asks.subj AS test, [{", ".join(_sole("truth::INT", f"question = {q}") for q in range(1, 11))}] AS given
+    FROM links asks
+    JOIN members ON entity = asks.obj AND class = '{SCREENING}domanda'
+    JOIN truths ON truths.subj = asks.obj AND truths.pred = '{SCREENING}Risposta'
+    JOIN (SELECT subj, {number("obj")} AS question FROM statements WHERE pred = '{SCREENING}NumQuestion' AND NOT is_iri)
+         numbered ON numbered.subj = asks.obj
+    WHERE asks.pred = '{SCREENING}has_question' GROUP BY 1),
+attributes AS (
+    SELECT subj AS patient, {_attribute(number("obj"), "Age")} AS age, {_attribute("obj", "Gender")} AS gender,
+           {_attribute("obj", "Etnia")} AS ethnicity, {_attribute(_TRUTH, "Ittero")} AS jundice,
+           {_attribute(_TRUTH, "isAutistic")} AS is_autistic, {_attribute(_TRUTH, "PDDparent")} AS pdd_parent
+    FROM statements WHERE NOT is_iri GROUP BY 1)
+SELECT patient, test, coalesce(given, list_resize([]::INT[], 10)) AS answers, age, gender, ethnicity, jundice,
+       is_autistic, if(list_count(given) = 10, list_sum(given), NULL)::INT AS screening_score, pdd_parent
+FROM sittings LEFT JOIN replies USING (test) LEFT JOIN attributes USING (patient)"""
+
+
+def _yes_or_no(cell: str) -> str:
+    return f"""CASE WHEN {number(cell)} = 1 OR lower({trimmed(cell)}) = 'yes' THEN 'true'
+                    WHEN {number(cell)} = 0 OR lower({trimmed(cell)}) = 'no' THEN 'false' END"""
+
+
+_REPLY_LINKS = ", ".join(
+    f"('test', 'has_question', '{SCREENING}quest{q}_' || {_yes_or_no(f'a{q}_score')}, NULL)" for q in range(1, 11)
+)
+
+KG_POPULATE = f"""
+WITH respondents AS (SELECT *, {number("age")} AS years FROM screenings WHERE NOT {IS_HEADER}),
+facts AS (
+    SELECT class, class || id AS name, property, obj, kind FROM respondents, LATERAL (VALUES
+        ('paziente', 'IdPaziente', id::TEXT, 'string'), ('test', 'IdTest', id::TEXT, 'string'),
+        ('paziente', 'did_test', '{SCREENING}test' || id, NULL), ('paziente', 'Etnia', ethnicity, 'string'),
+        ('paziente', 'Age', if(years >= 0 AND years = floor(years), printf('%.0f', abs(years)), NULL),
+         'nonNegativeInteger'),
+        ('paziente', 'Gender', nullif(regexp_extract(upper({trimmed("gender")}), '^[FM]$'), ''), 'string'),
+        ('paziente', 'Ittero', {_yes_or_no("jundice")}, 'boolean'),
+        ('paziente', 'isAutistic', {_yes_or_no("is_autistic")}, 'boolean'),
+        ('paziente', 'PDDparent', {_yes_or_no("pdd_parent")}, 'boolean'),
+        {_REPLY_LINKS}) AS stated(class, property, obj, kind)
+    WHERE obj IS NOT NULL
+    UNION ALL
+    SELECT 'domanda', 'quest' || q || '_' || reply, unnest(['NumQuestion', 'Risposta']), unnest([q::TEXT, reply]),
+           unnest(['nonNegativeInteger', 'boolean'])
+    FROM range(1, 11) AS questions(q), (VALUES ('true'), ('false')) AS replies(reply))
+SELECT '{SCREENING}' || name AS subj, '{SCREENING}' || property AS pred, obj, kind IS NULL AS is_iri,
+       '{XSD}' || kind AS datatype
+FROM facts
+UNION
+SELECT '{SCREENING}' || name, '{RDF}type', unnest(['{SCREENING}' || class, '{OWL}NamedIndividual']), true, NULL
+FROM facts"""
