@@ -83,3 +83,49 @@ def test_graph_audits_and_streams_write_their_tables(odd_tables, tmp_path):
     assert [len(read_csv(audit)) > 0 for audit in tmp_path.glob("*_violations.csv")] == [True] * 4
     assert _run("stream", odd_tables, tmp_path, "--job", "forms", "--batch-bytes", 1) == 0
     assert len(pd.read_parquet(tmp_path / "accepted_forms")) > 0
+
+
+def test_search_costs_go_to_the_files_that_the_caller_names(small_tables, tmp_path):
+    named, log = tmp_path / "new" / "neighbours.csv", tmp_path / "elsewhere" / "runs.csv"
+    options = ("--results", f"knn={named}", "--log", log, "--parallelism", 12, "forest=4", "--max-training-rows", 100)
+    assert _run("search-costs", f"{small_tables}/screenings.parquet", tmp_path, *options) == 0
+    costs, results = read_csv(tmp_path / "search_costs.csv"), pd.read_csv(named)
+    assert costs.model_name.value_counts().to_dict() == {"KNN": 20, "SVM": 4, "RandomForest": 4}
+    assert (costs[["mean_fit_time", "mean_score_time"]] > 0).all(axis=None)
+    assert list(costs.param_max_depth.dropna()) == [16, 16] and sorted(read_csv(log).model) == sorted(set(costs.model_name))
+    assert list(results.param_n_neighbors[:4]) == [3, 3, 5, 5] and list(results.mean_test_score) == list(costs.mean_val[:20])
+    assert {"param_metric", "split2_test_score", "std_fit_time", "test_auc"} <= set(results)
+
+
+def test_a_study_adds_to_a_log_elsewhere(cohort, tmp_path):
+    cohort[["A1_Score", "screening_score", "Class/ASD"]].to_csv(tmp_path / "narrow.csv", index=False)
+    options = ("--log", tmp_path / "log", "--max-training-rows", 50)
+    assert _run("study", tmp_path / "narrow.csv", tmp_path / "output", *options) == FIRST_EXPERIMENT_FAILED + 3
+    assert len(read_csv(tmp_path / "log" / "experiments_summary.csv")) == 3
+
+
+def test_a_results_file_may_not_replace_the_input(cohort, tmp_path):
+    cohort.to_csv(path := tmp_path / "cohort.csv")
+    assert _run("experiment", path, tmp_path, "--model", "knn", "--results", path) == UNFIT_DATA
+
+
+def test_a_table_comes_back_from_the_graph_without_the_cells_that_do_not_fit(tmp_path):
+    fitting = {"age": " 3.0e1", "gender": "f ", "ethnicity": " x", "jundice": "YES", "is_autistic": "no"}
+    unfit = {"a2_score": "2", "age": "7.5", "gender": "female", "ethnicity": None, "jundice": "true"}
+    rows = [{"id": row_id, **dict.fromkeys(CSV_NAMES, "1"), **cells} for row_id, cells in enumerate((fitting, unfit))]
+    pd.DataFrame(rows).to_parquet(tmp_path / "screenings.parquet")
+    assert _run("populate-graph", tmp_path / "screenings.parquet", tmp_path) == 0
+    assert _run("tabulate-graph", tmp_path / "respondent_statements.parquet", tmp_path) == 0
+    table = pd.read_parquet(tmp_path / "graph_screenings.parquet").sort_values("patient").iloc[:, 3:]
+    assert table.astype(object).where(table.notna(), None).values.tolist() == [[30, "F", " x", 1, 0, 10, 1], [None, None, None, None, 1, None, 1]]
+    assert set(read_csv(tmp_path / "unfit_cells.csv").query("n_unfit == 1").column_name) == set(unfit) - {"ethnicity"}
+
+
+def test_a_threshold_reaches_the_recall_exactly_and_ties_go_to_the_lowest(tmp_path):
+    labels = [1] * 9 + [0] * 5 + [1] + [0, 1, 0, 1]
+    scores = [1 - case_id / 20 for case_id in range(19)]
+    cases = pd.DataFrame({"run_id": [1] * 15 + [2] * 4, "case_id": range(19), "true_label": labels, "score": scores})
+    cases.to_parquet(tmp_path / "cases.parquet")
+    for recall in (0.9, 0.5):
+        assert _run("thresholds", tmp_path / "cases.parquet", tmp_path, "--recall", recall) == 0
+        assert read_csv(tmp_path / "thresholds.csv")[["tn", "fp", "fn", "tp"]].values.tolist() == [[5, 0, 1, 9], [0, 2, 0, 2]]
