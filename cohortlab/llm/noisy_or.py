@@ -11,11 +11,15 @@ _PRIOR_LEAK, _RIDGE = -5.0, 0.02
 
 @dataclass(frozen=True)
 class Bags:
-    """Bags of instances. Row ``i`` of ``features`` describes ``copies[i]`` instances of bag ``owners[i]``."""
+    """Bags of instances. Row ``i`` of ``features`` describes ``copies[i]`` instances of bag ``owners[i]``.
+
+    ``offsets[i]`` is added to their log-odds, whatever the weights.
+    """
 
     n_bags: int
     owners: np.ndarray
     features: np.ndarray
+    offsets: np.ndarray | float = 0.0
     copies: np.ndarray | int = 1
 
 
@@ -28,7 +32,7 @@ class NoisyOr:
 
     def hazards(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
         """Minus the log-probability of being negative, per instance and per bag. Under noisy-or these add up."""
-        of_instances = np.logaddexp(0, bags.features @ self.weights)
+        of_instances = np.logaddexp(0, bags.features @ self.weights + bags.offsets)
         summed = np.bincount(bags.owners, bags.copies * of_instances, bags.n_bags)
         return of_instances, np.logaddexp(0, self.leak) + summed
 

@@ -2,7 +2,8 @@
 
 Only documents are labelled. A logistic model of sentences is trained through the noisy-or of its scores, and then
 tells both which documents offend and where. It sees a sentence through its strongest *cue*, a word or stem whose
-*purity* is the toxic share of the other documents that have it, and through the length of its document.
+*purity* is the toxic share of the other documents that have it. A sentence's odds are divided by the relative length
+of its document, so that faint cues cannot add up just because a text is long.
 """
 
 from collections.abc import Sequence
@@ -33,11 +34,10 @@ _FEWEST_CUE_DOCS, _LEAST_LIFT = 2, 3.0
 # Purity is taken as if this many more clean documents had the cue, and in this many levels.
 _DOUBT, _PURITY_LEVELS = 2.5, 64
 
-# The weights are a bias, one for log-length, and the slopes of a curve of purity that never falls. Unless the labels
-# say otherwise, length has the weight -1, under which faint cues cannot add up just because a text is long.
+# The weights are a bias and the slopes of a curve of purity that never falls.
 _N_SLOPES = 8
-_PRIOR_WEIGHTS = np.array([-6.0, -1.0, *[0.0] * _N_SLOPES])
-_LOWEST_WEIGHTS = np.array([-np.inf, -np.inf, *[0.0] * _N_SLOPES])
+_PRIOR_WEIGHTS = np.array([-6.0, *[0.0] * _N_SLOPES])
+_LOWEST_WEIGHTS = np.array([-np.inf, *[0.0] * _N_SLOPES])
 _USUAL_WORDS = 250
 
 _SCORES_SCHEMA = "doc_id bigint, score double, offending array<struct<start: int, end: int, score: double>>"
@@ -114,7 +114,7 @@ def fit_toxicity(
     ordered = tallies.sort_by([("doc_id", "ascending"), ("level", "ascending")])
     doc_ids, n_words, levels, copies = (column.to_numpy() for column in ordered.columns)
     owners = np.searchsorted(bag_labels["doc_id"].to_numpy(), doc_ids)
-    bags = Bags(len(is_toxic), owners, _describe(levels, n_words), copies)
+    bags = Bags(len(is_toxic), owners, *_describe(levels, n_words), copies)
     noisy_or = fit_noisy_or(bags, is_toxic, _PRIOR_WEIGHTS, _LOWEST_WEIGHTS)
     return ToxicityModel(cues, _purity_levels(in_toxic, in_clean), noisy_or)
 
@@ -159,10 +159,10 @@ def _purity_levels(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
     return np.ceil(_PURITY_LEVELS * in_toxic / (in_toxic + in_clean + _DOUBT)).astype(np.int64)
 
 
-def _describe(levels: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """The features of sentences, from their level of purity and the number of words in their document."""
+def _describe(levels: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features and offsets of sentences, from their level of purity and the number of words in their document."""
     ramps = (levels[:, None] * _N_SLOPES / _PURITY_LEVELS - np.arange(_N_SLOPES)).clip(0, 1)
-    return np.column_stack([np.ones(len(levels)), np.log(n_words / _USUAL_WORDS), ramps])
+    return np.column_stack([np.ones(len(levels)), ramps]), np.log(_USUAL_WORDS / n_words)
 
 
 def _count_features(batch: pa.RecordBatch) -> dict:
@@ -197,8 +197,8 @@ def _score(shared: Broadcast, batch: pa.RecordBatch) -> dict:
     sentences = _Sentences.of(texts)
     suspects, levels = sentences.strongest(model.cues, model.levels)
     owners = sentences.owners[suspects]
-    features = _describe(levels, np.diff(sentences.word_offsets)[owners])
-    sentence_scores, scores = model.noisy_or.scores(Bags(len(texts), owners, features))
+    described = _describe(levels, np.diff(sentences.word_offsets)[owners])
+    sentence_scores, scores = model.noisy_or.scores(Bags(len(texts), owners, *described))
 
     worst = np.zeros(len(texts))
     np.maximum.at(worst, owners, sentence_scores)
