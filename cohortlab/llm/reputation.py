@@ -81,10 +81,12 @@ def _with_priors(nodes: DataFrame, levels: Sequence[str]) -> DataFrame:
     posteriors = _with_priors(parents, ancestors).selectExpr(
         *ancestors, "prior_bad + n_bad parent_bad", "prior_n + n parent_n"
     )
-    rate_of_others = (F.col("parent_bad") - told_bad) / (F.col("parent_n") - told_n)
-    return join_salted(nodes, posteriors, ancestors).withColumns(
-        {"prior_bad": strength * F.greatest(rate_of_others, F.lit(1e-12)), "prior_n": F.lit(strength)}
-    )
+    n_others = F.col("parent_n") - told_n
+    rate_of_others = F.greatest((F.col("parent_bad") - told_bad) / n_others, F.lit(1e-12))
+    # The beta distribution with the variance of siblings and that of the parent's uncertain rate together.
+    prior_n = strength * n_others / (strength + n_others + 1)
+    joined = join_salted(nodes, posteriors, ancestors)
+    return joined.withColumns({"prior_bad": prior_n * rate_of_others, "prior_n": prior_n})
 
 
 def _strength(nodes: DataFrame, ancestors: Sequence[str]) -> float:

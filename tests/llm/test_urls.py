@@ -53,9 +53,11 @@ def test_hosts_with_little_evidence_lean_on_their_domain(spark):
 
 
 def test_a_host_alone_is_not_its_own_prior(spark):
-    sightings = local_frame(spark, [("10.0.0.1", True)] * 30, "site string, bad boolean")
-    (row,) = host_reputation(sightings).collect()
-    assert row.domain == "10.0.0.1" and row.bad_rate == pytest.approx((30 + DEFAULT_STRENGTH / 2) / (30 + DEFAULT_STRENGTH))
+    (row,) = host_reputation(local_frame(spark, [("10.0.0.1", True)] * 30, "site string, bad boolean")).collect()
+    prior_n = 2
+    for _ in ("suffix", "domain", "site"):
+        prior_n = DEFAULT_STRENGTH * prior_n / (DEFAULT_STRENGTH + prior_n + 1)
+    assert row.domain == "10.0.0.1" and row.bad_rate == pytest.approx((30 + prior_n / 2) / (30 + prior_n))
 
 
 def test_shrinkage_beats_raw_rates_and_its_bounds_hold(spark):
