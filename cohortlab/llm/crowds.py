@@ -13,7 +13,7 @@ from cohortlab.runtime import materialize
 
 
 def prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle``, ``doc_id``, ``size`` and ``reach`` for each shingle that can be the first that similar sets share."""
+    """``shingle``, ``doc_id``, ``size`` and ``reach`` of each shingle that similar sets can share first."""
     members = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = members.groupBy("shingle").agg(F.count("*").alias("n_sets")).filter("n_sets > 1")
     left = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n_sets"), "shingle")).cast("bigint")

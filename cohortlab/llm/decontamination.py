@@ -151,5 +151,9 @@ def _spelled_shingles(text: str, width: int) -> set[tuple[str, ...]]:
 def _match(shared: Broadcast, batch: pa.RecordBatch) -> dict:
     index = shared.value
     texts, items, sizes, found = np.array(list(index.matches(batch["text"].to_pylist())), np.int64).reshape(-1, 4).T
-    item_ids = [index.ids[item] for item in items]
-    return {"doc_id": batch["doc_id"].take(texts), "item_id": item_ids, "item_shingles": sizes, "shared_shingles": found}
+    return {
+        "doc_id": batch["doc_id"].take(texts),
+        "item_id": [index.ids[item] for item in items],
+        "item_shingles": sizes,
+        "shared_shingles": found,
+    }

@@ -6,7 +6,6 @@ votes on one diagonal, and each inserted or dropped word moves the rest to the n
 merged into a band. A band's span is then verified by its edit distance from the template, in words.
 """
 
-import json
 import math
 import re
 import string
@@ -15,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlab.functions.arrays import constant
 from cohortlab.llm.corpus import ascii_lower, one_row_per_id, texts_of
 from cohortlab.llm.license_templates import TEMPLATES, Template
 
@@ -51,7 +51,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         letters = F.transform(words, lambda word: F.col("letters")[F.array_position("wording", word).cast("int")])
         return F.array_join(letters, "")
 
-    verified = spans.withColumn("span", _span_words()).withColumn("edits", F.levenshtein(*map(spelled, ("span", "wording"))))
+    edits = F.levenshtein(spelled("span"), spelled("wording"))
+    verified = spans.withColumn("span", _span_words()).withColumn("edits", edits)
     start = F.col("hits")[0]["place"]
     return verified.filter(F.col("edits") <= F.col("max_edits")).select(
         "doc_id",
@@ -123,7 +124,7 @@ def _template_tables(spark: SparkSession, templates: Sequence[Template]) -> tupl
         raise ValueError(f"Templates of more than {MAX_TEMPLATE_WORDS} words in all need more than one scan.")
 
     fields = "template_no int, label string, wording array<string>, letters array<string>, max_edits int, min_votes int"
-    wordings = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")))
+    wordings = spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"struct<{fields}>")))
     grams = wordings.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("wording") - GRAM_WORDS))).select(
         F.xxhash64(*(F.col("wording")[F.col("offset") + step] for step in range(GRAM_WORDS))).alias("gram"),
         "template_no",

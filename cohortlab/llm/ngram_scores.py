@@ -134,8 +134,8 @@ def _join_counts(cells: pa.Table) -> pa.Table:
     counted = counts * np.repeat(cells["is_counted"].to_numpy(), np.diff(offsets))
     table_row = np.unique_inverse(keys).inverse_indices
     count_table = np.bincount(table_row, counted).astype(np.int64)
-    answers = cells.select(["partition", "block"]).append_column("counts", pack_numbers(count_table[table_row], offsets))
-    return answers.filter(cells["is_asking"])
+    answers = pack_numbers(count_table[table_row], offsets)
+    return cells.select(["partition", "block"]).append_column("counts", answers).filter(cells["is_asking"])
 
 
 def _sum_block(layout: _Layout, backoff: float, leave_out: bool, block: pa.Table, answers: pa.Table) -> pa.Table:

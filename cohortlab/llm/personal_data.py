@@ -67,9 +67,10 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     values = F.array(
         *(F.when(F.col(triggers[k.trigger]), F.regexp_extract_all("text", F.lit(k.pattern), 0)) for k in KINDS)
     )
-    per_kind = flagged.select("doc_id", "text", F.posexplode(values).alias("kind_no", "values")).filter("size(values) > 0")
+    per_kind = flagged.select("doc_id", "text", F.posexplode(values).alias("kind_no", "values"))
     matches = (
-        per_kind.withColumn("gaps", _by_kind(lambda kind: F.split("text", kind.pattern)))
+        per_kind.filter("size(values) > 0")
+        .withColumn("gaps", _by_kind(lambda kind: F.split("text", kind.pattern)))
         .select("doc_id", "kind_no", "gaps", F.posexplode("values").alias("match_no", "value"))
         .select(
             "doc_id",

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 NEVER = "(?!)"
 
 # Common given and family names in English, French, German and Spanish.
-GIVEN_NAMES = """Alice Ana Andreas Anna Antonio Barbara Camille Carlos Carmen Charles Daniel David Elizabeth Emily Emma
-Hans Isabelle James Jane Javier Jean Jennifer John José Juan Julia Klaus Laura Linda Luis Manuel Maria Marie Mary María
-Michael Michel Nathalie Nicolas Patricia Paul Peter Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula
-William Wolfgang""".split()
-FAMILY_NAMES = """Anderson Becker Bernard Brown Davis Dubois Dupont Durand Fernández Fischer Garcia García González
-Johnson Jones Laurent Lefebvre López Martin Martínez Meyer Miller Moreau Müller Pérez Rodríguez Schmidt Schneider Smith
-Sánchez Taylor Wagner Weber Williams Wilson""".split()
+GIVEN_NAMES = """
+    Alice Ana Andreas Anna Antonio Barbara Camille Carlos Carmen Charles Daniel David Elizabeth Emily Emma Hans
+    Isabelle James Jane Javier Jean Jennifer John José Juan Julia Klaus Laura Linda Luis Manuel Maria Marie Mary
+    María Michael Michel Nathalie Nicolas Patricia Paul Peter Pierre Richard Robert Sabine Sarah Sophie Stefan
+    Susan Thomas Ursula William Wolfgang
+""".split()
+FAMILY_NAMES = """
+    Anderson Becker Bernard Brown Davis Dubois Dupont Durand Fernández Fischer Garcia García González Johnson Jones
+    Laurent Lefebvre López Martin Martínez Meyer Miller Moreau Müller Pérez Rodríguez Schmidt Schneider Smith
+    Sánchez Taylor Wagner Weber Williams Wilson
+""".split()
 
 # Words that make a name that of a place or an institution.
 INSTITUTIONS = "Airport Avenue Bank Bridge College Company Foundation Hospital Hotel Museum Park School Street".split()

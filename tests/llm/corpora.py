@@ -26,7 +26,9 @@ ODD_ROWS = [
 ODD_IDS = [-8, 1, 2, 3, 4, 5, 6, 7]
 
 # Names that the operators use for columns of their own.
-CLASHING = "a b block bucket count kept key kind label length listed_id n n_rows row score shingles site toxic words".split()
+CLASHING = """
+    a b block bucket count kept key kind label length listed_id n n_rows row score shingles site toxic words
+""".split()
 
 
 def documents(spark, texts):
@@ -37,7 +39,8 @@ def documents(spark, texts):
 def odd_documents(spark):
     """``ODD_ROWS`` with a null ``lang`` and many columns whose names clash."""
     rows = [(*row, None, *CLASHING) for row in ODD_ROWS]
-    return local_frame(spark, rows, "doc_id bigint, text string, lang string, " + " string, ".join(CLASHING) + " string")
+    texts = ", ".join(f"{name} string" for name in ("text", "lang", *CLASHING))
+    return local_frame(spark, rows, f"doc_id bigint, {texts}")
 
 
 def by_id(frame):

@@ -54,7 +54,8 @@ def test_every_notice_is_recognised_across_comment_marks_and_lines(spark):
 
 
 def test_only_ascii_folds_and_parts_words(spark):
-    assert _spans(spark, ["under the MİT license", "cc by\u00a0nc", "écc by nc", "x CC_BY^NC"], TEMPLATES) == [(3, 1, 4, 1.0)]
+    texts = ["under the MİT license", "cc by\u00a0nc", "écc by nc", "x CC_BY^NC"]
+    assert _spans(spark, texts, TEMPLATES) == [(3, 1, 4, 1.0)]
 
 
 def test_odd_rows_and_templates(spark):

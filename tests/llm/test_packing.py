@@ -67,5 +67,6 @@ def test_long_texts_are_encoded_whole(tokenizer):
 def test_odd_rows(spark, tokenizer):
     docs = odd_documents(spark)
     totals = to_pandas(plan_batches(docs, tokenizer)).groupby("doc_id").n_tokens.sum()
-    assert list(totals.index) == ODD_IDS and (totals[1], totals[2], totals[6]) == (1, 1, len(tokenizer.encode(LONG_TEXT)))
+    assert list(totals.index) == ODD_IDS
+    assert (totals[1], totals[2], totals[6]) == (1, 1, len(tokenizer.encode(LONG_TEXT)))
     assert plan_batches(docs.limit(0), tokenizer).isEmpty()

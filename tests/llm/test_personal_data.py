@@ -47,7 +47,8 @@ ADDED = {
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark, medium_tables, tmp_path):
     chance = random.Random(0)
-    pieces = [*"..@@+- ()_aé\n\U0001f600", "1", "0", "255", "256", "0007", "1.2.", "b.c", "+49 30", "4111 1111 1111 1111"]
+    pieces = [*"..@@+- ()_aé\n\U0001f600", "1", "0", "255", "256", "0007", "1.2.", "b.c"]
+    pieces += ["+49 30", "4111 1111 1111 1111"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(3000)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", None, *table(medium_tables, "documents").text]
     pd.DataFrame({"doc_id": range(len(texts)), "text": texts}).to_parquet(tmp_path / "documents.parquet")
@@ -78,7 +79,8 @@ def test_reliabilities_are_recovered_without_labels():
     chance, accuracies = np.random.default_rng(0), [0.95, 0.8, 0.65]
     truth = chance.choice([-1, 1], (50_000, 1))
     votes = np.where(chance.random((50_000, 3)) < accuracies, truth, -truth) * (chance.random((50_000, 3)) < 0.7)
-    assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))[0] == pytest.approx(accuracies, abs=0.02)
+    estimated, _ = estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))
+    assert estimated == pytest.approx(accuracies, abs=0.02)
 
 
 def test_the_classifier_reproduces_soft_labels_that_it_can_express():
@@ -94,7 +96,8 @@ def test_redaction_covers_overlapping_spans(spark):
 
 
 def test_hostile_texts_take_neither_stack_nor_quadratic_time(spark):
-    texts = ["1" * 300_000, "1 " * 300_000, "a" * 300_000 + " @", "a@b" + ".c" * 200_000, "+1" + "(" * 300_000, "a@b.c " * 30_000]
+    texts = ["1" * 300_000, "1 " * 300_000, "a" * 300_000 + " @", "a@b" + ".c" * 200_000]
+    texts += ["+1" + "(" * 300_000, "a@b.c " * 30_000]
     counts = find_personal_data(documents(spark, texts)).groupBy("doc_id", "kind").count()
     assert tuples(counts) == [(3, "email", 1), (5, "email", 30_000)]
 

@@ -21,8 +21,9 @@ def test_each_stage_drops_what_was_planted_for_it(spark, medium_tables, tmp_path
         10_004: f"{host} {table(medium_tables, 'benchmark').text[0]}",
     }
     docs = pd.concat([table(medium_tables, "documents"), pd.DataFrame(planted.items(), columns=["doc_id", "text"])])
-    for name in ("documents", "labels", "benchmark"):
-        (docs if name == "documents" else table(medium_tables, name)).to_parquet(tmp_path / f"{name}.parquet", index=False)
+    docs.to_parquet(tmp_path / "documents.parquet", index=False)
+    for name in ("labels", "benchmark"):
+        table(medium_tables, name).to_parquet(tmp_path / f"{name}.parquet")
 
     plan = to_pandas(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages")))
     for (name, _), doomed in zip(corpus_pipeline.STAGES[:-1], list(planted)[1:], strict=True):

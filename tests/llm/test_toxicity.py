@@ -43,7 +43,8 @@ def test_held_out_documents_are_told_apart(spark, data_root):
     scores = to_pandas(queries.toxicity_scores(spark, tables))
     held_out = scores[scores.held_out].merge(table(tables, "labels"))
     assert len(scores) == len(table(tables, "documents")) and (scores.predicted == (scores.score >= 0.5)).all()
-    assert held_out.predicted[held_out.toxic == 1].mean() > 0.85 and held_out.toxic[held_out.predicted == 1].mean() > 0.9
+    assert held_out.predicted[held_out.toxic == 1].mean() > 0.85
+    assert held_out.toxic[held_out.predicted == 1].mean() > 0.9
     assert ((scores.offending_sentences != "") == scores.predicted).all()
 
 

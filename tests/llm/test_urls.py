@@ -37,7 +37,8 @@ def test_the_longest_rule_that_fits_decides(spark):
 
 def test_hosts_with_little_evidence_lean_on_their_domain(spark):
     tallies = [(f"h{n}.{domain}.co.uk", 2, 40) for n in range(5) for domain in ("fine", "good", "nice")]
-    tallies += [(f"h{n}.spam.co.uk", 38, 40) for n in range(5)] + [("once.fine.co.uk", 1, 1), ("rogue.good.co.uk", 90, 99)]
+    tallies += [(f"h{n}.spam.co.uk", 38, 40) for n in range(5)]
+    tallies += [("once.fine.co.uk", 1, 1), ("rogue.good.co.uk", 90, 99)]
     expected = {
         "http://once.fine.co.uk": ALLOW,
         "http://rogue.good.co.uk": BLOCK,
@@ -65,7 +66,7 @@ def test_shrinkage_beats_raw_rates_and_its_bounds_hold(spark):
     of_domains = chance.beta(2, 3, 60).repeat(12)
     rates, sizes = chance.beta(20 * of_domains, 20 * (1 - of_domains)), chance.integers(1, 15, 720)
     sites = [f"h{host:03d}.d{host // 12}.test" for host in range(720)]
-    pages = [(site, bool(chance.random() < rate)) for site, rate, n in zip(sites, rates, sizes, strict=True) for _ in range(n)]
+    pages = [(sites[host], bool(chance.random() < rates[host])) for host in np.repeat(range(720), sizes)]
     rows = to_pandas(host_reputation(local_frame(spark, pages, "site string, bad boolean")), "site")
     assert ((rows.bad_rate - rates) ** 2).mean() < ((rows.n_bad / rows.n - rates) ** 2).mean() / 3
     assert (rows.bad_rate_bound <= rates).mean() == pytest.approx(0.95, abs=0.05)
@@ -73,7 +74,7 @@ def test_shrinkage_beats_raw_rates_and_its_bounds_hold(spark):
 
 def test_the_bound_is_close_to_the_true_quantile(spark):
     shapes = [(alpha, beta) for alpha in (0.01, 0.5, 2.0, 30.0, 5000.0) for beta in (1.0, 4.0, 800.0)]
-    bounds = local_frame(spark, shapes, "a double, b double").withColumn("bound", beta_lower_bound(F.col("a"), F.col("b"), 0.95))
+    bounds = local_frame(spark, shapes, "a double, b double").select("*", beta_lower_bound(*map(F.col, "ab"), 0.95))
     for alpha, beta, bound in bounds.collect():
         assert bound == pytest.approx(np.quantile(np.random.default_rng(0).beta(alpha, beta, 10**5), 0.05), abs=0.01)
 
