@@ -60,8 +60,11 @@ def _design(options: Namespace) -> Design:
 def _families(options: Namespace) -> dict[str, Family]:
     given = dict(options.parallelism)
     knn, svm, forest = (given.get(model, given.get("")) for model in MODELS)
-    families = (NearestNeighbours(knn), SupportVectors(parallelism=svm), RandomForest(forest, options.max_training_rows))
-    return dict(zip(MODELS, families, strict=True))
+    return {
+        "knn": NearestNeighbours(knn),
+        "svm": SupportVectors(parallelism=svm),
+        "forest": RandomForest(forest, options.max_training_rows),
+    }
 
 
 def _study_arguments(spark: SparkSession, options: Namespace) -> dict:

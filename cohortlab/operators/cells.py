@@ -208,7 +208,7 @@ def _choose_cuts(sample: Vectors) -> np.ndarray:
 
 
 def _axis_cuts(part: Vectors) -> Iterator[tuple]:
-    """Each axis's variance with a cut at its mean, both of its middle three quarters so that outliers claim no cells."""
+    """Each axis's variance and a cut at its mean, clipped to its middle three quarters lest outliers claim cells."""
     axes, n_entries = np.unique_counts(part.slots)
     axes = axes[9 * n_entries >= part.n_rows]
     if len(axes):

@@ -37,7 +37,10 @@ def as_statements(rows: DataFrame, namespace: str = SCREENING) -> DataFrame:
     ]
     statements = [
         *(F.struct(subj, F.lit(pred), obj, F.lit(True), F.lit(None)) for subj, pred, obj in links),
-        *(F.struct(subj, F.lit(namespace + p), obj, F.lit(False), F.lit(XSD + kind)) for subj, p, obj, kind in literals),
+        *(
+            F.struct(subj, F.lit(namespace + attribute), obj, F.lit(False), F.lit(XSD + datatype))
+            for subj, attribute, obj, datatype in literals
+        ),
     ]
     cells = rows.select("id", *(text.alias(name) for name, text in fitted.items()))
     stated = cells.select(F.inline(F.array(*(each.cast(f"struct<{_STATEMENT}>") for each in statements))))

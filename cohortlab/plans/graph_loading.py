@@ -45,7 +45,7 @@ def report(files: DataFrame, output: OutputFolder, namespace: str = SCREENING) -
 
 
 def populate(screenings: DataFrame, output: OutputFolder, namespace: str = SCREENING) -> DataFrame:
-    """Write the data rows of a questionnaire table as statements, and per column the number of cells that do not fit."""
+    """Write the data rows of a questionnaire table as statements, and count the cells that do not fit."""
     rows = data_rows(screenings)
     output.write_csv("unfit_cells.csv", unfit_cells(rows))
     return output.write_table("respondent_statements.parquet", as_statements(rows, namespace))

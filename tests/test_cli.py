@@ -92,8 +92,10 @@ def test_search_costs_go_to_the_files_that_the_caller_names(small_tables, tmp_pa
     costs, results = read_csv(tmp_path / "search_costs.csv"), pd.read_csv(named)
     assert costs.model_name.value_counts().to_dict() == {"KNN": 20, "SVM": 4, "RandomForest": 4}
     assert (costs[["mean_fit_time", "mean_score_time"]] > 0).all(axis=None)
-    assert list(costs.param_max_depth.dropna()) == [16, 16] and sorted(read_csv(log).model) == sorted(set(costs.model_name))
-    assert list(results.param_n_neighbors[:4]) == [3, 3, 5, 5] and list(results.mean_test_score) == list(costs.mean_val[:20])
+    assert list(costs.param_max_depth.dropna()) == [16, 16]
+    assert sorted(read_csv(log).model) == sorted(set(costs.model_name))
+    assert list(results.param_n_neighbors[:4]) == [3, 3, 5, 5]
+    assert list(results.mean_test_score) == list(costs.mean_val[:20])
     assert {"param_metric", "split2_test_score", "std_fit_time", "test_auc"} <= set(results)
 
 
@@ -117,7 +119,8 @@ def test_a_table_comes_back_from_the_graph_without_the_cells_that_do_not_fit(tmp
     assert _run("populate-graph", tmp_path / "screenings.parquet", tmp_path) == 0
     assert _run("tabulate-graph", tmp_path / "respondent_statements.parquet", tmp_path) == 0
     table = pd.read_parquet(tmp_path / "graph_screenings.parquet").sort_values("patient").iloc[:, 3:]
-    assert table.astype(object).where(table.notna(), None).values.tolist() == [[30, "F", " x", 1, 0, 10, 1], [None, None, None, None, 1, None, 1]]
+    expected = [[30, "F", " x", 1, 0, 10, 1], [None, None, None, None, 1, None, 1]]
+    assert table.astype(object).where(table.notna(), None).values.tolist() == expected
     assert set(read_csv(tmp_path / "unfit_cells.csv").query("n_unfit == 1").column_name) == set(unfit) - {"ethnicity"}
 
 

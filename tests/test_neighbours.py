@@ -25,6 +25,10 @@ def _categories(chance, n):
     return np.eye(20)[chance.integers(0, 20, (n, 4))].reshape(n, 80)
 
 
+def _blends(chance, n):
+    return (_categories(chance, n) * 3 + _categories(chance, n) * (chance.random((n, 80)) < 0.5)) / 4
+
+
 def _as_sparse(rows):
     entries = F.transform("features", lambda value, slot: entry(slot, value))
     return rows.withColumn("features", sparse(F.size("features"), entries))
@@ -38,7 +42,7 @@ SHAPES = {
     "far from the origin": lambda chance, n: _questionnaires(chance, n) + 1e9 * (chance.random((n, 1)) < 0.97),
     "distances overflow": lambda chance, n: _questionnaires(chance, n) + 1e200 * (chance.random((n, 1)) < 0.01),
     "no axis can be cut": lambda chance, n: np.eye(150)[chance.integers(0, 150, n)],
-    "blends and gaps": lambda chance, n: (_categories(chance, n) * 3 + _categories(chance, n) * (chance.random((n, 80)) < 0.5)) / 4,
+    "blends and gaps": _blends,
     "wide and signed": lambda chance, n: chance.integers(-4, 5, (n, 100)) * (chance.random((n, 100)) < 0.03) / 4,
 }
 
@@ -115,11 +119,12 @@ def test_a_query_visits_only_a_few_of_many_cells(spark):
 def test_rows_of_categories_alone_are_compared_with_a_falling_share_of_the_corpus(spark):
     chance, shares = np.random.default_rng(5), []
     queries = _categories(chance, 40)
+    asking = with_metrics(_as_sparse(vectors_frame(spark, queries)), "manhattan")
     for n_rows in (60_000, 240_000):
         slots = chance.integers(0, 20, (n_rows, 4)) + 20 * np.arange(4)
         indicators = sparse(F.lit(80), F.transform("features", lambda slot: entry(slot, F.lit(1.0))))
         index = NeighbourIndex.build(vectors_frame(spark, slots).withColumn("features", indicators), 5)
-        found = to_pandas(index.search(with_metrics(_as_sparse(vectors_frame(spark, queries)), "manhattan")), "id", "place")
+        found = to_pandas(index.search(asking), "id", "place")
         distances = np.stack([8 - 2 * query[slots].sum(axis=1) for query in queries.astype(np.int8)])
         assert list(found.neighbour_id) == list(np.argsort(distances, kind="stable")[:, :5].ravel())
         visits = index.cell_map.cells_within(0, Vectors.of(from_matrix(queries)), found.distance.to_numpy()[4::5], 1)

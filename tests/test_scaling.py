@@ -42,7 +42,8 @@ def test_a_lookup_is_broadcast_only_within_both_bounds(spark, monkeypatch, n_row
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_the_plan_of_a_skewed_join_but_not_its_rows(spark, how):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
-    rows, lookup = spark.range(9000).withColumn("key", key), spark.range(200).select((F.col("id") % 100).alias("key"), F.col("id").alias("found"))
+    rows = spark.range(9000).withColumn("key", key)
+    lookup = spark.range(200).select((F.col("id") % 100).alias("key"), F.col("id").alias("found"))
     salted = join_salted(rows, lookup, ["key"], how)
     assert "_salt" in plan_of(salted) and tuples(salted) == tuples(rows.join(lookup, "key", how))
     assert "_salt" not in plan_of(join_salted(rows, spark.range(5), ["id"], how))
