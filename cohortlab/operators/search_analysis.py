@@ -91,10 +91,15 @@ def with_ranks(scores: DataFrame) -> DataFrame:
 
 
 def search_results(scores: DataFrame, configs: DataFrame) -> DataFrame:
-    """Of :func:`config_scores`, the results table: a row per configuration and a column per fold."""
+    """The :func:`config_results` with each run's ``best_cv_precision``."""
     scores = materialize(scores.drop("val_scores", "train_scores"))
     best = scores.groupBy("run_id").agg(F.max("mean_val").alias("best_cv_precision"))
-    return with_params_text(with_ranks(join_lookup(scores, best, ["run_id"])), configs).select(
+    return join_lookup(config_results(scores, configs), best, ["run_id"])
+
+
+def config_results(scores: DataFrame, configs: DataFrame) -> DataFrame:
+    """Of stored :func:`config_scores`, the results table: a row per configuration and a column per fold."""
+    return with_params_text(with_ranks(scores), configs).select(
         *CONFIG_KEY,
         "params",
         *(f"split{fold}_test_score" for fold in range(FULL_FOLDS)),
@@ -104,7 +109,6 @@ def search_results(scores: DataFrame, configs: DataFrame) -> DataFrame:
         *(f"split{fold}_train_score" for fold in range(FULL_FOLDS)),
         F.col("mean_train").alias("mean_train_score"),
         F.col("std_train").alias("std_train_score"),
-        "best_cv_precision",
     )
 
 
@@ -128,7 +132,7 @@ def _spread_of_means() -> dict[str, Column]:
 
 
 def grid_summary(scores: DataFrame) -> DataFrame:
-    """Of :func:`config_scores`, how the means spread within each run, with exact quartiles.
+    """Of stored :func:`config_scores`, how the means spread within each run, with exact quartiles.
 
     A quartile is read off running counts, so no run's scores are ever gathered in one place.
     """
@@ -138,7 +142,6 @@ def grid_summary(scores: DataFrame) -> DataFrame:
         below, above = (F.min(F.when(F.col("reached") > edge(position), F.col("level"))) for edge in (F.floor, F.ceil))
         return below + (above - below) * F.max(position % 1)
 
-    scores = materialize(scores.select("run_id", "mean_val"))
     quartiles = (
         _ascending_levels(scores, F.col("mean_val"))
         .groupBy("run_id")

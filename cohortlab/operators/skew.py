@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.runtime import checked_broadcast, materialize, task_count
+from cohortlab.runtime import is_small, materialize, task_count
 
 MAX_HOT_KEYS = 512
 _SAMPLED_SHARE = 0.02
@@ -16,8 +16,9 @@ _FEWEST_SAMPLED_ROWS = 5
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Compute a flat lookup once, and join it by a broadcast if it proves small and by :func:`join_salted` if not."""
     stored = materialize(lookup)
-    small = checked_broadcast(stored)
-    return join_salted(rows, stored.hint("merge"), keys, how) if small is None else rows.join(small, list(keys), how)
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return join_salted(rows, stored.hint("merge"), keys, how)
 
 
 def join_salted(

@@ -54,7 +54,9 @@ def with_running_sums(
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.col(f"{name}_before") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return rows.join(offsets, keys).withColumns(running).drop(*(f"{name}_before" for name in amounts))
+    # The window sorts the rows by these keys anyway, so a merge join costs nothing and spares a broadcast.
+    joined = rows.join(offsets.hint("merge"), keys)
+    return joined.withColumns(running).drop(*(f"{name}_before" for name in amounts))
 
 
 def with_adjacent(rows: DataFrame, by: Sequence[str], order: Column, value: Column) -> DataFrame:
@@ -69,7 +71,7 @@ def with_adjacent(rows: DataFrame, by: Sequence[str], order: Column, value: Colu
         *keys, F.lag("last").over(buckets).alias("previous"), F.lead("first").over(buckets).alias("next")
     )
     within = Window.partitionBy(*keys).orderBy(order)
-    return rows.join(borders, keys).withColumns(
+    return rows.join(borders.hint("merge"), keys).withColumns(
         {
             "previous": F.coalesce(F.lag(value).over(within), "previous"),
             "next": F.coalesce(F.lead(value).over(within), "next"),

@@ -7,6 +7,7 @@ from cohortlab.functions.scores import CELLS
 from cohortlab.operators import search_analysis as analysis
 from cohortlab.operators.run_log import SUMMARY_LOG, RunLog
 from cohortlab.runtime import materialize
+from cohortlab.runtime import materialize
 from cohortlab.sources.sinks import OutputFolder
 from cohortlab.sources.tables import read_table
 
@@ -49,7 +50,7 @@ def cv_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How cross-validated precision spreads over each run's configurations, with exact quartiles."""
-    return analysis.grid_summary(_scores(spark, data_dir))
+    return analysis.grid_summary(materialize(_scores(spark, data_dir).select("run_id", "mean_val")))
 
 
 def param_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,17 +96,23 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def collect_if_small(stored: DataFrame) -> pa.Table | None:
-    """All rows of a flat, stored frame if the executors find it within the broadcast bounds, otherwise ``None``."""
+def in_one_task(model_sized: DataFrame) -> DataFrame:
+    """Compute a frame whose size does not follow the data, so that grouping and joining such frames takes one task."""
+    if not model_sized.isLocal():
+        model_sized = model_sized.sparkSession.createDataFrame(model_sized.toArrow(), model_sized.schema)
+    return model_sized.coalesce(1).hint("merge")
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether the executors find a flat, stored frame within the broadcast bounds."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in stored.dtypes if kind == "string"]
     n_rows, n_bytes = stored.agg(F.count("*"), F.sum(sum(texts, F.lit(8 * len(stored.columns))))).first()
-    return stored.toArrow() if n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES else None
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
-def checked_broadcast(stored: DataFrame) -> DataFrame | None:
-    """A flat, stored frame as the broadcast side of a join, or ``None`` if it is too large for that."""
-    table = collect_if_small(stored)
-    return None if table is None else F.broadcast(stored.sparkSession.createDataFrame(table, stored.schema))
+def collect_if_small(stored: DataFrame) -> pa.Table | None:
+    """All rows of a frame that :func:`is_small`, otherwise ``None``."""
+    return stored.toArrow() if is_small(stored) else None
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -116,8 +122,10 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     which is the shape in which adaptive execution splits hot keys.
     """
     stored = materialize(frame)
-    small = checked_broadcast(stored)
-    return stored.hint("merge") if small is None else small
+    table = collect_if_small(stored)
+    if table is None:
+        return stored.hint("merge")
+    return F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
 
 
 class _ByValue:
