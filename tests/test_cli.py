@@ -131,4 +131,5 @@ def test_a_threshold_reaches_the_recall_exactly_and_ties_go_to_the_lowest(tmp_pa
     cases.to_parquet(tmp_path / "cases.parquet")
     for recall in (0.9, 0.5):
         assert _run("thresholds", tmp_path / "cases.parquet", tmp_path, "--recall", recall) == 0
-        assert read_csv(tmp_path / "thresholds.csv")[["tn", "fp", "fn", "tp"]].values.tolist() == [[5, 0, 1, 9], [0, 2, 0, 2]]
+        counts = read_csv(tmp_path / "thresholds.csv")[["tn", "fp", "fn", "tp"]]
+        assert counts.values.tolist() == [[5, 0, 1, 9], [0, 2, 0, 2]]
