@@ -12,13 +12,13 @@ CELL_COLUMNS = "low_bits binary, steps binary, counts binary"
 
 def pack_cells(keys: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
     """The columns of the cells that lie between consecutive ``offsets``. No cell may be empty."""
-    high_bits, is_repeated = (keys >> 32).view(np.int64), counts > 1
+    high_bits, is_stated = (keys >> 32).view(np.int64), counts != 1
     steps = np.diff(high_bits, prepend=0)
     steps[offsets[:-1]] = high_bits[offsets[:-1]]
     return {
         "low_bits": _binary_column(keys.astype("<u4"), 4 * offsets),
-        "steps": pack_numbers(2 * steps + is_repeated, offsets),
-        "counts": pack_numbers(counts[is_repeated], np.searchsorted(np.flatnonzero(is_repeated), offsets)),
+        "steps": pack_numbers(2 * steps + is_stated, offsets),
+        "counts": pack_numbers(counts[is_stated], np.searchsorted(np.flatnonzero(is_stated), offsets)),
     }
 
 

@@ -7,11 +7,16 @@
 3. The joined counts return to their blocks, where every word backs off as far as it must and documents are summed.
 
 No count is pruned, and no model is collected or broadcast. The rows travel packed, see ``ngram_cells``.
+
+Blocks and partitions both multiply with the corpus, so rows reach their partition in hops of at most ``HOP_BITS`` of
+the hash. Between two hops, a *relay* sums the rows that a run of blocks has under one prefix, and later hands the
+totals back to them. At any size a task thus hears from a bounded number of senders, and the cells stay well filled.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +29,15 @@ from cohortlab.llm.ngram_cells import CELL_COLUMNS, pack_cells, pack_numbers, un
 from cohortlab.runtime import materialize, task_count
 
 BLOCK_BYTES = 2**21
+HOP_BITS = 13
+_BLOCKS_PER_TASK = 64
 
 # Keys have this many bits besides those of their partition, and 64 at most. With the million or so keys of a
 # partition, about one lookup in a thousand million meets the count of another n-gram.
 _REMAINDER_BITS = 48
 
 _CELLS_SCHEMA = f"partition bigint, block bigint, {CELL_COLUMNS}"
+_ANSWERS_SCHEMA = "partition bigint, block bigint, counts binary"
 _SUMS_SCHEMA = "doc_id bigint, n_words bigint, n_unigrams bigint, n_unknown bigint, log_sum double"
 
 
@@ -39,6 +47,7 @@ class _Layout:
 
     order: int
     n_blocks: int
+    n_tasks: int
 
     @property
     def partition_bits(self) -> int:
@@ -48,6 +57,19 @@ class _Layout:
     def key_bits(self) -> int:
         return min(64, self.partition_bits + _REMAINDER_BITS)
 
+    @property
+    def hops(self) -> list[int]:
+        """How many further bits of the key each hop deals by."""
+        n_hops = max(1, math.ceil(self.partition_bits / HOP_BITS))
+        return [(self.partition_bits + hop) // n_hops for hop in range(n_hops)]
+
+    def cut(self, keys: np.ndarray, counts: np.ndarray, prefix_bits: int, block: pa.Scalar) -> pa.Table:
+        """A sender's sorted keys and their counts, as one cell for each prefix."""
+        prefixes = (keys >> self.key_bits - prefix_bits).view(np.int64)
+        starts = run_starts(prefixes)
+        cells = pack_cells(keys, counts, np.append(starts, len(keys)))
+        return pa.table({"partition": prefixes[starts], "block": pa.repeat(block, len(starts)), **cells})
+
     def explode(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The keys of all n-grams, by order and then by last word; each word's document; and its place there."""
         codec = pa.Codec("zstd")
@@ -62,6 +84,30 @@ class _Layout:
         return np.concatenate(keys), owners, places
 
 
+@dataclass(frozen=True)
+class _CountTable:
+    """The distinct keys of some cells with their summed counts, and the row of this table for each key of each cell."""
+
+    cells: pa.Table
+    keys: np.ndarray
+    counts: np.ndarray
+    rows: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, cells: pa.Table) -> Self:
+        keys, counts, offsets = unpack_cells(cells)
+        counted = counts * np.repeat(cells["is_counted"].to_numpy(), np.diff(offsets))
+        keys, rows = np.unique_inverse(keys)
+        return cls(cells, keys, np.bincount(rows, counted).astype(np.int64), rows, offsets)
+
+    def answer(self, totals: np.ndarray) -> pa.Table:
+        """Join one number per distinct key to the cells that ask for it."""
+        answers = pack_numbers(totals[self.rows], self.offsets)
+        senders = self.cells.select(["partition", "block"])
+        return senders.append_column("counts", answers).filter(self.cells["is_asking"])
+
+
 def score_documents(
     docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, backoff: float = 0.4
 ) -> DataFrame:
@@ -79,14 +125,14 @@ def score_documents(
         raise ValueError("The order must be positive, and the backoff factor above 0 and at most 1.")
     tables = [texts_of(one_row_per_id(table)) for table in (docs, corpus) if table is not None]
     n_bytes = sum(table.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0 for table in tables)
-    layout = _Layout(order, max(math.ceil(n_bytes / BLOCK_BYTES), task_count(docs.sparkSession)))
+    n_blocks, n_tasks = math.ceil(n_bytes / BLOCK_BYTES), task_count(docs.sparkSession)
+    layout = _Layout(order, max(n_blocks, n_tasks), max(n_blocks // _BLOCKS_PER_TASK, n_tasks))
 
     blocks = _in_blocks(tables[0], layout)
     cells = _cells(blocks, layout, is_counted=corpus is None, is_asking=True)
     if corpus is not None:
         cells = cells.union(_cells(_in_blocks(tables[1], layout), layout, is_counted=True, is_asking=False))
-    joined = cells.groupBy("partition").applyInArrow(_join_counts, "partition bigint, block bigint, counts binary")
-    reunited = blocks.groupBy("block").cogroup(joined.groupBy("block"))
+    reunited = blocks.groupBy("block").cogroup(_look_up(cells, layout).groupBy("block"))
     summing = partial(_sum_block, layout, backoff, corpus is None)
     sums = materialize(reunited.applyInArrow(lambda block, counts: summing(block, counts), _SUMS_SCHEMA))
 
@@ -102,7 +148,7 @@ def _in_blocks(texts: DataFrame, layout: _Layout) -> DataFrame:
     """Compressed texts, shuffled once by ``block``. Both passes over the blocks read that one shuffle."""
     packed = map_texts(texts, _compress, "doc_id bigint, n_bytes bigint, packed binary")
     dealt = packed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(layout.n_blocks)))
-    return dealt.repartition(max(task_count(texts.sparkSession), layout.n_blocks // 64), "block")
+    return dealt.repartition(layout.n_tasks, "block")
 
 
 def _cells(blocks: DataFrame, layout: _Layout, is_counted: bool, is_asking: bool) -> DataFrame:
@@ -110,6 +156,18 @@ def _cells(blocks: DataFrame, layout: _Layout, is_counted: bool, is_asking: bool
     return cells.withColumns({"is_counted": F.lit(is_counted), "is_asking": F.lit(is_asking)})
 
 
+def _look_up(cells: DataFrame, layout: _Layout, hop: int = 0) -> DataFrame:
+    """Answer each asking cell with the whole corpus's counts of its keys. To the next hop, a relay is one block."""
+    if hop + 1 == len(layout.hops):
+        return cells.groupBy("partition").applyInArrow(_join_counts, _ANSWERS_SCHEMA)
+    relay = ["partition", "run"]
+    dealt = cells.withColumn("run", F.shiftright("block", layout.hops[hop])).repartition(layout.n_tasks, *relay)
+    merged = dealt.groupBy(relay).applyInArrow(lambda heard: _merge_cells(layout, hop + 1, heard), _CELLS_SCHEMA)
+    totals = _look_up(merged.withColumns({"is_counted": F.lit(True), "is_asking": F.lit(True)}), layout, hop + 1)
+    returning = totals.withColumn("prefix", F.shiftright("partition", layout.hops[hop + 1])).groupBy("prefix", "block")
+    return dealt.groupBy(relay).cogroup(returning).applyInArrow(_hand_back, _ANSWERS_SCHEMA)
+
+
 def _compress(batch: pa.RecordBatch) -> dict:
     codec, texts = pa.Codec("zstd"), batch["text"].cast(pa.large_binary()).to_pylist()
     packed = [codec.compress(text, asbytes=True) for text in texts]
@@ -121,28 +179,33 @@ def _count_words(batch: pa.RecordBatch) -> dict:
 
 
 def _count_block(layout: _Layout, block: pa.Table) -> pa.Table:
-    keys, counts = np.unique_counts(layout.explode(block)[0])
-    partitions = (keys >> layout.key_bits - layout.partition_bits).view(np.int64)
-    starts = run_starts(partitions)
-    cells = pack_cells(keys, counts, np.append(starts, len(keys)))
-    return pa.table({"partition": partitions[starts], "block": pa.repeat(block["block"][0], len(starts)), **cells})
+    return layout.cut(*np.unique_counts(layout.explode(block)[0]), layout.hops[0], block["block"][0])
+
+
+def _merge_cells(layout: _Layout, next_hop: int, cells: pa.Table) -> pa.Table:
+    table = _CountTable.of(cells)
+    return layout.cut(table.keys, table.counts, sum(layout.hops[: next_hop + 1]), cells["run"][0])
 
 
 def _join_counts(cells: pa.Table) -> pa.Table:
-    """Sum one partition of the count table, and answer each asking cell with the counts of its keys."""
-    keys, counts, offsets = unpack_cells(cells)
-    counted = counts * np.repeat(cells["is_counted"].to_numpy(), np.diff(offsets))
-    table_row = np.unique_inverse(keys).inverse_indices
-    count_table = np.bincount(table_row, counted).astype(np.int64)
-    answers = pack_numbers(count_table[table_row], offsets)
-    return cells.select(["partition", "block"]).append_column("counts", answers).filter(cells["is_asking"])
+    table = _CountTable.of(cells)
+    return table.answer(table.counts)
+
+
+def _hand_back(cells: pa.Table, answers: pa.Table) -> pa.Table:
+    return _CountTable.of(cells).answer(_totals(answers))
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """The counts that came back to one sender, in the order of its sorted keys."""
+    return unpack_numbers(answers.sort_by("partition")["counts"])
 
 
 def _sum_block(layout: _Layout, backoff: float, leave_out: bool, block: pa.Table, answers: pa.Table) -> pa.Table:
     """Sum each document's log-scores. ``n_unigrams`` of them still have to be divided by the size of the corpus."""
     keys, owners, places = layout.explode(block)
     ngram = np.unique_inverse(keys).inverse_indices
-    counts = unpack_numbers(answers.sort_by("partition")["counts"])[ngram]
+    counts = _totals(answers)[ngram]
     has_history = places >= np.arange(layout.order)[:, None]
     if leave_out:
         counts -= _own_counts(ngram, np.broadcast_to(owners, has_history.shape)[has_history])
