@@ -1,7 +1,7 @@
 """What all corpus operators share: document identity, selection by id, and passes over the texts."""
 
 import string
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -20,8 +20,11 @@ SLICE_BYTES = 2**19
 
 def texts_of(docs: DataFrame, *carried: str | Column) -> DataFrame:
     """``doc_id``, ``text`` and the carried columns. A null text becomes empty, and broken UTF-8 becomes U+FFFD."""
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), *carried)
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _readable_text().alias("text"), *carried)
+
+
+def _readable_text() -> Column:
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def ascii_lower(text: Column) -> Column:
@@ -71,6 +74,21 @@ def map_texts(texts: DataFrame, work: Callable[[pa.RecordBatch], Mapping], schem
     return texts.mapInArrow(partial(_map_slices, work, arrow_schema(schema)), schema)
 
 
+def drop_texts(docs: DataFrame, rejects: Callable[[list[str]], np.ndarray]) -> DataFrame:
+    """The rows, with all their columns, whose text ``rejects`` does not mark. No row is shuffled, however many go.
+
+    It is given the texts as :func:`texts_of` reads them, in runs as by :func:`map_texts`. Like any filter, it is
+    evaluated in every pass over the result.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_rejected(texts: pa.Array) -> pa.Array:
+        verdicts = [rejects(run["text"].to_pylist()) for run in _slices([pa.record_batch({"text": texts})])]
+        return pa.array(np.concatenate([np.empty(0, bool), *verdicts]))
+
+    return docs.filter(~is_rejected(_readable_text()))
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in DDL."""
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -79,8 +97,13 @@ def arrow_schema(schema: str) -> pa.Schema:
 def _map_slices(
     work: Callable[[pa.RecordBatch], Mapping], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    for run in _slices(batches):
+        yield pa.RecordBatch.from_pydict(work(run), schema)
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         slice_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // SLICE_BYTES
         starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
-            yield pa.RecordBatch.from_pydict(work(batch.slice(start, end - start)), schema)
+            yield batch.slice(start, end - start)

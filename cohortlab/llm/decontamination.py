@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.corpus import map_texts, one_row_per_id, texts_of, without
+from cohortlab.llm.corpus import drop_texts, map_texts, one_row_per_id, texts_of
 from cohortlab.llm.hashing import HashIndex, Words, alphanumeric, distinct, fold
 from cohortlab.runtime import materialize, share
 
@@ -105,34 +105,42 @@ def find_contamination(
 
     No document is shuffled. The items are broadcast in blocks of about ``MAX_INDEX_BYTES``, with one pass for each.
     """
-    return _search(texts_of(one_row_per_id(docs)), benchmark, percent, width, min_item_words)
+    texts, id_type = texts_of(one_row_per_id(docs)), dict(benchmark.dtypes)["item_id"]
+    schema = f"doc_id bigint, item_id {id_type}, item_shingles bigint, shared_shingles bigint"
+    found = []
+    for shared in _shared_indexes(benchmark, percent, width, min_item_words):
+        found.append(materialize(map_texts(texts, partial(_match, shared), schema)))
+        shared.unpersist()
+    return reduce(DataFrame.union, found).withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, percent: int = 80, width: int = 5, min_item_words: int = 3
 ) -> DataFrame:
-    """The documents in which :func:`find_contamination` finds no item, with all their columns."""
-    docs = one_row_per_id(docs)
-    return without(docs, _search(texts_of(docs), benchmark, percent, width, min_item_words))
+    """The documents in which :func:`find_contamination` finds no item, with all their columns.
+
+    They are judged where they are read. Between two blocks of items the survivors are stored, so that an executor
+    holds one block at a time.
+    """
+    docs, previous = one_row_per_id(docs), None
+    for shared in _shared_indexes(benchmark, percent, width, min_item_words):
+        if previous is not None:
+            docs = materialize(docs)
+            previous.unpersist()
+        docs, previous = drop_texts(docs, partial(_is_contaminated, shared)), shared
+    return docs
 
 
-def _search(texts: DataFrame, benchmark: DataFrame, percent: int, width: int, min_item_words: int) -> DataFrame:
+def _shared_indexes(benchmark: DataFrame, percent: int, width: int, min_item_words: int) -> Iterator[Broadcast]:
+    """The index of each block of items, built when its turn comes."""
     if not 0 < percent <= 100 or min(width, min_item_words) < 1:
         raise ValueError("The containment must be 1 to 100 percent, and shingles and items need at least a word.")
     items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).dropna(subset="text")
     items = materialize(items.distinct())
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1) / MAX_INDEX_BYTES)
-    schema = f"doc_id bigint, item_id {dict(items.dtypes)['item_id']}, item_shingles bigint, shared_shingles bigint"
-
-    def search_block(block: int) -> DataFrame:
+    for block in range(n_blocks):
         chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        shared = share(texts.sparkSession, _ItemIndex.of(chosen, percent, width, min_item_words))
-        matches = materialize(map_texts(texts, partial(_match, shared), schema))
-        shared.unpersist()
-        return matches
-
-    matches = reduce(DataFrame.union, map(search_block, range(n_blocks)))
-    return matches.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
+        yield share(benchmark.sparkSession, _ItemIndex.of(chosen, percent, width, min_item_words))
 
 
 def _describe(items: pa.RecordBatch, width: int, min_item_words: int) -> list[tuple[int, np.ndarray]]:
@@ -148,6 +156,10 @@ def _spelled_shingles(text: str, width: int) -> set[tuple[str, ...]]:
     return set(zip(*(words[start:] for start in range(min(width, len(words)))), strict=False))
 
 
+def _is_contaminated(shared: Broadcast, texts: list[str]) -> np.ndarray:
+    return np.isin(np.arange(len(texts)), [text for text, *_ in shared.value.matches(texts)])
+
+
 def _match(shared: Broadcast, batch: pa.RecordBatch) -> dict:
     index = shared.value
     texts, items, sizes, found = np.array(list(index.matches(batch["text"].to_pylist())), np.int64).reshape(-1, 4).T

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.corpus import map_texts, one_row_per_id, texts_of, without
+from cohortlab.llm.corpus import drop_texts, map_texts, one_row_per_id, texts_of
 from cohortlab.llm.hashing import END_OF_TEXT, SPACE, HashIndex, Words, alphanumeric, distinct, fold
 from cohortlab.llm.noisy_or import Bags, NoisyOr, fit_noisy_or
 from cohortlab.runtime import materialize, share
@@ -89,6 +89,12 @@ class _Sentences:
         np.maximum.at(highest, self.sentence_of_word.take(places, mode="wrap"), levels[found])
         return np.flatnonzero(highest), highest[highest > 0]
 
+    def scores(self, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sentences that have a cue, their scores, and the scores of all texts."""
+        suspects, levels = self.strongest(model.cues, model.levels)
+        owners, n_words = self.owners[suspects], np.diff(self.word_offsets)
+        return suspects, *model.noisy_or.scores(Bags(len(n_words), owners, *_describe(levels, n_words[owners])))
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_docs_per_class: int = 20_000, max_cues: int = 10_000, seed: int = 42
@@ -130,9 +136,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The documents that score under 0.5, with all their columns. Ids count as in :func:`one_row_per_id`."""
-    docs = one_row_per_id(docs)
-    return without(docs, score_toxicity(docs, model).filter(F.col("score") >= TOXIC_FROM))
+    """The documents that score under 0.5, with all their columns, judged where they are read.
+
+    A null or empty text has the model's lowest score. Null and repeated ids count as in :func:`one_row_per_id`.
+    """
+    return drop_texts(one_row_per_id(docs), partial(_is_toxic, share(docs.sparkSession, model)))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_docs_per_class: int, seed: int) -> DataFrame:
@@ -192,13 +200,16 @@ def _tally_sentences(cues: HashIndex, levels_by_label: Sequence[np.ndarray], bat
     }
 
 
+def _is_toxic(shared: Broadcast, texts: list[str]) -> np.ndarray:
+    *_, scores = _Sentences.of(texts).scores(shared.value)
+    return scores >= TOXIC_FROM
+
+
 def _score(shared: Broadcast, batch: pa.RecordBatch) -> dict:
-    model, texts = shared.value, batch["text"].to_pylist()
+    texts = batch["text"].to_pylist()
     sentences = _Sentences.of(texts)
-    suspects, levels = sentences.strongest(model.cues, model.levels)
+    suspects, sentence_scores, scores = sentences.scores(shared.value)
     owners = sentences.owners[suspects]
-    described = _describe(levels, np.diff(sentences.word_offsets)[owners])
-    sentence_scores, scores = model.noisy_or.scores(Bags(len(texts), owners, *described))
 
     worst = np.zeros(len(texts))
     np.maximum.at(worst, owners, sentence_scores)

@@ -6,6 +6,8 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from cohortlab.llm import queries
+from cohortlab.sources.tables import read_table
 from tests.helpers import to_pandas
 from tests.llm.corpora import edited, odd_documents, random_words, table
 
@@ -34,6 +36,22 @@ def test_each_stage_drops_what_was_planted_for_it(spark, medium_tables, tmp_path
     assert set(plan.doc_id) == set(docs.doc_id)
 
 
+@pytest.mark.parametrize(
+    ("stage", "report", "is_rejected"),
+    [
+        (corpus_pipeline.toxicity, queries.toxicity_scores, "predicted = 1"),
+        (corpus_pipeline.decontamination, queries.benchmark_leaks, "true"),
+    ],
+)
+def test_stages_that_judge_single_texts_join_nothing(spark, medium_tables, stage, report, is_rejected):
+    docs = read_table(spark, medium_tables, "documents")
+    kept = stage(spark, docs, medium_tables)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    rejected = set(to_pandas(report(spark, medium_tables).filter(is_rejected)).doc_id)
+    assert "Join" not in plan and "Exchange" not in plan
+    assert rejected and set(to_pandas(kept).doc_id) == set(table(medium_tables, "documents").doc_id) - rejected
+
+
 @pytest.mark.parametrize(("n_rows", "survivors"), [(99, {-8, 3, 4, 5, 6, 7}), (0, set())])
 def test_odd_rows_and_no_rows_pass_through_all_stages(spark, small_tables, output, n_rows, survivors):
     docs = source = odd_documents(spark).limit(n_rows)
