@@ -24,11 +24,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def run_starts(ordered: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins."""
+def begins_run(ordered: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
     changes = np.ones(len(ordered), bool)
     np.not_equal(ordered[1:], ordered[:-1], out=changes[1:])
-    return np.flatnonzero(changes)
+    return changes
+
+
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(begins_run(ordered))
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
@@ -37,6 +42,27 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def sort_with_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in rising order, and the place that each came from. Equal ones keep their order.
+
+    Sorting values is several times faster than ``np.argsort``, so each place rides in the low bits of its hash.
+    Hashes that differ only in those bits are put right afterwards.
+    """
+    place_mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes - hashes.min(initial=2**64 - 1)
+    tagged <<= 64 - int(tagged.max(initial=1)).bit_length()
+    tagged &= ~place_mask
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= place_mask
+    places = tagged.view(np.int64)
+    ordered = hashes.take(places)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered.take(mended), places.take(mended)
+    return ordered, places
+
+
 def alphanumeric(character: str) -> str:
     """The folding rule that ignores case and punctuation: letters, marks and digits stay, in lower case."""
     return character.lower()[0] if unicodedata.category(character)[0] in "LMN" else " "
@@ -57,6 +83,11 @@ def fold(texts: Sequence[str], rule: Callable[[str], str]) -> np.ndarray:
     return folded
 
 
+def spell(folded: np.ndarray) -> bytes:
+    """The result of :func:`fold` in UTF-8, one line per text."""
+    return str(folded.data, "utf-32-le").encode()
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of folded texts, as spans of their UTF-8 bytes. Text ``i`` has words ``offsets[i]`` up to the next."""
@@ -69,7 +100,12 @@ class Words:
     @classmethod
     def of(cls, folded: np.ndarray) -> Self:
         """Split the result of :func:`fold` at its spaces."""
-        data = np.frombuffer(str(folded.data, "utf-32-le").encode() + b" " * 8, np.uint8)
+        return cls.of_lines(spell(folded))
+
+    @classmethod
+    def of_lines(cls, lines: bytes) -> Self:
+        """Split the result of :func:`spell` at its spaces."""
+        data = np.frombuffer(lines + b" " * 8, np.uint8)
         ends_text = data == END_OF_TEXT
         edges = np.flatnonzero(np.diff(ends_text | (data == SPACE), prepend=True))
         starts = edges[::2].copy()
@@ -102,10 +138,10 @@ class Words:
         runs = words
         for step in range(1, width):
             runs = np.where(left > step, runs * GOLDEN + np.roll(words, -step), runs)
-        begins_run = left >= width
-        begins_run[self.offsets[:-1][counts > 0]] = True
+        is_shingle = left >= width
+        is_shingle[self.offsets[:-1][counts > 0]] = True
         n_runs = np.maximum(counts - width + 1, counts > 0)
-        return mix(runs[begins_run]), np.concatenate([[0], np.cumsum(n_runs)])
+        return mix(runs[is_shingle]), np.concatenate([[0], np.cumsum(n_runs)])
 
     def shingle_sets(self, width: int) -> list[np.ndarray]:
         """Per text, its distinct shingles in rising order."""

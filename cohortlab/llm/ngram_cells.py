@@ -15,10 +15,11 @@ def pack_cells(keys: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> dic
     high_bits, is_stated = (keys >> 32).view(np.int64), counts != 1
     steps = np.diff(high_bits, prepend=0)
     steps[offsets[:-1]] = high_bits[offsets[:-1]]
+    stated = np.flatnonzero(is_stated)
     return {
         "low_bits": _binary_column(keys.astype("<u4"), 4 * offsets),
         "steps": pack_numbers(2 * steps + is_stated, offsets),
-        "counts": pack_numbers(counts[is_stated], np.searchsorted(np.flatnonzero(is_stated), offsets)),
+        "counts": pack_numbers(counts.take(stated), np.searchsorted(stated, offsets)),
     }
 
 
@@ -30,7 +31,7 @@ def unpack_cells(cells: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     climbed = np.concatenate([[0], np.cumsum(flagged_steps >> 1)])
     high_bits = climbed[1:] - np.repeat(climbed[offsets[:-1]], np.diff(offsets))
     counts = np.ones(len(high_bits), np.int64)
-    counts[flagged_steps & 1 == 1] = unpack_numbers(cells["counts"])
+    counts[np.flatnonzero(flagged_steps & 1 == 1)] = unpack_numbers(cells["counts"])
     return high_bits.view(np.uint64) << 32 | np.frombuffer(b"".join(low_bits), "<u4"), counts, offsets
 
 
@@ -44,7 +45,8 @@ def pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     while len(numbers):
         goes_on = numbers > 127
         data[places] = numbers.astype(np.uint8) | goes_on.view(np.uint8) << 7
-        numbers, places = numbers[goes_on] >> 7, places[goes_on] + 1
+        unfinished = np.flatnonzero(goes_on)
+        numbers, places = numbers.take(unfinished) >> 7, places.take(unfinished) + 1
     return _binary_column(data, bounds[offsets])
 
 
@@ -52,8 +54,9 @@ def unpack_numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """All numbers of a column that :func:`pack_numbers` made."""
     data = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
     places = np.concatenate([[0], np.flatnonzero(data < 128) + 1])[:-1]
-    numbers = (data[places] & 127).astype(np.int64)
-    unfinished, step = np.flatnonzero(data[places] > 127), 1
+    leading = data.take(places)
+    numbers = (leading & 127).astype(np.int64)
+    unfinished, step = np.flatnonzero(leading > 127), 1
     while len(unfinished):
         following = data[places[unfinished] + step]
         numbers[unfinished] |= (following & 127).astype(np.int64) << 7 * step

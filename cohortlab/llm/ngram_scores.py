@@ -16,6 +16,7 @@ totals back to them. At any size a task thus hears from a bounded number of send
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.corpus import map_texts, one_row_per_id, texts_of
-from cohortlab.llm.hashing import GOLDEN, Words, alphanumeric, fold, mix, run_starts
+from cohortlab.llm.hashing import GOLDEN, Words, alphanumeric, begins_run, fold, mix, run_starts, sort_with_places, spell
 from cohortlab.llm.ngram_cells import CELL_COLUMNS, pack_cells, pack_numbers, unpack_cells, unpack_numbers
 from cohortlab.runtime import materialize, task_count
 
@@ -74,7 +75,7 @@ class _Layout:
         """The keys of all n-grams, by order and then by last word; each word's document; and its place there."""
         codec = pa.Codec("zstd")
         stored = zip(block["packed"].to_pylist(), block["n_bytes"].to_pylist(), strict=True)
-        words = Words.of(fold([str(codec.decompress(*text), "utf-8") for text in stored], alphanumeric))
+        words = Words.of_lines(b"".join(codec.decompress(*line) for line in stored))
         owners, hashes = words.owners(), words.hashes()
         places = np.arange(len(owners)) - words.offsets[owners]
         keys, ngrams = [], np.zeros_like(hashes)
@@ -97,13 +98,16 @@ class _CountTable:
     @classmethod
     def of(cls, cells: pa.Table) -> Self:
         keys, counts, offsets = unpack_cells(cells)
-        counted = counts * np.repeat(cells["is_counted"].to_numpy(), np.diff(offsets))
-        keys, rows = np.unique_inverse(keys)
-        return cls(cells, keys, np.bincount(rows, counted).astype(np.int64), rows, offsets)
+        counts *= np.repeat(cells["is_counted"].to_numpy(), np.diff(offsets))
+        keys, places = sort_with_places(keys)
+        is_new = begins_run(keys)
+        rows = np.empty_like(places)
+        rows[places] = _run_numbers(is_new)
+        return cls(cells, keys.compress(is_new), np.bincount(rows, counts).astype(np.int64), rows, offsets)
 
     def answer(self, totals: np.ndarray) -> pa.Table:
         """Join one number per distinct key to the cells that ask for it."""
-        answers = pack_numbers(totals[self.rows], self.offsets)
+        answers = pack_numbers(totals.take(self.rows), self.offsets)
         senders = self.cells.select(["partition", "block"])
         return senders.append_column("counts", answers).filter(self.cells["is_asking"])
 
@@ -145,7 +149,7 @@ def score_documents(
 
 
 def _in_blocks(texts: DataFrame, layout: _Layout) -> DataFrame:
-    """Compressed texts, shuffled once by ``block``. Both passes over the blocks read that one shuffle."""
+    """Folded, compressed texts, shuffled once by ``block``. Both passes over the blocks read that one shuffle."""
     packed = map_texts(texts, _compress, "doc_id bigint, n_bytes bigint, packed binary")
     dealt = packed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(layout.n_blocks)))
     return dealt.repartition(layout.n_tasks, "block")
@@ -169,9 +173,9 @@ def _look_up(cells: DataFrame, layout: _Layout, hop: int = 0) -> DataFrame:
 
 
 def _compress(batch: pa.RecordBatch) -> dict:
-    codec, texts = pa.Codec("zstd"), batch["text"].cast(pa.large_binary()).to_pylist()
-    packed = [codec.compress(text, asbytes=True) for text in texts]
-    return {"doc_id": batch["doc_id"], "n_bytes": list(map(len, texts)), "packed": packed}
+    codec, lines = pa.Codec("zstd"), spell(fold(batch["text"].to_pylist(), alphanumeric)).splitlines(keepends=True)
+    packed = [codec.compress(line, asbytes=True) for line in lines]
+    return {"doc_id": batch["doc_id"], "n_bytes": list(map(len, lines)), "packed": packed}
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -204,16 +208,17 @@ def _totals(answers: pa.Table) -> np.ndarray:
 def _sum_block(layout: _Layout, backoff: float, leave_out: bool, block: pa.Table, answers: pa.Table) -> pa.Table:
     """Sum each document's log-scores. ``n_unigrams`` of them still have to be divided by the size of the corpus."""
     keys, owners, places = layout.explode(block)
-    ngram = np.unique_inverse(keys).inverse_indices
-    counts = _totals(answers)[ngram]
-    has_history = places >= np.arange(layout.order)[:, None]
+    keys, occurrences = sort_with_places(keys)
+    slots = np.flatnonzero(places >= np.arange(layout.order)[:, None]).take(occurrences)
+    is_new = begins_run(keys)
+    counts = _totals(answers).take(_run_numbers(is_new))
     if leave_out:
-        counts -= _own_counts(ngram, np.broadcast_to(owners, has_history.shape)[has_history])
-    by_history = np.zeros(has_history.shape, np.int64)
-    by_history[has_history] = counts
+        counts -= _own_counts(is_new, np.tile(owners.astype(np.int32), layout.order).take(slots))
+    by_history = np.zeros((layout.order, len(owners)), np.int64)
+    by_history.ravel()[slots] = counts
 
     word = np.arange(len(owners))
-    history = np.logical_and.accumulate(by_history[1:] > 0).sum(axis=0)
+    history = sum(accumulate(by_history[1:] > 0, np.logical_and), np.zeros_like(word))
     seen = by_history[history, word]
     of_history = np.where(history > 0, by_history[history - 1, word - 1], 1)
     dropped = np.minimum(places, layout.order - 1) - history
@@ -222,18 +227,21 @@ def _sum_block(layout: _Layout, backoff: float, leave_out: bool, block: pa.Table
         {
             "doc_id": block["doc_id"],
             "n_words": np.bincount(owners, minlength=len(block)),
-            "n_unigrams": np.bincount(owners[history == 0], minlength=len(block)),
+            "n_unigrams": np.bincount(owners.compress(history == 0), minlength=len(block)),
             "n_unknown": np.bincount(owners[seen == 0], minlength=len(block)),
             "log_sum": np.bincount(owners, scores, len(block)).astype(float),
         }
     )
 
 
-def _own_counts(ngram: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """For each occurrence of an n-gram, how often its document has that n-gram."""
-    ordered = np.sort(ngram << 32 | np.arange(len(ngram)))
-    occurrence = ordered & 0xFFFFFFFF
-    lengths = np.diff(run_starts(ordered - occurrence + owners[occurrence]), append=len(ngram))
-    counts = np.empty(len(ngram), np.int64)
-    counts[occurrence] = np.repeat(lengths, lengths)
-    return counts
+def _own_counts(is_new: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For occurrences sorted by n-gram and then by document, how often that document has that n-gram."""
+    runs = _run_numbers(is_new | begins_run(owners))
+    return np.bincount(runs).take(runs)
+
+
+def _run_numbers(is_new: np.ndarray) -> np.ndarray:
+    """The number of each value's run, from 0."""
+    numbers = is_new.astype(np.int64)
+    numbers[:1] = 0
+    return numbers.cumsum(out=numbers)

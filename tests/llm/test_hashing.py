@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortlab.llm.hashing import HashIndex, Words, alphanumeric, fold, mix
+from cohortlab.llm.hashing import HashIndex, Words, alphanumeric, fold, mix, sort_with_places
 
 TEXTS = st.lists(st.text("aaAbé漢 \n.\x00", max_size=60), max_size=6)
 
@@ -41,3 +41,11 @@ def test_a_stem_hashes_as_the_word_that_it_spells():
 def test_an_index_finds_every_match(held, probed):
     ordered, probes = np.sort(mix(np.array(held, np.uint64))), mix(np.array(probed, np.uint64))
     assert np.column_stack(HashIndex(ordered).find(probes)).tolist() == np.argwhere(probes[:, None] == ordered).tolist()
+
+
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)))
+@settings(deadline=None)
+def test_sorting_with_places_is_stable_even_where_only_the_lowest_bits_differ(hashes):
+    ordered, places = sort_with_places(np.array(hashes, np.uint64))
+    assert ordered.tolist() == sorted(hashes)
+    assert places.tolist() == sorted(range(len(hashes)), key=hashes.__getitem__)
