@@ -13,8 +13,9 @@ import tiktoken
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# The pattern by which the published byte-level vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern by which the published byte-level vocabularies split a text before merging. The branches without a
+# lookahead stand in one group, which the encoder then matches by one automaton instead of backtracking through them.
+SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 _SEGMENT_CHARACTERS = 50_000
 _UP_TO_LAST_WORD_END = re.compile(r".*\S(?=[ \t\r\n])", re.DOTALL)

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,6 +60,16 @@ def test_filled_batches_decode_to_the_documents_however_they_were_stored(spark,
         assert (tokenizer.encoding.decode(ids), last) == (texts[doc_id], tokenizer.end_of_text)
 
 
+def test_tokens_are_those_of_the_published_pattern(tokenizer):
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    ranks = {tokenizer.encoding.decode_single_token_bytes(rank): rank for rank in range(tokenizer.end_of_text)}
+    published = tiktoken.Encoding("published", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    chance = random.Random(0)
+    for _ in range(5000):
+        text = "".join(chance.choices("''strevmld   \n\n\t\xa0　\x1c19².-é漢\U0001f600", k=chance.randrange(40)))
+        assert tokenizer.encode(text)[:-1] == published.encode_ordinary(text)
+
+
 def test_long_texts_are_encoded_whole(tokenizer):
     assert tokenizer.encode(LONG_TEXT)[:-1] == tokenizer.encoding.encode_ordinary(LONG_TEXT)
     assert tokenizer.encoding.decode(tokenizer.encode(" " * 2_000_000 + "x")[:-1]) == " " * 2_000_000 + "x"
