@@ -11,15 +11,11 @@ _PRIOR_LEAK, _RIDGE = -5.0, 0.02
 
 @dataclass(frozen=True)
 class Bags:
-    """Bags of instances. Row ``i`` of ``features`` describes ``copies[i]`` instances of bag ``owners[i]``.
-
-    ``offsets[i]`` is added to their log-odds, whatever the weights.
-    """
+    """Bags of instances. Row ``i`` of ``features`` describes ``copies[i]`` instances of bag ``owners[i]``."""
 
     n_bags: int
     owners: np.ndarray
     features: np.ndarray
-    offsets: np.ndarray | float = 0.0
     copies: np.ndarray | int = 1
 
 
@@ -32,7 +28,7 @@ class NoisyOr:
 
     def hazards(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
         """Minus the log-probability of being negative, per instance and per bag. Under noisy-or these add up."""
-        of_instances = np.logaddexp(0, bags.features @ self.weights + bags.offsets)
+        of_instances = np.logaddexp(0, bags.features @ self.weights)
         summed = np.bincount(bags.owners, bags.copies * of_instances, bags.n_bags)
         return of_instances, np.logaddexp(0, self.leak) + summed
 
@@ -41,6 +37,18 @@ class NoisyOr:
         of_instances, of_bags = self.hazards(bags)
         return -np.expm1(-of_instances), -np.expm1(-of_bags)
 
+    def run_scores(self, features: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`scores` for bags that overlap: bag ``i`` holds the instances from ``i`` up to ``ends[i]``."""
+        of_instances = np.logaddexp(0, features @ self.weights)
+        bounds = np.column_stack([np.arange(len(ends)), ends]).ravel()
+        of_runs = np.logaddexp(0, self.leak) + np.add.reduceat(np.append(of_instances, 0), bounds)[::2]
+        return -np.expm1(-of_instances), -np.expm1(-of_runs)
+
+    @property
+    def lowest_score(self) -> float:
+        """The probability that an empty bag is positive."""
+        return -np.expm1(-np.logaddexp(0, self.leak))
+
 
 def fit_noisy_or(bags: Bags, is_positive: np.ndarray, prior: np.ndarray, lowest: np.ndarray) -> NoisyOr:
     """Maximise the likelihood of the bag labels by projected Adam steps whose size anneals to zero.

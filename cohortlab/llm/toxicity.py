@@ -2,8 +2,10 @@
 
 Only documents are labelled. A logistic model of sentences is trained through the noisy-or of its scores, and then
 tells both which documents offend and where. It sees a sentence through its strongest *cue*, a word or stem whose
-*purity* is the toxic share of the other documents that have it. A sentence's odds are divided by the relative length
-of its document, so that faint cues cannot add up just because a text is long.
+*purity* is the toxic share of the other documents that have it. A sentence's score depends on nothing around it.
+
+A document scores the noisy-or of its worst *passage*: any sentence with those that begin within ``PASSAGE_WORDS`` of
+its start. So faint cues cannot add up just because a text is long, and no amount of clean text hides a toxic passage.
 """
 
 from collections.abc import Sequence
@@ -24,6 +26,7 @@ from cohortlab.llm.noisy_or import Bags, NoisyOr, fit_noisy_or
 from cohortlab.runtime import materialize, share
 
 TOXIC_FROM = 0.5
+PASSAGE_WORDS = 250
 STEM_BYTES = (4, 5, 6, 7, 8)
 _SENTENCE_ENDS = ".!?\n\r。！？"
 _FULL_STOP = ord(".")
@@ -38,7 +41,6 @@ _DOUBT, _PURITY_LEVELS = 2.5, 64
 _N_SLOPES = 8
 _PRIOR_WEIGHTS = np.array([-6.0, *[0.0] * _N_SLOPES])
 _LOWEST_WEIGHTS = np.array([-np.inf, *[0.0] * _N_SLOPES])
-_USUAL_WORDS = 250
 
 _SCORES_SCHEMA = "doc_id bigint, score double, offending array<struct<start: int, end: int, score: double>>"
 
@@ -90,10 +92,16 @@ class _Sentences:
         return np.flatnonzero(highest), highest[highest > 0]
 
     def scores(self, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sentences that have a cue, their scores, and the scores of all texts."""
+        """The sentences that have a cue and lie in a toxic passage, their scores, and the scores of all texts."""
         suspects, levels = self.strongest(model.cues, model.levels)
-        owners, n_words = self.owners[suspects], np.diff(self.word_offsets)
-        return suspects, *model.noisy_or.scores(Bags(len(n_words), owners, *_describe(levels, n_words[owners])))
+        owners, firsts = self.owners[suspects], np.arange(len(suspects))
+        places = np.searchsorted(self.sentence_of_word, suspects) + owners * PASSAGE_WORDS
+        ends = np.searchsorted(places, places + PASSAGE_WORDS)
+        of_sentences, of_passages = model.noisy_or.run_scores(_describe(levels), ends)
+        of_texts = np.full(len(self.word_offsets) - 1, model.noisy_or.lowest_score)
+        np.maximum.at(of_texts, owners, of_passages)
+        is_covered = firsts < np.maximum.accumulate(np.where(of_passages >= TOXIC_FROM, ends, 0))
+        return suspects[is_covered], of_sentences[is_covered], of_texts
 
 
 def fit_toxicity(
@@ -112,15 +120,16 @@ def fit_toxicity(
     hashes = chosen["feature"].to_numpy().view(np.uint64)
     cues = HashIndex(np.sort(hashes))
     in_toxic, in_clean = (chosen[name].to_numpy()[np.argsort(hashes)] for name in ("toxic", "clean"))
+    in_clean, in_toxic = _recount(sample, cues, _purity_levels(in_toxic, in_clean))
 
     # A training document is left out of the counts by which it is judged, so it looks as unseen ones will.
-    by_label = (_purity_levels(in_toxic, in_clean - 1), _purity_levels(in_toxic - 1, in_clean))
+    by_label = (_purity_levels(in_toxic, (in_clean - 1).clip(0)), _purity_levels(in_toxic - 1, in_clean))
     tallying = partial(_tally_sentences, cues, by_label)
-    tallies = map_texts(sample, tallying, "doc_id bigint, n_words bigint, level bigint, copies bigint").toArrow()
+    tallies = map_texts(sample, tallying, "doc_id bigint, level bigint, copies bigint").toArrow()
     ordered = tallies.sort_by([("doc_id", "ascending"), ("level", "ascending")])
-    doc_ids, n_words, levels, copies = (column.to_numpy() for column in ordered.columns)
+    doc_ids, levels, copies = (column.to_numpy() for column in ordered.columns)
     owners = np.searchsorted(bag_labels["doc_id"].to_numpy(), doc_ids)
-    bags = Bags(len(is_toxic), owners, *_describe(levels, n_words), copies)
+    bags = Bags(len(is_toxic), owners, _describe(levels), copies)
     noisy_or = fit_noisy_or(bags, is_toxic, _PRIOR_WEIGHTS, _LOWEST_WEIGHTS)
     return ToxicityModel(cues, _purity_levels(in_toxic, in_clean), noisy_or)
 
@@ -128,7 +137,7 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` and ``offending`` for every row, repeated or without an id, in one pass without a shuffle.
 
-    ``offending`` lists the sentences that score 0.5 or more, and a toxic document's worst one in any case, as
+    ``offending`` lists the sentences that score 0.5 or more, and in any case the worst one in toxic passages, as
     ``start`` and ``end`` in code points with their ``score``. A null or empty text has the model's lowest score.
     """
     shared = share(docs.sparkSession, model)
@@ -163,14 +172,26 @@ def _choose_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int) -
     return leaning.orderBy(F.desc(toxic / (toxic + clean + _DOUBT)), "feature").limit(max_cues).toArrow()
 
 
+def _recount(sample: DataFrame, cues: HashIndex, levels: np.ndarray) -> np.ndarray:
+    """By label and cue, the number of documents in which it is the purest cue of some word.
+
+    Counted in every word that has it, a stem would pass the purity of an insult on to harmless words that begin alike.
+    """
+    found = map_texts(sample, partial(_purest_cues, cues, levels), "toxic int, cue bigint")
+    labels, places, n_docs = (column.to_numpy() for column in found.groupBy("toxic", "cue").count().toArrow().columns)
+    counts = np.zeros((2, len(levels)), np.int64)
+    counts[labels, places] = n_docs
+    return counts
+
+
 def _purity_levels(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
     return np.ceil(_PURITY_LEVELS * in_toxic / (in_toxic + in_clean + _DOUBT)).astype(np.int64)
 
 
-def _describe(levels: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features and offsets of sentences, from their level of purity and the number of words in their document."""
+def _describe(levels: np.ndarray) -> np.ndarray:
+    """The features of sentences, from their level of purity."""
     ramps = (levels[:, None] * _N_SLOPES / _PURITY_LEVELS - np.arange(_N_SLOPES)).clip(0, 1)
-    return np.column_stack([np.ones(len(levels)), ramps]), np.log(_USUAL_WORDS / n_words)
+    return np.column_stack([np.ones(len(levels)), ramps])
 
 
 def _count_features(batch: pa.RecordBatch) -> dict:
@@ -184,6 +205,17 @@ def _count_features(batch: pa.RecordBatch) -> dict:
     return {"feature": everywhere.values.view(np.int64), "toxic": toxic, "clean": everywhere.counts - toxic}
 
 
+def _purest_cues(cues: HashIndex, levels: np.ndarray, batch: pa.RecordBatch) -> dict:
+    sentences = _Sentences.of(batch["text"].to_pylist())
+    places, found = cues.find(sentences.features.ravel())
+    highest = np.zeros(len(sentences.sentence_of_word), np.int64)
+    words = places % len(highest)
+    np.maximum.at(highest, words, levels[found])
+    pairs = sentences.owners[sentences.sentence_of_word[words]] * len(levels) + found
+    owners, purest = np.divmod(distinct(pairs[levels[found] == highest[words]]), len(levels))
+    return {"toxic": batch["toxic"].take(owners), "cue": purest}
+
+
 def _tally_sentences(cues: HashIndex, levels_by_label: Sequence[np.ndarray], batch: pa.RecordBatch) -> dict:
     sentences = _Sentences.of(batch["text"].to_pylist())
     tallies = np.zeros((len(batch), _PURITY_LEVELS + 1), np.int64)
@@ -192,12 +224,7 @@ def _tally_sentences(cues: HashIndex, levels_by_label: Sequence[np.ndarray], bat
         owners = sentences.owners[suspects]
         np.add.at(tallies, (owners, highest), batch["toxic"].to_numpy()[owners] == label)
     owners, levels = tallies.nonzero()
-    return {
-        "doc_id": batch["doc_id"].take(owners),
-        "n_words": np.diff(sentences.word_offsets)[owners],
-        "level": levels,
-        "copies": tallies[owners, levels],
-    }
+    return {"doc_id": batch["doc_id"].take(owners), "level": levels, "copies": tallies[owners, levels]}
 
 
 def _is_toxic(shared: Broadcast, texts: list[str]) -> np.ndarray:

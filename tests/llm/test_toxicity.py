@@ -1,6 +1,7 @@
 """Toxicity by held-out accuracy. The insults here are made up for the tests."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -65,6 +66,35 @@ def test_document_labels_alone_locate_the_sentence_even_by_an_unseen_word_form(s
     assert found == [[insult], [insult], [], ["zwornix"]] and rows[2].score < 0.5
 
 
+@pytest.mark.parametrize("n_words", [20_000, 200_000])
+def test_one_insult_in_a_long_text_is_flagged_located_and_dropped(spark, model, n_words):
+    chance, insult = random.Random(2), "Zwornix!"
+    texts = [insult, _text(chance, insult, n_words // 6 + 1), _text(chance, n_sentences=n_words // 6 + 1)]
+    docs = documents(spark, texts)
+    rows = by_id(score_toxicity(docs, model))
+    assert rows[1].score >= rows[0].score >= 0.5 > rows[2].score
+    (span,) = rows[1].offending
+    assert texts[1][span.start : span.end] == insult and span.score == pytest.approx(rows[0].offending[0].score)
+    assert list(by_id(drop_toxic(docs, model))) == [2]
+
+
+def test_faint_cues_add_up_within_a_passage_but_not_across_a_text(spark, model):
+    faint = replace(model, noisy_or=NoisyOr(np.array([-15.0, *[2.0] * 7, 0.0]), -8.0))
+    cue, filler = "Zwornix! ", "Just some plain words. " * 100
+    texts = [cue * 4, cue + filler * 50 + cue * 4 + filler * 50, (cue + filler) * 100]
+    rows = by_id(score_toxicity(documents(spark, texts), faint))
+    assert rows[0].score >= 0.5 > rows[2].score and rows[1].score == pytest.approx(rows[0].score)
+    assert [span.start - len(cue + filler * 50) for span in rows[1].offending] == [0, 9, 18, 27]
+
+
+def test_a_harmless_word_is_not_blamed_for_sharing_a_stem_with_an_insult(spark):
+    chance = random.Random(3)
+    added = ["Zwornix!"] * 60 + ["Zworly."] * 3 + [None] * 237
+    labels = _labels(spark, [(number, int(number < 60)) for number in range(300)])
+    fitted = fit_toxicity(documents(spark, [_text(chance, sentence) for sentence in added]), labels)
+    assert list(by_id(drop_toxic(documents(spark, ["Zwornix!", "Zworly."]), fitted))) == [1]
+
+
 def test_the_sample_is_bounded_while_every_document_is_scored(training):
     small = fit_toxicity(*training, max_docs_per_class=25, max_cues=3)
     scores = to_pandas(score_toxicity(training[0], small), "doc_id")
