@@ -13,6 +13,12 @@ from cohortlab.llm.tokenizer import Tokenizer
 from cohortlab.operators.windows import BUCKETS_PER_TASK, with_running_sums
 from cohortlab.runtime import materialize, share, task_count
 
+_SEQUENCES_SCHEMA = "doc_id bigint, token_start bigint, n_tokens int, tokens binary"
+_BATCHES_SCHEMA = (
+    "batch_id bigint, doc_ids array<bigint>, lengths array<int>, input_ids array<array<int>>, "
+    "token_starts array<bigint>"
+)
+
 
 def plan_batches(
     docs: DataFrame,
@@ -32,16 +38,61 @@ def plan_batches(
     The columns are ``doc_id``, ``token_start``, ``n_tokens``, ``padded_length``, ``batch_id`` and ``slot``; batches,
     and the slots in each, count from 0 without gaps.
     """
+    _check_settings(max_length, n_buckets, token_budget)
+    return _plan(_sequences(docs, tokenizer, max_length), max_length, n_buckets, token_budget, seed)
+
+
+def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """A plan's batches: ``batch_id`` and, by slot, ``doc_ids``, ``lengths``, padded ``input_ids`` and ``token_starts``.
+
+    Padding repeats the end-of-text token; ``lengths`` tells where it begins.
+    """
+    spans = plan.groupBy("doc_id").agg(F.collect_set(F.array("token_start", "n_tokens")).alias("spans"))
+    cutting = partial(_cut_as_planned, share(docs.sparkSession, tokenizer))
+    sequences = map_texts(texts_of(one_row_per_id(docs)).join(spans, "doc_id"), cutting, _SEQUENCES_SCHEMA)
+    return _fill(sequences, plan, tokenizer)
+
+
+def pack_batches(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    max_length: int = 4096,
+    n_buckets: int = 16,
+    token_budget: int = 65_536,
+    seed: int = 42,
+) -> DataFrame:
+    """What :func:`fill_batches` makes of the plan of :func:`plan_batches`, with every text tokenised only once."""
+    _check_settings(max_length, n_buckets, token_budget)
+    sequences = materialize(_sequences(docs, tokenizer, max_length))
+    return _fill(sequences, _plan(sequences, max_length, n_buckets, token_budget, seed), tokenizer)
+
+
+def batch_rows(batches: DataFrame) -> DataFrame:
+    """Filled batches as one row per slot, with the columns of the plan and the padded ``input_ids``."""
+    slots = F.posexplode(F.arrays_zip("doc_ids", "token_starts", "lengths", "input_ids")).alias("slot", "held")
+    return batches.select("batch_id", slots).selectExpr(
+        "held.doc_ids doc_id",
+        "held.token_starts token_start",
+        "held.lengths n_tokens",
+        "size(held.input_ids) padded_length",
+        "batch_id",
+        "slot",
+        "held.input_ids input_ids",
+    )
+
+
+def _check_settings(max_length: int, n_buckets: int, token_budget: int) -> None:
     if not 1 <= max_length <= token_budget or n_buckets < 1:
         raise ValueError("There must be a bucket, and the budget must hold one sequence of the greatest length.")
-    spark = docs.sparkSession
-    counting = partial(_count_tokens, share(spark, tokenizer))
-    lengths = materialize(map_texts(texts_of(one_row_per_id(docs)), counting, "doc_id bigint, length bigint"))
-    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(max_length)))
-    sequences = lengths.withColumn("token_start", starts).withColumn(
-        "n_tokens", F.least(F.col("length") - F.col("token_start"), F.lit(max_length)).cast("int")
-    )
 
+
+def _sequences(docs: DataFrame, tokenizer: Tokenizer, max_length: int) -> DataFrame:
+    cutting = partial(_cut_evenly, share(docs.sparkSession, tokenizer), max_length)
+    return map_texts(texts_of(one_row_per_id(docs)), cutting, _SEQUENCES_SCHEMA)
+
+
+def _plan(sequences: DataFrame, max_length: int, n_buckets: int, token_budget: int, seed: int) -> DataFrame:
+    spark, sequences = sequences.sparkSession, materialize(sequences.drop("tokens"))
     sizes, counts = np.array(sorted(sequences.groupBy("n_tokens").count().collect()), np.int64).reshape(-1, 2).T
     boundaries = optimal_boundaries(sizes, counts, n_buckets) or [max_length]
     per_bucket = np.bincount(np.searchsorted(boundaries, sizes), counts, len(boundaries)).astype(np.int64)
@@ -68,18 +119,10 @@ def plan_batches(
     )
 
 
-def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The batches of a plan: ``batch_id`` and, by slot, ``doc_ids``, ``lengths`` and the padded ``input_ids``.
-
-    Padding repeats the end-of-text token; ``lengths`` tells where it begins.
-    """
-    encoding = partial(_encode, share(docs.sparkSession, tokenizer))
-    tokens = map_texts(texts_of(one_row_per_id(docs)), encoding, "doc_id bigint, ids array<int>")
-    padding = F.array_repeat(F.element_at("ids", -1), F.col("padded_length") - F.col("n_tokens"))
-    padded = F.concat(F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens")), padding)
-    slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded.alias("ids"))))
-    batches = plan.join(tokens, "doc_id").groupBy("batch_id").agg(slots.alias("slots"))
-    return batches.selectExpr("batch_id", "slots.doc_id doc_ids", "slots.n_tokens lengths", "slots.ids input_ids")
+def _fill(sequences: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    end_of_text = tokenizer.end_of_text
+    placed = sequences.join(plan.hint("merge"), ["doc_id", "token_start", "n_tokens"])
+    return placed.groupBy("batch_id").applyInArrow(lambda rows: _pad_batch(end_of_text, rows), _BATCHES_SCHEMA)
 
 
 def optimal_boundaries(sizes: np.ndarray, counts: np.ndarray, n_buckets: int) -> list[int]:
@@ -112,9 +155,40 @@ def optimal_boundaries(sizes: np.ndarray, counts: np.ndarray, n_buckets: int) ->
     return boundaries[::-1]
 
 
-def _count_tokens(shared: Broadcast, batch: pa.RecordBatch) -> dict:
-    return {"doc_id": batch["doc_id"], "length": [len(shared.value.encode(text)) for text in batch["text"].to_pylist()]}
-
-
-def _encode(shared: Broadcast, batch: pa.RecordBatch) -> dict:
-    return {"doc_id": batch["doc_id"], "ids": [shared.value.encode(text) for text in batch["text"].to_pylist()]}
+def _cut_evenly(shared: Broadcast, max_length: int, batch: pa.RecordBatch) -> dict:
+    encoded = [shared.value.encode(text) for text in batch["text"].to_pylist()]
+    spans = [[(start, max_length) for start in range(0, len(ids), max_length)] for ids in encoded]
+    return _cut(batch["doc_id"].to_pylist(), encoded, spans, shared.value.end_of_text)
+
+
+def _cut_as_planned(shared: Broadcast, batch: pa.RecordBatch) -> dict:
+    encoded = [shared.value.encode(text) for text in batch["text"].to_pylist()]
+    return _cut(batch["doc_id"].to_pylist(), encoded, batch["spans"].to_pylist(), shared.value.end_of_text)
+
+
+def _cut(doc_ids: list[int], encoded: list[list[int]], spans: list[list], end_of_text: int) -> dict:
+    """One row per start and length. Its ids are stored and shuffled compressed, in the narrowest type that fits."""
+    codec, id_type = pa.Codec("zstd"), np.min_scalar_type(end_of_text)
+    rows = []
+    for doc_id, ids, of_text in zip(doc_ids, encoded, spans, strict=True):
+        for start, length in of_text:
+            tokens = np.array(ids[start : start + length], id_type)
+            rows.append((doc_id, start, len(tokens), codec.compress(tokens.tobytes(), asbytes=True)))
+    return dict(zip(("doc_id", "token_start", "n_tokens", "tokens"), zip(*rows, strict=True), strict=True))
+
+
+def _pad_batch(end_of_text: int, rows: pa.Table) -> pa.Table:
+    codec, id_type = pa.Codec("zstd"), np.min_scalar_type(end_of_text)
+    (rows,) = rows.sort_by("slot").combine_chunks().to_batches()
+    width = rows["padded_length"][0].as_py()
+    ids = np.full((len(rows), width), end_of_text, np.int32)
+    for slot, (tokens, length) in enumerate(zip(rows["tokens"].to_pylist(), rows["n_tokens"].to_pylist(), strict=True)):
+        ids[slot, :length] = np.frombuffer(codec.decompress(tokens, length * id_type.itemsize), id_type)
+    by_slot = {
+        "doc_ids": rows["doc_id"],
+        "lengths": rows["n_tokens"],
+        "input_ids": pa.ListArray.from_arrays(np.arange(0, ids.size + 1, width, np.int32), ids.ravel()),
+        "token_starts": rows["token_start"],
+    }
+    lists = {name: pa.ListArray.from_arrays([0, len(rows)], values) for name, values in by_slot.items()}
+    return pa.table({"batch_id": rows["batch_id"][:1], **lists})

@@ -11,7 +11,7 @@ from cohortlab.llm.license_templates import BASE_PHRASES
 from cohortlab.llm.licenses import scan_licenses, word_count
 from cohortlab.llm.near_duplicates import find_near_duplicates
 from cohortlab.llm.ngram_scores import score_documents
-from cohortlab.llm.packing import plan_batches
+from cohortlab.llm.packing import batch_rows, pack_batches
 from cohortlab.llm.personal_data import find_personal_data
 from cohortlab.llm.personal_data_kinds import KINDS
 from cohortlab.llm.tokenizer import Tokenizer
@@ -85,8 +85,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch and slot of every sequence of every document."""
-    return plan_batches(_spread_documents(spark, data_dir), Tokenizer.load())
+    """The batch and slot of every sequence of every document, and a hash of the padded token ids in that slot."""
+    rows = batch_rows(pack_batches(_spread_documents(spark, data_dir), Tokenizer.load()))
+    return rows.withColumn("input_ids_hash", F.xxhash64("input_ids")).drop("input_ids")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

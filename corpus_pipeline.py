@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.llm.decontamination import drop_contaminated
 from cohortlab.llm.exact_duplicates import drop_exact_duplicates
 from cohortlab.llm.near_duplicates import drop_near_duplicates
-from cohortlab.llm.packing import plan_batches
+from cohortlab.llm.packing import batch_rows, pack_batches
 from cohortlab.llm.queries import toxicity_model
 from cohortlab.llm.tokenizer import Tokenizer
 from cohortlab.llm.toxicity import drop_toxic
@@ -47,8 +47,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of every remaining document a batch and a slot."""
-    return plan_batches(docs, Tokenizer.load())
+    """Fill batches with the remaining documents: one row per batch and slot, with its padded token ids."""
+    return batch_rows(pack_batches(docs, Tokenizer.load()))
 
 
 STAGES = [

@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortlab.llm import queries
-from cohortlab.llm.packing import fill_batches, optimal_boundaries, plan_batches
+from cohortlab.llm.packing import fill_batches, optimal_boundaries, pack_batches, plan_batches
 from cohortlab.llm.tokenizer import Tokenizer
+from cohortlab.runtime import local_frame
 from tests.helpers import to_pandas
 from tests.llm.corpora import LONG_TEXT, ODD_IDS, documents, odd_documents, random_words, table
 
@@ -54,12 +55,23 @@ def test_filled_batches_decode_to_the_documents_however_they_were_stored(spark,
     plan = to_pandas(planned, "doc_id", "token_start")
     assert plan.equals(to_pandas(plan_batches(docs.repartition(3), tokenizer, **settings), "doc_id", "token_start"))
     batches = {batch.batch_id: batch for batch in fill_batches(docs, planned, tokenizer).collect()}
+    assert {batch.batch_id: batch for batch in pack_batches(docs, tokenizer, **settings).collect()} == batches
     assert all(np.array(batch.input_ids).size <= 200 for batch in batches.values())
     for doc_id, rows in plan.groupby("doc_id"):
         *ids, last = (n for row in rows.itertuples() for n in batches[row.batch_id].input_ids[row.slot][: row.n_tokens])
         assert (tokenizer.encoding.decode(ids), last) == (texts[doc_id], tokenizer.end_of_text)
 
 
+def test_the_query_digests_the_padded_ids_of_every_slot(spark, small_tables, tokenizer):
+    rows = queries.training_batches(spark, small_tables).collect()
+    texts = table(small_tables, "documents").set_index("doc_id").text
+    padded = []
+    for row in rows:
+        ids = tokenizer.encode(texts[row.doc_id])[row.token_start : row.token_start + row.n_tokens]
+        padded.append((row.input_ids_hash, ids + [tokenizer.end_of_text] * (row.padded_length - row.n_tokens)))
+    assert rows and local_frame(spark, padded, "hash bigint, ids array<int>").filter("hash != xxhash64(ids)").isEmpty()
+
+
 def test_tokens_are_those_of_the_published_pattern(tokenizer):
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     ranks = {tokenizer.encoding.decode_single_token_bytes(rank): rank for rank in range(tokenizer.end_of_text)}

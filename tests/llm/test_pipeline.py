@@ -7,9 +7,10 @@ import pytest
 
 import corpus_pipeline
 from cohortlab.llm import queries
+from cohortlab.llm.tokenizer import Tokenizer
 from cohortlab.sources.tables import read_table
 from tests.helpers import to_pandas
-from tests.llm.corpora import edited, odd_documents, random_words, table
+from tests.llm.corpora import documents, edited, odd_documents, random_words, table
 
 
 def test_each_stage_drops_what_was_planted_for_it(spark, medium_tables, tmp_path):
@@ -36,6 +37,16 @@ def test_each_stage_drops_what_was_planted_for_it(spark, medium_tables, tmp_path
     assert set(plan.doc_id) == set(docs.doc_id)
 
 
+def test_the_written_batches_decode_to_the_documents(spark, small_tables, output):
+    tokenizer, texts = Tokenizer.load(), ["", "a short text", " ".join(random_words(random.Random(0), 3000))]
+    written = output.write_table("packing", corpus_pipeline.packing(spark, documents(spark, texts), small_tables))
+    rows = written.orderBy("token_start").collect()
+    assert len(rows) > len(texts)
+    for doc_id, text in enumerate(texts):
+        *ids, last = (token for row in rows if row.doc_id == doc_id for token in row.input_ids[: row.n_tokens])
+        assert (tokenizer.encoding.decode(ids), last) == (text, tokenizer.end_of_text)
+
+
 @pytest.mark.parametrize(
     ("stage", "report", "is_rejected"),
     [
