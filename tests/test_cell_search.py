@@ -56,3 +56,18 @@ def test_a_grid_is_tallied_without_a_row_per_neighbour(spark, checkpointed):
     folds, family = Folds.deal(vectors_frame(spark, np.c_[np.arange(60)], np.arange(60) % 2), 3), NearestNeighbours()
     counts = family.cross_validate(folds, folds.sides(), family.configs(fast=False))
     assert counts.count() == 3 * 2 * 120 and "Window" not in plan_of(checkpointed[-1])
+
+
+def test_factor_scores_meet_a_small_share_of_their_cell(monkeypatch):
+    lower_bounds, pairs = cell_search._Comparison._lower_bounds, []
+
+    def counting(comparison, meetings):
+        for tile, rows, bounds in lower_bounds(comparison, meetings):
+            pairs.append(bounds.size)
+            yield tile, rows, bounds
+
+    monkeypatch.setattr(cell_search._Comparison, "_lower_bounds", counting)
+    chance = np.random.default_rng(2)
+    vectors = np.hstack([chance.normal(size=(30_100, 3)) * [20, 3, 1], np.eye(4)[chance.integers(0, 4, 30_100)]])
+    assert_cell_is_exact(vectors[100:], vectors[:100], power=2)
+    assert sum(pairs) < 0.2 * 100 * 30_000
