@@ -71,3 +71,12 @@ def test_factor_scores_meet_a_small_share_of_their_cell(monkeypatch):
     vectors = np.hstack([chance.normal(size=(30_100, 3)) * [20, 3, 1], np.eye(4)[chance.integers(0, 4, 30_100)]])
     assert_cell_is_exact(vectors[100:], vectors[:100], power=2)
     assert sum(pairs) < 0.2 * 100 * 30_000
+
+
+def test_a_few_stray_answers_do_not_cost_their_axes_a_pass_each():
+    chance = np.random.default_rng(3)
+    vectors = SHAPES["many ties"](chance, 4000).astype(float)
+    vectors[:, :8] = np.where(chance.random((4000, 8)) < 0.005, chance.choice([-1, 2], (4000, 8)), vectors[:, :8])
+    entries = Vectors.of(from_matrix(vectors))
+    assert cell_search._Comparison(entries, entries, vectors, 1)._our_wide.shape[1] == 2
+    assert_cell_is_exact(vectors, np.vstack([vectors[:200], vectors[:50] * 3 - 1]), power=1)
