@@ -80,3 +80,11 @@ def test_a_few_stray_answers_do_not_cost_their_axes_a_pass_each():
     entries = Vectors.of(from_matrix(vectors))
     assert cell_search._Comparison(entries, entries, vectors, 1)._our_wide.shape[1] == 2
     assert_cell_is_exact(vectors, np.vstack([vectors[:200], vectors[:50] * 3 - 1]), power=1)
+
+
+@pytest.mark.parametrize(("n_distinct", "merged"), [(120, False), (4, True)])
+def test_rows_are_shuffled_to_merge_copies_only_if_there_are_many(spark, checkpointed, n_distinct, merged):
+    folds = Folds.deal(vectors_frame(spark, np.c_[np.arange(120) % n_distinct], np.arange(120) % 2), 3)
+    counts = NearestNeighbours().cross_validate(folds, folds.sides(), [NearestNeighbours.default])
+    assert any("n_rows" in frame.columns for frame in checkpointed) == merged
+    assert counts.agg(F.expr("sum(tn + fp + fn + tp)")).first()[0] == 3 * 120
