@@ -88,3 +88,12 @@ def test_rows_are_shuffled_to_merge_copies_only_if_there_are_many(spark, checkpo
     counts = NearestNeighbours().cross_validate(folds, folds.sides(), [NearestNeighbours.default])
     assert any("n_rows" in frame.columns for frame in checkpointed) == merged
     assert counts.agg(F.expr("sum(tn + fp + fn + tp)")).first()[0] == 3 * 120
+
+
+def test_more_queries_make_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("cohortlab.operators.neighbours.QUERIES_PER_TASK", 50)
+    index = NeighbourIndex.build(vectors_frame(spark, np.c_[np.arange(10)]), 1)
+    for n_queries in (1000, 4000):
+        queries = spark.range(n_queries).withColumns({"features": F.array(F.lit(1.0)), "metric": F.lit("euclidean")})
+        per_task = [n for _, n in index.search_each(queries).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == n_queries and max(per_task) < 7 * 50
