Vote without shuffling a row per neighbour (stream_knn_scoring)

Symptom: stream_knn_scoring shuffled 113 MB to score 300,000 forms from 12 MB of input.
Evidence: The largest shuffle, 30 MB in 1.5 million rows, fed the voting window one row per neighbour, just after the search had merged its finds by the same key.
Fix: Partition answers by query while each is still one row, sharing the merge's shuffle, so the window runs in place; answers to repeated queries stay one row through their join too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 933 -> 914 s, shuffle 1.39 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3301 -> 2560 s, shuffle 7.69 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.58 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1102 -> 867 s, shuffle 1.38 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -81,7 +81,7 @@ class NeighbourIndex:
         """The cuts between the cells; ``None`` if every group fits in one."""
         return None if self.shared_map is None else self.shared_map.value
 
-    def search(self, queries: DataFrame, slack: float = 0.0) -> DataFrame:
+    def search(self, queries: DataFrame, slack: float = 0.0, together: bool = False) -> DataFrame:
         """The k nearest corpus rows of each query, or all if there are fewer.
 
         Queries have an ``id``, ``features`` in the corpus's form and a ``metric``. The result has their
@@ -90,42 +90,49 @@ class NeighbourIndex:
 
         A positive ``slack`` visits fewer cells. Every distance is then still true, and at most
         ``1 + slack`` times that of the exact neighbour in its place.
-        """
-        keys = ["metric", *self.by]
-        if not mostly_copies(queries, keys):
-            return self.search_each(queries, slack)
-        answers = self.search_each(merge_copies(queries, keys).withColumns(fingerprint()), slack).drop("id", "n_rows")
-        askers = queries.withColumns(fingerprint()).drop("features")
-        return join_lookup(askers, answers, [*fingerprint(), *keys]).drop(*fingerprint())
 
-    def search_each(self, queries: DataFrame, slack: float = 0.0) -> DataFrame:
-        """Like :meth:`search`, but without first checking whether equal queries are worth merging."""
+        With ``together``, the result is partitioned by ``id``, ``metric`` and ``by`` while each query is still one
+        row. A window over those columns then takes no shuffle of a row per neighbour.
+        """
+        search = self._search_distinct if mostly_copies(queries, ["metric", *self.by]) else self.search_each
         carried = [name for name in queries.columns if name != "features"]
-        answers = self.nearest(queries.withColumn("metrics", F.array("metric")).drop("metric"), slack)
-        pairs = answers.select(*carried, F.posexplode("found").alias("place", "find"))
+        pairs = search(queries, slack, together).select(*carried, F.posexplode("found").alias("place", "find"))
         return pairs.select(*carried, "find.*", (F.col("place") + 1).alias("place"))
 
-    def nearest(self, queries: DataFrame, slack: float = 0.0) -> DataFrame:
-        """Like :meth:`search_each`, for queries that have an array of ``metrics``, and without a row per neighbour.
+    def search_each(self, queries: DataFrame, slack: float = 0.0, together: bool = False) -> DataFrame:
+        """Like :meth:`search`, without merging equal queries. Each keeps its neighbours in the array ``found``."""
+        return self.nearest(queries.withColumn("metrics", F.array("metric")).drop("metric"), slack, together)
 
-        Each query has one row per ``metric``, with the array ``found`` of its neighbours in order.
-        """
+    def _search_distinct(self, queries: DataFrame, slack: float, together: bool) -> DataFrame:
+        """The rows of :meth:`search_each`, from one search for all copies of a query."""
+        keys = ["metric", *self.by]
+        distinct = merge_copies(queries, keys)
+        answers = self.search_each(distinct.withColumns(fingerprint()), slack).drop("id", "n_rows")
+        askers = queries.withColumns(fingerprint()).drop("features")
+        answered = join_lookup(askers, answers, [*fingerprint(), *keys], nested="found").drop(*fingerprint())
+        return answered.repartition(self._tasks_for(distinct, "n_rows"), "id", *keys) if together else answered
+
+    def nearest(self, queries: DataFrame, slack: float = 0.0, together: bool = False) -> DataFrame:
+        """Like :meth:`search_each`, for queries that have an array of ``metrics``. Each gets one row per ``metric``."""
         carried = [name for name in queries.columns if name not in ("features", "metrics")]
         travelling, answer = [*carried, "group", "features", "metrics"], [*carried, "metric", "found"]
         unbounded = F.array_repeat(F.lit(math.inf), F.size("metrics")).alias("radii")
         routed = _with_routing(queries, self.by).select(*travelling, cell_of(self.shared_map).alias("cell"), unbounded)
         at_home, n_home_tasks = self._visit(routed, carried, self.shared_map, slack)
+        keys = ["id", "metric", *self.by]
         if self.shared_map is None:
-            return at_home
+            return at_home.repartition(n_home_tasks, *keys) if together else at_home
 
         at_home = materialize(at_home)
         abroad, n_tasks = self._visit(at_home.select(*travelling, F.explode("cells").alias("cell"), "radii"), carried)
         parts = at_home.filter(~F.col("settled")).select(answer).unionByName(abroad)
-        keys = ["id", "metric", *self.by]
         best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, self.k).alias("found")
         others = (F.first(name).alias(name) for name in carried if name not in keys)
-        merged = parts.repartition(max(n_home_tasks, n_tasks), *keys).groupBy(*keys).agg(best, *others)
-        return at_home.filter("settled").select(answer).unionByName(merged)
+        n_tasks = max(n_home_tasks, n_tasks)
+        merged = parts.repartition(n_tasks, *keys).groupBy(*keys).agg(best, *others)
+        settled = at_home.filter("settled").select(answer)
+        # A union of equally partitioned sides keeps their partitioning, so merged answers do not move again.
+        return (settled.repartition(n_tasks, *keys) if together else settled).unionByName(merged)
 
     def _visit(
         self, visits: DataFrame, carried: Sequence[str], onward_map: Broadcast | None = None, slack: float = 0.0
@@ -147,8 +154,7 @@ class NeighbourIndex:
 
         # A given number of partitions keeps Spark from merging tasks that are small in bytes but long in time.
         # It follows the visits, since a task sorts all that it receives.
-        n_visits = demand.agg(F.sum("n_visits")).first()[0] or 0
-        n_tasks = max(task_count(visits.sparkSession), math.ceil(n_visits / self._queries_per_task))
+        n_tasks = self._tasks_for(demand, "n_visits")
         keys = [*self.by, "cell", "shard"]
         grouped = tasks.repartition(n_tasks, *keys).groupBy(*keys)
         return grouped.applyInArrow(lambda rows: _search_cell(rows, *settings), schema), n_tasks
@@ -157,6 +163,11 @@ class NeighbourIndex:
     def _queries_per_task(self) -> int:
         return min(QUERIES_PER_TASK, 1 + FINDS_PER_TASK // self.k)
 
+    def _tasks_for(self, counts: DataFrame, name: str) -> int:
+        """The number of tasks for as many queries as a column of counts adds up to."""
+        n_queries = counts.agg(F.sum(name)).first()[0] or 0
+        return max(task_count(counts.sparkSession), math.ceil(n_queries / self._queries_per_task))
+
     def _demand(self, visits: DataFrame) -> DataFrame:
         return visits.groupBy(*self.by, "cell").agg(F.count("*").alias("n_visits"))
 

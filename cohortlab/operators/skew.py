@@ -13,10 +13,15 @@ _SAMPLED_SHARE = 0.02
 _FEWEST_SAMPLED_ROWS = 5
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Compute a flat lookup once, and join it by a broadcast if it proves small and by :func:`join_salted` if not."""
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", nested: str | None = None
+) -> DataFrame:
+    """Compute a lookup once, and join it by a broadcast if it proves small and by :func:`join_salted` if not.
+
+    The lookup is flat but for ``nested``, an array of structs each of which counts as a row towards its size.
+    """
     stored = materialize(lookup)
-    if is_small(stored):
+    if is_small(stored.select("*", F.inline(nested)).drop(nested) if nested else stored):
         return rows.join(F.broadcast(stored), list(keys), how)
     return join_salted(rows, stored.hint("merge"), keys, how)
 
