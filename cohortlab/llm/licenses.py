Split words by a cheaper pattern in the licence scan (license_report)

Symptom: license_report took 455 JVM seconds per GB of documents, nearly all in its two passes over the texts.
Evidence: Counting words alone took 19 of 46 JVM seconds. The word pattern was a negated class of ranges, which Java tests through a chain of calls for every character.
Fix: List the same separators one by one, so that Java looks them up in a table. Words and results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 672 -> 269 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5755 -> 1393 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 65 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 292 -> 218 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -22,8 +22,10 @@ GRAM_WORDS = 3
 MAX_GAP = 12
 MAX_TEMPLATE_WORDS = 500_000
 
-# A word is a run of ASCII letters and digits and of anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of anything beyond ASCII. The separators are listed one by one:
+# Java's regex engine looks those up in a table, but tests ranges through a chain of calls, several times as slowly.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 # For the edit distance, a word becomes the character of its first place in the template; the first is for all others.
 _LETTERS = range(0x100, 0xD800)

@@ -1,12 +1,14 @@
 """Licence spans on texts made up for the tests."""
 
 import random
+import re
 
 import pytest
 
 from cohortlab.llm.license_templates import NOTICES, TEMPLATES, Template
-from cohortlab.llm.licenses import scan_licenses
-from tests.helpers import assert_same_rows, tuples
+from cohortlab.llm.licenses import scan_licenses, word_count
+from cohortlab.llm.queries import license_report
+from tests.helpers import assert_same_rows, plan_of, tuples
 from tests.llm.corpora import documents, odd_documents, random_words
 
 WORDING = [f"w{place}" for place in range(30)]
@@ -65,3 +67,19 @@ def test_odd_rows_and_templates(spark):
     assert _spans(spark, [], TEMPLATES) == _spans(spark, ["cc by nc"], []) == []
     with pytest.raises(ValueError, match="needs 3"):
         _spans(spark, [], [Template("short", "two words")])
+
+
+def test_all_of_ascii_but_letters_and_digits_parts_words(spark):
+    marks = [*map(chr, range(300)), "\u2028", "\uffff", "\U0001f600"]
+    docs = documents(spark, [f"a{mark}b" for mark in marks])
+    expected = [(doc_id, 2 if mark.isascii() and not mark.isalnum() else 1) for doc_id, mark in enumerate(marks)]
+    assert_same_rows(tuples(docs.select("doc_id", word_count(docs.text))), expected)
+
+
+def test_the_report_counts_odd_rows_by_a_pattern_without_ranges(spark, tmp_path):
+    odd_documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    report = license_report(spark, str(tmp_path))
+    classes = re.findall(r"\[\^(.*?)\]\+", plan_of(report))
+    assert classes and not any("-" in listed for listed in classes)
+    expected = [(-8, 3), (1, 0), (2, 0), (3, 0), (4, 7), (5, 5), (6, 120_000), (7, 1)]
+    assert_same_rows(tuples(report.select("doc_id", "n_words")), expected)
